@@ -64,14 +64,14 @@ def task_count(spark: SparkSession, rows: int, least_rows: int, most_rows: int)
     return max(2, worthwhile, math.ceil(rows / most_rows))
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a small scan out to all cores by its unique ``key``; leave a large one as it is.
+def spread(scan: DataFrame, *key: str) -> DataFrame:
+    """Deal a small scan out to all cores, by its unique ``key`` if any; leave a large one as it is.
 
     This pays off ahead of work that is heavy per input byte, such as pairing tokens.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     scan_bytes = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return scan.repartition(cores, key) if scan_bytes < cores * _ROW_GROUP_BYTES else scan
+    return scan.repartition(cores, *key) if scan_bytes < cores * _ROW_GROUP_BYTES else scan
 
 
 def run_concurrently(spark: SparkSession, work: Callable, items: Iterable, tasks_each: int) -> list:

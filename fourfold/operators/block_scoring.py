@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fourfold.execution import checkpointed
 from fourfold.operators.blocks import (
+    BLOCK_KEYS,
     Axis,
     Blocks,
     Clusters,
@@ -16,8 +17,6 @@ from fourfold.operators.blocks import (
 from fourfold.operators.lookup import lookup
 from fourfold.operators.numbering import number_rows, restart_numbers
 
-_BLOCK = ["user_cluster", "item_cluster"]
-
 # Places in a ranked list are handled in pages, one bit per place.
 _PAGE_PLACES = 64
 
@@ -29,7 +28,7 @@ def predict_scores(pairs: DataFrame, clusters: Clusters, blocks: Blocks) -> Data
     ``overall``, and the prediction is the mean of all training scores.
     """
     tagged = attach_clusters(pairs, clusters, how="left")
-    return tagged.join(_filled(pairs.sparkSession, blocks), _BLOCK, "left").select(
+    return tagged.join(_filled(pairs.sparkSession, blocks), BLOCK_KEYS, "left").select(
         *pairs.columns,
         F.when(F.isnull("block_mean"), "overall").otherwise("block").alias("basis"),
         F.coalesce("block_mean", F.lit(blocks.overall_mean)).alias("predicted_score"),
@@ -65,10 +64,11 @@ def place_newcomers(ratings: DataFrame, clusters: Clusters, blocks: Blocks) -> D
     def placed(axis: Axis) -> DataFrame:
         own = evidence.where(F.isnull(axis.cluster))
         profiles = cluster_profiles(own, [axis.id, axis.other.cluster])
-        return best_clusters(profiles, axis, blocks).selectExpr(
+        return best_clusters(profiles, axis, blocks, ["sum(total) AS total"]).selectExpr(
             f"'{axis.value}' AS axis",
             f"{axis.id} AS id",
             "n",
+            "total / n AS mean",
             "new_cluster",
             "errors[new_cluster] AS sq_error",
         )
@@ -133,4 +133,4 @@ def _first_free_ranks(users: DataFrame, struck: DataFrame, top: int) -> DataFram
 def _filled(spark: SparkSession, blocks: Blocks) -> DataFrame:
     """The blocks that have ratings. The grid bounds their number, so they are broadcast."""
     filled = blocks.to_frame(spark).where("n > 0")
-    return F.broadcast(filled.selectExpr(*_BLOCK, "mean AS block_mean"))
+    return F.broadcast(filled.selectExpr(*BLOCK_KEYS, "mean AS block_mean"))

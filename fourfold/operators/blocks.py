@@ -19,6 +19,8 @@ from fourfold.operators.lookup import lookup
 
 Shape = tuple[int, int]
 
+BLOCK_KEYS = ["user_cluster", "item_cluster"]
+
 # User clusters by item clusters.
 DEFAULT_SHAPE: Shape = (20, 20)
 
@@ -52,35 +54,44 @@ Clusters = dict[Axis, DataFrame]
 
 @dataclass(frozen=True)
 class Blocks:
-    """The number and the sum of the scores in each block. The size is set by the grid alone."""
+    """The number of scores in each block and their mean, which is 0 for an empty block.
+
+    The size is set by the grid alone, whatever the number of ratings.
+    """
 
     n: np.ndarray
-    total: np.ndarray
+    means: np.ndarray
 
     @classmethod
-    def from_sums(cls, sums: DataFrame, shape: Shape) -> "Blocks":
-        """Add up rows of ``user_cluster``, ``item_cluster``, ``n`` and ``total``."""
+    def from_frame(cls, table: DataFrame, shape: Shape) -> "Blocks":
+        """Read one row per block of ``user_cluster``, ``item_cluster``, ``n`` and ``mean``."""
         blocks = cls(np.zeros(shape, np.int64), np.zeros(shape))
-        by_block = sums.groupBy("user_cluster", "item_cluster").sum("n", "total")
-        for *at, n, total in by_block.collect():
+        for *at, n, mean in table.select(*BLOCK_KEYS, "n", "mean").collect():
             if not all(0 <= cluster < size for cluster, size in zip(at, shape, strict=True)):
                 raise ValueError(f"The block {at} lies outside a grid of {shape}.")
-            blocks.n[*at], blocks.total[*at] = n, total
+            blocks.n[tuple(at)], blocks.means[tuple(at)] = n, mean
         return blocks
 
-    @property
-    def means(self) -> np.ndarray:
-        """Mean score per block; 0 for an empty block."""
-        return self.total / np.maximum(self.n, 1)
+    @classmethod
+    def from_sums(cls, sums: DataFrame, shape: Shape) -> "Blocks":
+        """Add up any number of rows of ``user_cluster``, ``item_cluster``, ``n`` and ``total``."""
+        by_block = sums.groupBy(*BLOCK_KEYS).agg(
+            F.expr("sum(n) AS n"), F.expr("sum(total) / sum(n) AS mean")
+        )
+        return cls.from_frame(by_block, shape)
 
     @property
     def overall_mean(self) -> float | None:
-        return float(self.total.sum() / self.n.sum()) if self.n.any() else None
+        return float(np.average(self.means, weights=self.n)) if self.n.any() else None
+
+    @property
+    def used_clusters(self) -> Shape:
+        """How many user clusters and how many item clusters hold a rating."""
+        return int(self.n.any(axis=1).sum()), int(self.n.any(axis=0).sum())
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per block, empty ones included."""
-        means = self.means
-        rows = [(*at, int(self.n[at]), float(means[at])) for at in np.ndindex(means.shape)]
+        rows = [(*at, int(self.n[at]), float(self.means[at])) for at in np.ndindex(self.n.shape)]
         return small_table(spark, rows, "user_cluster int, item_cluster int, n bigint, mean double")
 
 
@@ -115,12 +126,12 @@ def attach_clusters(ratings: DataFrame, clusters: Clusters, how: str = "inner")
     for axis in Axis:
         usage = ratings.groupBy(axis.id).agg(F.count("*").alias("freq"))
         tagged = lookup(tagged, clusters[axis].select(axis.id, axis.cluster), [axis.id], how, usage)
-    return tagged.select(*ratings.columns, "user_cluster", "item_cluster")
+    return tagged.select(*ratings.columns, *BLOCK_KEYS)
 
 
 def block_means(tagged: DataFrame, shape: Shape = DEFAULT_SHAPE) -> Blocks:
     """The blocks of tagged ratings."""
-    sums = tagged.selectExpr("user_cluster", "item_cluster", "1 AS n", "score AS total")
+    sums = tagged.selectExpr(*BLOCK_KEYS, "1 AS n", "score AS total")
     return Blocks.from_sums(sums, shape)
 
 
@@ -164,7 +175,7 @@ def best_clusters(
 
 def reassign(tagged: DataFrame, axis: Axis, shape: Shape = DEFAULT_SHAPE) -> DataFrame:
     """Move every user, or every item, of tagged ratings; report the error before and after."""
-    profiles = checkpointed(cluster_profiles(tagged, [axis.id, "user_cluster", "item_cluster"]))
+    profiles = checkpointed(cluster_profiles(tagged, [axis.id, *BLOCK_KEYS]))
     blocks = Blocks.from_sums(profiles, shape)
     fits = best_clusters(profiles, axis, blocks, [f"max({axis.cluster}) AS old_cluster"])
     return fits.selectExpr(

@@ -148,6 +148,6 @@ def _move(profiles: DataFrame, axis: Axis, blocks: Blocks, commit: Commit) -> tu
 def _step(matrix: RatingMatrix, blocks: Blocks, n_moved: int) -> Step:
     if blocks.n.sum() != matrix.n_ratings:
         raise ValueError("Every rated user and item needs exactly one starting cluster.")
-    sq_error = max(matrix.total_sq - float((blocks.total * blocks.means).sum()), 0.0)
+    sq_error = max(matrix.total_sq - float((blocks.n * blocks.means**2).sum()), 0.0)
     rmse = math.sqrt(sq_error / matrix.n_ratings) if matrix.n_ratings else None
     return Step(n_moved, sq_error, rmse, int((blocks.n == 0).sum()))

@@ -76,6 +76,12 @@ def lookup(
     return hot_rows.unionByName(cold_rows)
 
 
+def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is in ``keys``, which is broadcast if it is measured to fit."""
+    fits = measure(keys)[1] <= broadcast_budget(rows.sparkSession)
+    return rows.join(keys.hint("broadcast" if fits else "merge"), keys.columns, "left_semi")
+
+
 def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Filter by a small table of keys. Null equals null here, since null may be the hot key."""
     renamed = keys.toDF(*(f"hot_{name}" for name in keys.columns))

@@ -67,8 +67,8 @@ def summarize(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return merge_summaries(parts, keys)
 
 
-def merge_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Combine the summaries that share ``keys`` into the summary of all their values."""
+def merge_summaries(summaries: DataFrame, keys: Sequence[str], add: Sequence[str] = ()) -> DataFrame:
+    """Combine the summaries that share ``keys`` into one. The ``add`` columns are summed."""
     merged = summaries.groupBy(*keys).agg(
         F.expr("sum(n) AS n"),
         F.expr("sum(n * anchor) AS anchors"),
@@ -76,6 +76,7 @@ def merge_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.expr(f"if(min(low) = max(high), 0D, sum(ss) + {SS_BETWEEN}) AS ss"),
         F.expr("min(low) AS low"),
         F.expr("max(high) AS high"),
+        *(F.sum(name).alias(name) for name in add),
     )
     # Anchors have so few bits that their sums and differences are exact.
     return merged.withColumn("anchor", F.expr(_anchor("anchors / n"))).selectExpr(
@@ -86,6 +87,7 @@ def merge_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
         "ss",
         "low",
         "high",
+        *add,
     )
 
 

@@ -28,8 +28,14 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
     return placed.withColumn(name, F.expr(f"array({starts})")[partition] + place)
 
 
-def restart_numbers(numbered: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
-    """Make numbers that run through one group after another start from 0 in every group."""
-    firsts = numbered.groupBy(*groups).agg(F.min(name).alias("first_number"))
+def restart_numbers(
+    numbered: DataFrame, groups: Sequence[str], name: str, index: DataFrame | None = None
+) -> DataFrame:
+    """Make numbers that run through one group after another start from 0 in every group.
+
+    ``index`` may give the same groups and numbers in a table that is cheaper to read.
+    """
+    source = numbered if index is None else index
+    firsts = source.groupBy(*groups).agg(F.min(name).alias("first_number"))
     shifted = lookup(numbered, firsts, groups).withColumn(name, F.col(name) - F.col("first_number"))
     return shifted.select(numbered.columns)

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from fourfold.execution import cached
 from fourfold.functions.numbers import DECIMAL, INTEGER, parse_decimal, parse_integer
+from fourfold.sources.commits import Table
 from fourfold.sources.sensor_layout import FEATURES, FIELDS
 from fourfold.sources.tables import build_once
 
 REASONS = ("name", "width", "number")
-QUARANTINE_SCHEMA = "file_name string, line string, reason string"
+QUARANTINE = Table("quarantine", "file_name string, line string, reason string")
 
 _SUBJECT_IN_NAME = r"subject([0-9]{1,9})\.dat\z"
 

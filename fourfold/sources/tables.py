@@ -33,6 +33,14 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_table(
+    spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
+) -> DataFrame:
+    """The rows of the Parquet files of table ``name`` that arrive in ``folder``, as a stream."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
 def write_result(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new table and return its stored rows. An existing path is an error."""
     rows.write.partitionBy(*partition_by).parquet(path)
@@ -40,6 +48,14 @@ def write_result(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return stored.select(rows.columns) if partition_by else stored
 
 
+def append_rows(rows: DataFrame, path: str) -> None:
+    """Add whole files to a table, one by one. What a stopped append leaves behind stays hidden."""
+    spark, draft = rows.sparkSession, folders.draft_path(path)
+    rows.write.parquet(draft)
+    for name in folders.list_names(spark, draft):
+        folders.move(spark, f"{draft}/{name}", f"{path}/{name}")
+
+
 def build_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The table at ``path``, built only if no earlier attempt of the job finished it.
 

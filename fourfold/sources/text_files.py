@@ -8,7 +8,7 @@ import posixpath
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fourfold.execution import spread
@@ -26,6 +26,11 @@ def path_list(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+def describe_input(spark: SparkSession, paths: Paths) -> dict:
+    """The paths with their sizes, by which a resumed job notices that its input has changed."""
+    return {path: folders.content_size(spark, path) for path in path_list(paths)}
+
+
 def literal_path(path: str) -> str:
     """Escape a listed path so that Spark does not take it for a glob pattern."""
     return _GLOB_CHARACTERS.sub(r"\\\g<0>", path)
@@ -56,6 +61,12 @@ def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
+def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The ``file_name`` and ``path`` of every file or part under ``paths``. None is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(path_list(paths)).select(file_name(spark, paths).alias("file_name"), "path")
+
+
 def read_lines(spark: SparkSession, paths: Paths, named_from: Paths | None = None) -> DataFrame:
     """Every line under the given files, folders or glob patterns.
 
@@ -84,12 +95,21 @@ def read_corpus(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def write_text_files(lines: DataFrame, folder: str) -> None:
     """Lay a table of ``line_id``, ``file_name`` and ``line`` out as text files in a new folder."""
-    marked = F.col("line").startswith(_BYTE_ORDER_MARK)
-    plain = lines.where(~marked).sortWithinPartitions("file_name", "line_id")
-    plain.select("file_name", "line").write.partitionBy("file_name").text(folder)
-    if not lines.where(marked).isEmpty():
-        # Readers drop a byte order mark that opens a part, so each such line opens a part of its
-        # own behind a second mark.
-        guarded = lines.where(marked).select("file_name", F.concat(F.lit(_BYTE_ORDER_MARK), "line"))
-        writer = guarded.write.partitionBy("file_name").option("maxRecordsPerFile", 1)
+    _write_lines(lines.sortWithinPartitions("file_name", "line_id"), folder, ["file_name"])
+
+
+def write_corpus(lines: DataFrame, folder: str) -> None:
+    """Write the column ``line`` as text files in a new folder."""
+    _write_lines(lines, folder, [])
+
+
+def _write_lines(lines: DataFrame, folder: str, partition_by: list[str]) -> None:
+    marked, seen = F.col("line").startswith(_BYTE_ORDER_MARK), Observation()
+    plain = lines.observe(seen, F.count_if(marked).alias("n_marked")).where(~marked)
+    plain.select(*partition_by, "line").write.partitionBy(partition_by).text(folder)
+    if seen.get["n_marked"]:
+        # Readers drop a byte order mark that opens a file, so each line that begins with one opens
+        # a file of its own behind a second mark.
+        guarded = lines.where(marked).select(*partition_by, F.concat(F.lit(_BYTE_ORDER_MARK), "line"))
+        writer = guarded.write.partitionBy(partition_by).option("maxRecordsPerFile", 1)
         writer.mode("append").text(folder)
