@@ -84,7 +84,7 @@ def select_model(readings: DataFrame, output: str) -> DataFrame:
         if best:
             ActivityModel.fit(examples, best).save(spark, f"{output}/model")
 
-    tables = (fold_table(spark, own).withColumn("model", F.lit(kind)) for kind, own in folds.items())
+    tables = (fold_table(spark, folds[kind]).withColumn("model", F.lit(kind)) for kind in folds)
     write_result(union_groups(tables).coalesce(1), f"{output}/fold_errors")
     worst = {kind: max(fold.test_error for fold in folds[kind]) for kind in errors}
     return small_table(

@@ -72,7 +72,8 @@ class ActivityModel:
 
     def weight_table(self, spark: SparkSession) -> DataFrame:
         """A linear model's parameters, one row per label and feature."""
-        arrays = [getattr(self.classifier, name).tolist() for name in _LINEAR_ARRAYS if self.classifier]
+        names = _LINEAR_ARRAYS if self.classifier else ()
+        arrays = [getattr(self.classifier, name).tolist() for name in names]
         rows = [
             (label, feature, n_examples, offset, weight)
             for label, n_examples, offset, weights in zip(*arrays, strict=True)

@@ -24,7 +24,8 @@ def one_way_anova(rows: DataFrame, group: str, value: str, by: Sequence[str] = (
     and ``f_stat``. The statistic is null with fewer than two groups, or if no group varies.
     Without ``by`` there is always one row.
     """
-    return anova_of_summaries(summarize(rows, [*by, group], value), by)
+    named = rows.select(*by, F.col(group).alias("tested_group"), F.col(value).alias("tested_value"))
+    return anova_of_summaries(summarize(named, [*by, "tested_group"], "tested_value"), by)
 
 
 def anova_of_summaries(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -115,7 +115,8 @@ def random_cluster(key: str, axis: Axis, shape: Shape, seed: int) -> Column:
 def init_clusters(entities: DataFrame, shape: Shape = DEFAULT_SHAPE, seed: int = 42) -> DataFrame:
     """Add the ``start_cluster`` that this seed draws for each ``axis`` and ``id``."""
     draws = (
-        F.when(F.col("axis") == axis.value, random_cluster("id", axis, shape, seed)) for axis in Axis
+        F.when(F.col("axis") == axis.value, random_cluster("id", axis, shape, seed))
+        for axis in Axis
     )
     return entities.withColumn("start_cluster", F.coalesce(*draws))
 

@@ -153,7 +153,7 @@ def fit_naive_bayes(examples: DataFrame, smoothing: float = 1.0) -> LinearClassi
 
 
 def class_sums(examples: DataFrame, key: Column) -> dict[int, np.ndarray]:
-    """For each of a few keys, a row per label: its examples, then each feature's summed magnitude."""
+    """For each of a few keys, a row per label: its examples, then the summed magnitudes."""
     totals = (
         abs_features(examples)
         .select(key.alias("key"), "label", F.expr("posexplode(array_prepend(features, 1D))"))

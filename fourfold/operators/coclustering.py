@@ -140,7 +140,10 @@ def _move(profiles: DataFrame, axis: Axis, blocks: Blocks, commit: Commit) -> tu
         moves, F.expr("count_if(new_cluster != old_cluster) AS n_moved")
     )
     clusters = fits.selectExpr(
-        f"bigint({axis.id}) AS {axis.id}", f"new_cluster AS {axis.cluster}", "n", "total / n AS mean"
+        f"bigint({axis.id}) AS {axis.id}",
+        f"new_cluster AS {axis.cluster}",
+        "n",
+        "total / n AS mean",
     )
     return commit.write(_SAVED[axis], clusters), moves.get["n_moved"]
 

@@ -95,9 +95,8 @@ def name_words(cells: DataFrame, vocabulary: DataFrame, **names: str) -> DataFra
 
 def cooccurrence_size(cells: DataFrame, vocabulary: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
     """Words, tokens, cells and total ``x`` that are left at each cut-off, from a single pass."""
-    kept = vocabulary.selectExpr(
-        *(f"struct(count_if(freq > {c}), coalesce(sum(if(freq > {c}, freq, 0)), 0))" for c in cutoffs)
-    ).first()
+    words_and_tokens = "struct(count_if(freq > {0}), coalesce(sum(if(freq > {0}, freq, 0)), 0))"
+    kept = vocabulary.selectExpr(*map(words_and_tokens.format, cutoffs)).first()
     sizes = ", ".join(
         f"struct({cutoff} AS freq_above, {n_words}L AS n_words, {n_tokens}L AS n_tokens, "
         f"count_if(i < {n_words}) AS n_cells, coalesce(sum(if(i < {n_words}, x, 0)), 0) AS total_x)"

@@ -33,7 +33,7 @@ def encode_labels(readings: DataFrame) -> DataFrame:
 
 def activity_of(label: str) -> Column:
     """The activity code that a label stands for."""
-    return F.expr(f"array({_ACTIVITY_LIST})")[F.col(label)]
+    return F.get(F.expr(f"array({_ACTIVITY_LIST})"), label)
 
 
 def labelled(readings: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ A summary has these columns:
 - ``low`` and ``high``: the extremes, which tell exactly whether the values are all equal
 
 A double near 10^9 resolves only 10^-7, too coarse for the differences between means that an
-analysis of variance squares. Distances from an anchor keep some 4,000 times that resolution, and
+analysis of variance squares. Distances from an anchor keep some 60,000 times that resolution, and
 need no earlier pass over the data.
 """
 
@@ -22,14 +22,17 @@ from fourfold.functions.numbers import all_present, is_finite, quoted
 
 SUMMARY_SCHEMA = "n bigint, anchor double, excess double, ss double, low double, high double"
 
-_ANCHOR_BITS = 12
+# Anchors are multiples of the step, and have no more significant bits than this. Few anchors keep
+# the first aggregation effective even where a group's values are widely spread.
+_ANCHOR_STEP = 8192
+_ANCHOR_BITS = 16
 
 
 def _anchor(value: str) -> str:
-    """SQL for ``value`` rounded to its leading bits (Veltkamp's splitting)."""
+    """SQL for the anchor nearest to ``value``. Veltkamp's splitting keeps its leading bits."""
     scaled = f"({value}) * {2 ** (53 - _ANCHOR_BITS) + 1}D"
-    rounded = f"nanvl({scaled} - ({scaled} - ({value})), {value})"
-    return f"if(abs({value}) < {2**_ANCHOR_BITS}, 0D, {rounded})"
+    leading = f"nanvl({scaled} - ({scaled} - ({value})), {value})"
+    return f"rint({leading} / {_ANCHOR_STEP}) * {_ANCHOR_STEP}"
 
 
 def _weighted_ss(mean: str) -> str:
@@ -67,7 +70,9 @@ def summarize(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return merge_summaries(parts, keys)
 
 
-def merge_summaries(summaries: DataFrame, keys: Sequence[str], add: Sequence[str] = ()) -> DataFrame:
+def merge_summaries(
+    summaries: DataFrame, keys: Sequence[str], add: Sequence[str] = ()
+) -> DataFrame:
     """Combine the summaries that share ``keys`` into one. The ``add`` columns are summed."""
     merged = summaries.groupBy(*keys).agg(
         F.expr("sum(n) AS n"),

@@ -9,8 +9,8 @@ from fourfold.execution import checkpointed, task_count
 from fourfold.operators.blocks import Axis, cluster_profiles, distinct_entities
 from fourfold.operators.lookup import broadcast_budget, fixed_width_bytes
 
-_LEAST_ROWS_PER_TASK = 50_000
-_MOST_ROWS_PER_TASK = 2_000_000
+LEAST_ROWS_PER_TASK = 50_000
+MOST_ROWS_PER_TASK = 2_000_000
 
 
 class Assignment(NamedTuple):
@@ -39,7 +39,7 @@ class RatingMatrix:
             "coalesce(sum(n * score * score), 0D)",
             "bit_xor(xxhash64(user_id, item_id, score, n))",
         ).first()
-        self.partitions = task_count(self.spark, n_rows, _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
+        self.partitions = task_count(self.spark, n_rows, LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
         self.entities = checkpointed(distinct_entities(rows))
 
         # An axis has fewer split ids than there are partitions, so they are safe to broadcast.

@@ -213,7 +213,8 @@ def fold_table(spark: SparkSession, folds: Sequence[Fold]) -> DataFrame:
 def confusion(scored: DataFrame) -> DataFrame:
     """Counts by true and predicted label, with the error per true label and over all rows."""
     counts = checkpointed(scored.groupBy("label", "predicted_label").agg(F.count("*").alias("n")))
-    wrong, same_label = F.expr("sum(if(label != predicted_label, n, 0))"), Window.partitionBy("label")
+    wrong = F.expr("sum(if(label != predicted_label, n, 0))")
+    same_label = Window.partitionBy("label")
     return counts.withColumns(
         {
             "label_error": wrong.over(same_label) / F.sum("n").over(same_label),

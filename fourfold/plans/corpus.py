@@ -17,7 +17,9 @@ def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(load_table(spark, data_dir, "corpus_lines").drop("file_name"), "line_id")
 
 
-def _encoded(spark: SparkSession, data_dir: str, freq_above: int = 0) -> tuple[DataFrame, DataFrame]:
+def _encoded(
+    spark: SparkSession, data_dir: str, freq_above: int = 0
+) -> tuple[DataFrame, DataFrame]:
     """The vocabulary of the words above a frequency, and the lines in its ids."""
     lines = corpus_lines(spark, data_dir)
     vocabulary = words.build_vocabulary(words.word_counts(lines), freq_above)

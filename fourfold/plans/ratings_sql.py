@@ -1,11 +1,15 @@
-"""DuckDB SQL for the results of ``fourfold.plans.ratings``. Training is written out step by step."""
+"""DuckDB SQL for the results of ``fourfold.plans.ratings``. Training is written out by step."""
 
 from fourfold.plans.feeds_sql import READ_RATING_FILES
 
 _OTHER = {"user": "item", "item": "user"}
 
-_USABLE = "SELECT * FROM ratings WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND isfinite(score)"
-_TAGGED = f"SELECT * FROM ({_USABLE}) JOIN user_starts USING (user_id) JOIN item_starts USING (item_id)"
+_USABLE = """
+SELECT * FROM ratings WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND isfinite(score)
+"""
+_TAGGED = f"""
+SELECT * FROM ({_USABLE}) JOIN user_starts USING (user_id) JOIN item_starts USING (item_id)
+"""
 
 
 def _blocks(tagged: str, shape: tuple[int, int] = (20, 20)) -> str:
@@ -133,7 +137,8 @@ def _trace_row(step: int) -> str:
     return f"""
     SELECT {step} AS half_round,
            (SELECT count(*) FROM (SELECT {columns} FROM tagged{step}
-                                  EXCEPT SELECT {columns} FROM tagged{max(step - 1, 0)})) AS n_moved,
+                                  EXCEPT SELECT {columns} FROM tagged{max(step - 1, 0)}))
+               AS n_moved,
            *, (SELECT count(*) FROM blocks{step} WHERE n = 0)::INTEGER AS empty_blocks
     FROM ({_fit(step)})
     """
@@ -209,14 +214,12 @@ COCLUSTER_PLACE_NEWCOMERS = f"WITH {_training()} {' UNION ALL '.join(map(_newcom
 
 COCLUSTER_RECOMMEND = f"""
 WITH {_training()}
-SELECT user_id,
-       (row_number() OVER (PARTITION BY user_id ORDER BY mean DESC, n_ratings DESC, item_id))::INTEGER
-           AS place,
-       item_id, mean AS predicted_score
+SELECT user_id, (row_number() OVER best_first)::INTEGER AS place, item_id, mean AS predicted_score
 FROM (SELECT DISTINCT user_id, user_cluster FROM tagged20)
 JOIN (FROM blocks20 WHERE n > 0) USING (user_cluster)
 JOIN (SELECT item_id, item_cluster, count(*) AS n_ratings FROM tagged20 GROUP BY 1, 2)
     USING (item_cluster)
 ANTI JOIN tagged20 USING (user_id, item_id)
+WINDOW best_first AS (PARTITION BY user_id ORDER BY mean DESC, n_ratings DESC, item_id)
 QUALIFY place <= 10
 """

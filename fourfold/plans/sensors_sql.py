@@ -24,7 +24,9 @@ examples AS (SELECT DISTINCT reading_id, subject, activity, label FROM example_v
 folds AS (SELECT DISTINCT subject AS held_out FROM examples)
 """
 
-SELECT_CHANNELS = f"SELECT reading_id, subject, activity, {', '.join(FEATURES)} FROM sensor_readings"
+SELECT_CHANNELS = f"""
+SELECT reading_id, subject, activity, {", ".join(FEATURES)} FROM sensor_readings
+"""
 
 FEATURE_MEANS = f"WITH {FEATURE_VALUES} SELECT * FROM means"
 

@@ -37,6 +37,8 @@ SELECT *, (SELECT count(*) FROM observation_lines) - n AS bad_lines
 FROM ({_anova(READ_OBSERVATION_FILES)})
 """
 
+STREAM_ANOVA_FILES = ANOVA_FROM_FILES
+
 ANOVA_EVENTS = _anova("SELECT event_type AS grp, value FROM events")
 
 GROUP_MOMENTS = """

@@ -1,7 +1,7 @@
 """Parsers for the three delimited text feeds.
 
 A parser takes ``file_name`` and ``line``, in a batch or a stream, and adds the typed columns and
-``reason``: null for a good line, else the first of ``name``, ``width`` and ``number`` that is wrong.
+``reason``: null for a good line, else the first fault among ``name``, ``width`` and ``number``.
 """
 
 import re

@@ -110,6 +110,7 @@ def _write_lines(lines: DataFrame, folder: str, partition_by: list[str]) -> None
     if seen.get["n_marked"]:
         # Readers drop a byte order mark that opens a file, so each line that begins with one opens
         # a file of its own behind a second mark.
-        guarded = lines.where(marked).select(*partition_by, F.concat(F.lit(_BYTE_ORDER_MARK), "line"))
+        twice_marked = F.concat(F.lit(_BYTE_ORDER_MARK), "line")
+        guarded = lines.where(marked).select(*partition_by, twice_marked)
         writer = guarded.write.partitionBy(partition_by).option("maxRecordsPerFile", 1)
         writer.mode("append").text(folder)

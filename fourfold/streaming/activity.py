@@ -44,4 +44,5 @@ def current_tally(spark: SparkSession, output: str) -> DataFrame:
         .groupBy("subject", "activity")
         .agg(F.expr("count(*) AS n"), F.expr(f"array({counts}) AS predicted_counts"))
     )
-    return encode_labels(tally).selectExpr(*tally.columns, "n - predicted_counts[label] AS n_wrong")
+    n_wrong = "n - get(predicted_counts, label) AS n_wrong"
+    return encode_labels(tally).selectExpr(*tally.columns, n_wrong)

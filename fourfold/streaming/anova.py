@@ -18,6 +18,7 @@ from fourfold.streaming.sink import batch_log, start_committing
 GROUPS = Table("groups", f"grp string, {SUMMARY_SCHEMA}", ("grp",))
 RESULT = Table("result", f"{RESULT_SCHEMA}, bad_lines bigint")
 
+_DAY_SECONDS = 24 * 60 * 60
 _DAY = ("study_id", "obs_date")
 DAILY_GROUPS = Table(
     "groups", f"study_id bigint, obs_date date, grp string, {SUMMARY_SCHEMA}", (*_DAY, "grp")
@@ -51,11 +52,15 @@ def current_anova(spark: SparkSession, output: str) -> DataFrame:
 def start_daily_anova(
     observations: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Test each ``study_id`` day by day. A batch rewrites only the study days that it touches."""
+    """Test each ``study_id`` by UTC day. A batch rewrites only the study days that it touches."""
+    moment = F.col("measured_at")
+    if dict(observations.dtypes)["measured_at"] == "timestamp":
+        day = F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _DAY_SECONDS).cast("int"))
+    else:
+        day = moment.cast("date")
 
     def write_batch(batch: DataFrame, commit: Commit) -> None:
-        dated = batch.withColumn("obs_date", F.to_date("measured_at"))
-        groups = summarize(dated, DAILY_GROUPS.keys, "value")
+        groups = summarize(batch.withColumn("obs_date", day), DAILY_GROUPS.keys, "value")
         touched_days = merge_into(commit, DAILY_GROUPS, groups, merge_summaries, scope=_DAY)
         commit.upsert(DAILY_RESULTS, anova_of_summaries(touched_days, _DAY))
 

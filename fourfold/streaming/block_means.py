@@ -25,7 +25,8 @@ def start_block_means(
         used = all_present(*BLOCK_KEYS, "score") & is_finite("score")
         with cached(attach_clusters(batch, clusters, how="left")) as tagged:
             commit.write(SET_ASIDE, tagged.where(~used))
-            summaries = summarize(tagged, BLOCK_KEYS, "score").unionByName(commit.log.latest(BLOCKS))
+            added = summarize(tagged, BLOCK_KEYS, "score")
+            summaries = commit.log.latest(BLOCKS).unionByName(added)
             commit.write(BLOCKS, merge_summaries(summaries, BLOCK_KEYS))
 
     return start_committing(ratings, output, write_batch, every)

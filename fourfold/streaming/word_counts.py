@@ -20,7 +20,9 @@ def start_word_counts(lines: DataFrame, output: str, every: str | None = None) -
     return start_committing(word_counts(lines), output, write_batch, every, mode="update")
 
 
-def current_word_counts(spark: SparkSession, output: str, freq_above: int = FREQ_ABOVE) -> DataFrame:
+def current_word_counts(
+    spark: SparkSession, output: str, freq_above: int = FREQ_ABOVE
+) -> DataFrame:
     """Every word so far; ``is_kept`` marks those that have become frequent enough to train."""
     words = batch_log(spark, output).current(WORDS)
     return words.withColumn("is_kept", F.col("freq") > freq_above)

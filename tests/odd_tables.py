@@ -38,8 +38,7 @@ def write_odd_tables(folder: Path) -> str:
         "user_starts": [(user, chance.choice([0, 3, 7, 19])) for user in [*users[2:], 777]],
         "item_starts": [(item, chance.choice([1, 2, 16])) for item in [*items[2:], 777]],
         "vector_starts": [_vector_start(chance, word) for word in [*words[1:], "rare", "absent"]],
-        "events": [(kind, value) for kind in ("a", "A", "", None) for value in (1.0, None, NAN, INF)]
-        + [("a", 4.0), ("A", -2.0), ("A", -2.0)],
+        "events": _events(),
         "documents": _documents(chance, words),
     }
     return _write(folder, tables)
@@ -71,8 +70,10 @@ def _observation_lines(chance: random.Random) -> list[str]:
 
 
 def _rating_lines(chance: random.Random) -> list[str]:
-    plain = [f"{chance.randrange(9)}::{chance.randrange(9)}::{chance.randint(1, 5)}" for _ in range(60)]
-    good = [f"{_BIG_ID}::007::2.5::x", " +1 :: -2 :: 3 ", f"{2**63 - 1}::{-(2**63)}::1", "1::2::3:::"]
+    pairs = (f"{chance.randrange(9)}::{chance.randrange(9)}" for _ in range(60))
+    plain = [f"{pair}::{chance.randint(1, 5)}" for pair in pairs]
+    good = [f"{_BIG_ID}::007::2.5::x", " +1 :: -2 :: 3 "]
+    good += [f"{2**63 - 1}::{-(2**63)}::1", "1::2::3:::"]
     bad = ["", "1::2", "1:2:3", "7.0::1::1", f"{2**63}::1::1", "1::2::NaN", "1:::2::3", "::1::2"]
     return plain + good * 2 + bad
 
@@ -117,12 +118,18 @@ def _observations(chance: random.Random) -> list[tuple]:
     return [(*row, _moment(chance)) for row in chance.sample(rows, len(rows))]
 
 
+def _events() -> list[tuple]:
+    rows = [(kind, value) for kind in ("a", "A", "", None) for value in (1.0, None, NAN, INF)]
+    return [*rows, ("a", 4.0), ("A", -2.0), ("A", -2.0)]
+
+
 def _ratings(chance: random.Random, users: list[int], items: list[int]) -> list[tuple]:
     rows = [
         (chance.choice([users[4], *chance.choices(users, k=2)]), item, chance.randint(2, 10) / 2)
         for item in chance.choices(items, k=240)
     ]
-    rows += [rows[0]] * 20 + [(None, 3, 1.0), (3, None, 1.0), (3, 3, None), (3, 3, NAN), (50, 3, INF)]
+    rows += [rows[0]] * 20
+    rows += [(None, 3, 1.0), (3, None, 1.0), (3, 3, None), (3, 3, NAN), (50, 3, INF)]
     return [(*row, _moment(chance)) for row in rows]
 
 
@@ -146,7 +153,8 @@ def _vector_start(chance: random.Random, word: str) -> tuple:
 
 
 def _documents(chance: random.Random, words: list[str]) -> list[tuple]:
-    texts = [None, "", "\n", "a\n", "a\n\n", "a\r\nb\rc\n\rd\r\n", "x\u2028y\x0bz\x85", "\ufeffmark"]
+    texts = [None, "", "\n", "a\n", "a\n\n", "a\r\nb\rc\n\rd\r\n"]
+    texts += ["x\u2028y\x0bz\x85", "\ufeffmark"]
     rows = [(text, "en") for text in texts]
     for lang in ("en", "EN", "", "a/b", None):
         rows += [("\n".join(_corpus_lines(chance, words)), lang)] * 2
