@@ -37,7 +37,7 @@ def merge_observation_files(spark: SparkSession, input_paths: Paths, store: str)
         with sorted_out(parse_observations(lines)) as (observations, bad_lines):
             commit.write(QUARANTINE, bad_lines)
             by_file = summarize(observations, ["grp", "file_name"], "value")
-            groups = combine(by_file.withColumn("n_files", F.lit(1)), GROUPS.keys)
+            groups = by_file.drop("file_name").withColumn("n_files", F.lit(1))
             merge_into(commit, GROUPS, groups, combine)
 
     claim_folder(spark, store, {"table": GROUPS.name})

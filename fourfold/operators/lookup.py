@@ -78,8 +78,9 @@ def lookup(
 
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is in ``keys``, which is broadcast if it is measured to fit."""
-    fits = measure(keys)[1] <= broadcast_budget(rows.sparkSession)
-    return rows.join(keys.hint("broadcast" if fits else "merge"), keys.columns, "left_semi")
+    if measure(keys)[1] <= broadcast_budget(rows.sparkSession):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return rows.join(keys.distinct().hint("merge"), keys.columns, "left_semi")
 
 
 def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -25,14 +25,14 @@ def merge_into(
     combine: Combine,
     scope: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Combine ``new_rows``, one per key, with the stored rows of those keys and upsert the result.
+    """Combine ``new_rows`` with the stored rows of their keys, and upsert the result.
 
     Only these keys are written, and their rows are returned. ``scope``, a part of the key, widens
     both to all the stored rows that share it with a new row.
     """
     if not commit.log.versions:
-        return commit.upsert(table, new_rows)
+        return commit.upsert(table, combine(new_rows, table.keys))
     with cached(new_rows):
-        touched = new_rows.select(*scope).distinct() if scope else new_rows.select(*table.keys)
+        touched = new_rows.select(*(scope or table.keys))
         stored = commit.log.current(table, lambda history: keep_matching(history, touched))
         return commit.upsert(table, combine(new_rows.unionByName(stored), table.keys))

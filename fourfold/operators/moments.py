@@ -35,39 +35,44 @@ def _anchor(value: str) -> str:
     return f"rint({leading} / {_ANCHOR_STEP}) * {_ANCHOR_STEP}"
 
 
-def _weighted_ss(mean: str) -> str:
-    """SQL for the sum of n * (mean - pooled mean)^2 over summaries.
+def _weighted_ss(total: str) -> str:
+    """SQL for the sum of n * (mean - pooled mean)^2 over summaries, where mean is total / n.
 
     Spark has no weighted variance. Two covariances give it in one aggregation, without the
     cancellation that a sum of squares suffers.
     """
-    pooled = f"sum(n * ({mean})) / sum(n)"
-    spread = f"count(*) * (covar_pop(n * ({mean}), {mean}) - {pooled} * covar_pop(n, {mean}))"
-    return f"if(min({mean}) = max({mean}), 0D, greatest({spread}, 0D))"
+    mean, pooled = f"({total}) / n", f"sum({total}) / sum(n)"
+    spread = f"count(*) * (covar_pop({total}, {mean}) - {pooled} * covar_pop(n, {mean}))"
+    return f"greatest({spread}, 0D)"
 
 
 # An aggregate over summaries: the sum of squares that lies between them.
-SS_BETWEEN = (
-    f"if(min(anchor) = max(anchor), {_weighted_ss('excess / n')}, "
-    f"{_weighted_ss('anchor + excess / n')})"
-)
+SS_BETWEEN = f"""CASE
+    WHEN count(*) < 2 THEN 0D
+    WHEN min(anchor) = max(anchor) THEN {_weighted_ss("excess")}
+    ELSE {_weighted_ss("n * anchor + excess")}
+END"""
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One summary per key. Rows with a null key or a value that is not finite are left out."""
+    return merge_summaries(partial_summaries(rows, keys, value), keys)
+
+
+def partial_summaries(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """One summary per key and anchor, for callers that go on to merge them anyway."""
     usable = rows.where(all_present(*keys) & is_finite(value))
     number = f"double({quoted(value)})"
     anchored = usable.selectExpr(
         *map(quoted, keys), f"{number} AS measured", f"{_anchor(number)} AS anchor"
     )
-    parts = anchored.groupBy(*keys, "anchor").agg(
+    return anchored.groupBy(*keys, "anchor").agg(
         F.expr("count(*) AS n"),
         F.expr("sum(measured - anchor) AS excess"),
         F.expr("count(*) * var_pop(measured - anchor) AS ss"),
         F.expr("min(measured) AS low"),
         F.expr("max(measured) AS high"),
     )
-    return merge_summaries(parts, keys)
 
 
 def merge_summaries(

@@ -56,7 +56,7 @@ class CommitLog:
         if version in self._folders:
             raise FileExistsError(f"{self._path} already has version {version}.")
         folder = folders.OwnFolder(self.spark, self._path, f"{version:08d}")
-        commit = Commit(self, version, {**self._folders, version: folder.path})
+        commit = Commit(self, version, folder.path)
         yield commit
         folders.write_json(self.spark, f"{folder.path}/{_MARKER}", commit.facts)
         self._folders[version] = folder.path
@@ -75,7 +75,10 @@ class CommitLog:
     def read(self, table: Table, versions: Iterable[int] | None = None) -> DataFrame:
         """The rows that the given versions wrote; by default, those of all versions."""
         chosen = self.versions if versions is None else versions
-        return _read(self.spark, table, [self._folders[version] for version in chosen])
+        paths = [f"{self._folders[version]}/{table.name}" for version in chosen]
+        if not paths:
+            return small_table(self.spark, [], table.schema)
+        return self.spark.read.schema(table.schema).parquet(*paths)
 
     def latest(self, table: Table) -> DataFrame:
         """A table that every version writes in full."""
@@ -86,21 +89,25 @@ class CommitLog:
 
         ``narrow`` picks the keys of interest before their versions are compared.
         """
-        return _current(self.spark, table, self._folders, narrow)
+        last_full_copy = max(self._folders, default=0) // FULL_COPY_EVERY * FULL_COPY_EVERY
+        live = [version for version in self.versions if version >= last_full_copy]
+        history = self.read(_versioned(table), live)
+        history = narrow(history) if narrow else history
+        return (_newest_rows(history, table) if len(live) > 1 else history).drop("version")
 
 
 class Commit:
     """One attempt at writing a version."""
 
-    def __init__(self, log: CommitLog, version: int, folders_so_far: dict[int, str]):
+    def __init__(self, log: CommitLog, version: int, path: str):
         self.log = log
         self.version = version
         self.facts: dict = {}
-        self._folders = folders_so_far
+        self._path = path
 
     def write(self, table: Table, rows: DataFrame, **options: str) -> DataFrame:
         """Add a table to the commit and return its stored rows."""
-        path = f"{self._folders[self.version]}/{table.name}"
+        path = f"{self._path}/{table.name}"
         rows.write.options(**options).parquet(path)
         return self.log.spark.read.schema(table.schema).parquet(path)
 
@@ -112,39 +119,16 @@ class Commit:
         rows = changed.withColumn("version", F.lit(self.version))
         if self.version and self.version % FULL_COPY_EVERY == 0:
             kept = self.log.current(table).withColumn("version", F.lit(self.version - 1))
-            rows = _newest_rows(rows.unionByName(kept), table, keep_version=True)
+            rows = _newest_rows(rows.unionByName(kept), table)
         stored = self.write(_versioned(table), rows)
         return stored.where(F.col("version") == self.version).drop("version")
 
-    def current(self, table: Table) -> DataFrame:
-        """The whole table as it will stand, once this commit has upserted it."""
-        return _current(self.log.spark, table, self._folders)
-
-
-def _read(spark: SparkSession, table: Table, version_folders: list[str]) -> DataFrame:
-    if not version_folders:
-        return small_table(spark, [], table.schema)
-    paths = (f"{folder}/{table.name}" for folder in version_folders)
-    return spark.read.schema(table.schema).parquet(*paths)
-
-
-def _current(
-    spark: SparkSession, table: Table, by_version: dict[int, str], narrow: Narrow | None = None
-) -> DataFrame:
-    last_full_copy = max(by_version, default=0) // FULL_COPY_EVERY * FULL_COPY_EVERY
-    live = [folder for version, folder in by_version.items() if version >= last_full_copy]
-    history = _read(spark, _versioned(table), live)
-    history = narrow(history) if narrow else history
-    return _newest_rows(history, table) if len(live) > 1 else history.drop("version")
-
 
 def _versioned(table: Table) -> Table:
     return Table(table.name, f"{table.schema}, version int", table.keys)
 
 
-def _newest_rows(history: DataFrame, table: Table, keep_version: bool = False) -> DataFrame:
+def _newest_rows(history: DataFrame, table: Table) -> DataFrame:
     values = [name for name in history.columns if name not in table.keys]
-    newest = history.groupBy(*table.keys).agg(
-        *(F.max_by(name, "version").alias(name) for name in values)
-    )
-    return newest if keep_version else newest.drop("version")
+    newest = (F.expr(f"max_by({name}, version) AS {name}") for name in values)
+    return history.groupBy(*table.keys).agg(*newest)

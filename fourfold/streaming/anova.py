@@ -10,12 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fourfold.operators.anova import RESULT_SCHEMA, anova_of_summaries
 from fourfold.operators.merging import merge_into
-from fourfold.operators.moments import SUMMARY_SCHEMA, merge_summaries, summarize
+from fourfold.operators.moments import SUMMARY_SCHEMA, merge_summaries, partial_summaries
 from fourfold.sources.commits import Commit, Table
 from fourfold.sources.feeds import QUARANTINE, parse_observations, sorted_out
 from fourfold.streaming.sink import batch_log, start_committing
 
-GROUPS = Table("groups", f"grp string, {SUMMARY_SCHEMA}", ("grp",))
+GROUPS = Table("groups", f"grp string, {SUMMARY_SCHEMA}")
 RESULT = Table("result", f"{RESULT_SCHEMA}, bad_lines bigint")
 
 _DAY_SECONDS = 24 * 60 * 60
@@ -32,10 +32,11 @@ def start_anova(lines: DataFrame, output: str, every: str | None = None) -> Stre
     def write_batch(batch: DataFrame, commit: Commit) -> None:
         with sorted_out(parse_observations(batch)) as (observations, bad_lines):
             n_bad = commit.write(QUARANTINE, bad_lines).agg(F.count("*")).scalar()
-            groups = summarize(observations, GROUPS.keys, "value")
-            merge_into(commit, GROUPS, groups, merge_summaries)
+            added = partial_summaries(observations, ["grp"], "value")
+            # The test reads every group anyway, so the groups are stored in full each time.
+            merged = merge_summaries(commit.log.latest(GROUPS).unionByName(added), ["grp"])
+            result = anova_of_summaries(commit.write(GROUPS, merged))
         n_bad_before = F.zeroifnull(commit.log.latest(RESULT).select("bad_lines").scalar())
-        result = anova_of_summaries(commit.current(GROUPS))
         commit.write(RESULT, result.withColumn("bad_lines", n_bad_before + n_bad))
 
     return start_committing(lines, output, write_batch, every)
@@ -60,7 +61,7 @@ def start_daily_anova(
         day = moment.cast("date")
 
     def write_batch(batch: DataFrame, commit: Commit) -> None:
-        groups = summarize(batch.withColumn("obs_date", day), DAILY_GROUPS.keys, "value")
+        groups = partial_summaries(batch.withColumn("obs_date", day), DAILY_GROUPS.keys, "value")
         touched_days = merge_into(commit, DAILY_GROUPS, groups, merge_summaries, scope=_DAY)
         commit.upsert(DAILY_RESULTS, anova_of_summaries(touched_days, _DAY))
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fourfold.execution import cached
 from fourfold.functions.numbers import all_present, is_finite
 from fourfold.operators.blocks import BLOCK_KEYS, Clusters, attach_clusters
-from fourfold.operators.moments import SUMMARY_SCHEMA, describe, merge_summaries, summarize
+from fourfold.operators.moments import SUMMARY_SCHEMA, describe, merge_summaries, partial_summaries
 from fourfold.sources.commits import Commit, Table
 from fourfold.sources.tables import SCHEMAS
 from fourfold.streaming.sink import batch_log, start_committing
@@ -25,7 +25,7 @@ def start_block_means(
         used = all_present(*BLOCK_KEYS, "score") & is_finite("score")
         with cached(attach_clusters(batch, clusters, how="left")) as tagged:
             commit.write(SET_ASIDE, tagged.where(~used))
-            added = summarize(tagged, BLOCK_KEYS, "score")
+            added = partial_summaries(tagged, BLOCK_KEYS, "score")
             summaries = commit.log.latest(BLOCKS).unionByName(added)
             commit.write(BLOCKS, merge_summaries(summaries, BLOCK_KEYS))
 
