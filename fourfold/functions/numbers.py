@@ -41,11 +41,6 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(rf"^ *+{DECIMAL} *+\z") & (F.abs(value) < float("inf")), value)
 
 
-def double_literal(value: float) -> str:
-    """Spark SQL for exactly this double."""
-    return f"double('{float(value)!r}')"
-
-
 def double_array_literal(values: Iterable[float]) -> str:
     """Spark SQL for a constant array of doubles. One string plans faster than many literals."""
     listed = ",".join(repr(float(value)) for value in values)

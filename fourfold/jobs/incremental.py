@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from fourfold.execution import small_table, spread
 from fourfold.functions.text import tokens
-from fourfold.operators.cooccurrence import WINDOW, cooccurrence
-from fourfold.operators.merging import add_up, merge_into
+from fourfold.operators.cooccurrence import WINDOW, context_pairs
+from fourfold.operators.merging import add_into, merge_into
 from fourfold.operators.moments import SUMMARY_SCHEMA, describe, merge_summaries, summarize
 from fourfold.sources.commits import Commit, CommitLog, Table
 from fourfold.sources.feeds import QUARANTINE, parse_observations, sorted_out
@@ -60,8 +60,12 @@ def merge_corpus_files(
 
     def load(lines: DataFrame, commit: Commit) -> None:
         words = spread(lines.select("line")).select(tokens("line").alias("token_ids"))
-        pairs = cooccurrence(words, window).selectExpr("j AS word_a", "i AS word_b", "x")
-        merge_into(commit, WORD_PAIRS, pairs, add_up)
+        pairs = context_pairs(words, window).selectExpr(
+            "least(word_id, context_id) AS word_a",
+            "greatest(word_id, context_id) AS word_b",
+            "weight AS x",
+        )
+        add_into(commit, WORD_PAIRS, pairs)
 
     claim_folder(spark, store, {"table": WORD_PAIRS.name, "window": window})
     return _load_new_files(spark, input_paths, store, load)

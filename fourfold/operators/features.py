@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fourfold.execution import checkpointed
-from fourfold.functions.numbers import double_literal, finite_or_null
+from fourfold.functions.numbers import double_array_literal, finite_or_null
 from fourfold.sources.sensor_layout import ACTIVITIES, FEATURES, FIELDS
 
 _ACTIVITY_LIST = ", ".join(map(str, ACTIVITIES))
@@ -51,14 +51,13 @@ def assemble_features(readings: DataFrame) -> DataFrame:
 
 def impute_means(assembled: DataFrame, means: Sequence[float]) -> DataFrame:
     """Fill the gaps in ``features`` with one value per feature."""
-    filled = (f"coalesce(features[{at}], {double_literal(mean)})" for at, mean in enumerate(means))
-    return assembled.withColumn("features", F.expr(f"array({', '.join(filled)})"))
+    filled = f"zip_with(features, {double_array_literal(means)}, (x, mean) -> coalesce(x, mean))"
+    return assembled.withColumn("features", F.expr(filled))
 
 
 def abs_features(examples: DataFrame) -> DataFrame:
     """Make every feature non-negative, as multinomial naive Bayes requires."""
-    magnitudes = ", ".join(f"abs(features[{at}])" for at in range(len(FEATURES)))
-    return examples.withColumn("features", F.expr(f"array({magnitudes})"))
+    return examples.withColumn("features", F.expr("transform(features, x -> abs(x))"))
 
 
 def build_examples(readings: DataFrame, means: Sequence[float]) -> DataFrame:

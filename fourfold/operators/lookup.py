@@ -10,7 +10,7 @@ from fourfold.execution import checkpointed
 from fourfold.functions.numbers import quoted
 
 BROADCAST_SETTING = "spark.fourfold.broadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 128 << 20
+_DEFAULT_BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 32
 
 

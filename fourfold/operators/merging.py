@@ -12,10 +12,17 @@ from fourfold.sources.commits import Commit, Table
 Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
-def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sum every other column by key."""
-    values = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in values))
+def add_into(commit: Commit, table: Table, increments: DataFrame) -> DataFrame:
+    """Add ``increments``, any number per key, to a table of sums, and upsert the changed keys.
+
+    One aggregation finds each key's newest sum and adds to it, so a large batch needs no join.
+    """
+    (value,) = (name for name in increments.columns if name not in table.keys)
+    rows = commit.log.history(table).unionByName(
+        increments.withColumnRenamed(value, "added"), allowMissingColumns=True
+    )
+    total = F.expr(f"coalesce(max_by({value}, version), 0) + sum(added) AS {value}")
+    return commit.upsert(table, rows.groupBy(*table.keys).agg(total).where(F.isnotnull(value)))
 
 
 def merge_into(

@@ -36,6 +36,6 @@ def restart_numbers(
     ``index`` may give the same groups and numbers in a table that is cheaper to read.
     """
     source = numbered if index is None else index
-    firsts = source.groupBy(*groups).agg(F.min(name).alias("first_number"))
+    firsts = checkpointed(source.groupBy(*groups).agg(F.min(name).alias("first_number")))
     shifted = lookup(numbered, firsts, groups).withColumn(name, F.col(name) - F.col("first_number"))
     return shifted.select(numbered.columns)

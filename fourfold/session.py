@@ -10,12 +10,16 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session. No job's result depends on these settings.
 
-    Streaming state goes to RocksDB because the word-count stream never expires a word.
+    Training loops plan the same queries many times, so generated code is kept and call sites are
+    not recorded. Streaming state goes to RocksDB because the word counts never expire.
     """
     builder = SparkSession.builder.appName(app_name).config(
         map={
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             **(settings or {}),

@@ -84,16 +84,23 @@ class CommitLog:
         """A table that every version writes in full."""
         return self.read(table, self.versions[-1:])
 
+    def history(self, table: Table) -> DataFrame:
+        """The rows of an upserted table since its last full copy, each with its ``version``."""
+        return self.read(_versioned(table), self._since_full_copy())
+
     def current(self, table: Table, narrow: Narrow | None = None) -> DataFrame:
         """The newest row of each key of an upserted table.
 
         ``narrow`` picks the keys of interest before their versions are compared.
         """
+        rows = narrow(self.history(table)) if narrow else self.history(table)
+        if len(self._since_full_copy()) > 1:
+            rows = _newest_rows(rows, table)
+        return rows.drop("version")
+
+    def _since_full_copy(self) -> list[int]:
         last_full_copy = max(self._folders, default=0) // FULL_COPY_EVERY * FULL_COPY_EVERY
-        live = [version for version in self.versions if version >= last_full_copy]
-        history = self.read(_versioned(table), live)
-        history = narrow(history) if narrow else history
-        return (_newest_rows(history, table) if len(live) > 1 else history).drop("version")
+        return [version for version in self.versions if version >= last_full_copy]
 
 
 class Commit:

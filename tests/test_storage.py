@@ -1,10 +1,13 @@
 """Commits, upserts, and the promise never to overwrite or remove what another run made."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from fourfold.execution import scratch_folder, small_table
-from fourfold.operators.merging import add_up, merge_into
+from fourfold.operators.merging import add_into, merge_into
 from fourfold.sources import commits
 from fourfold.sources.commits import CommitLog, Table
 from fourfold.sources.folders import claim_folder
@@ -46,12 +49,17 @@ def test_a_log_discards_only_what_it_wrote_itself(spark, tmp_path):
     assert CommitLog(spark, str(tmp_path)).versions == [0, 2]
 
 
-def test_upserts_write_changed_keys_and_now_and_then_a_full_copy(spark, tmp_path, monkeypatch):
+def summed(rows, keys):
+    return rows.groupBy(*keys).agg(F.sum("n").alias("n"))
+
+
+@pytest.mark.parametrize("fold", [add_into, partial(merge_into, combine=summed)])
+def test_upserts_write_changed_keys_and_at_times_a_full_copy(spark, tmp_path, monkeypatch, fold):
     monkeypatch.setattr(commits, "FULL_COPY_EVERY", 2)
     log = CommitLog(spark, str(tmp_path))
     for version, change in enumerate([{"a": 1, "b": 1}, {"b": 2, "c": 2}, {"c": 4}, {"a": 8}]):
         with log.commit(version) as commit:
-            merged = merge_into(commit, COUNTS, counts(spark, **change), add_up)
+            merged = fold(commit, COUNTS, counts(spark, **change))
         assert {name for name, _ in merged.collect()} == set(change)
     assert [log.read(COUNTS, [version]).count() for version in range(4)] == [2, 2, 3, 1]
     assert rows_of(log.current(COUNTS)) == [("a", 9), ("b", 3), ("c", 6)]

@@ -164,11 +164,11 @@ def test_the_job_resumes_after_a_stop_and_matches_brute_force(spark, tmp_path, m
     files, output = write_files(tmp_path / "in", {"pets.txt": "\n".join(lines)}), f"{tmp_path}/out"
     settings, step, calls = Settings(dimensions=3, epochs=3), TiledCells.step, []
 
-    def stop_in_the_third_epoch(*arguments):
+    def stop_in_the_third_epoch(*arguments, **options):
         calls.append(arguments)
         if len(calls) == 3:
             raise InterruptedError
-        return step(*arguments)
+        return step(*arguments, **options)
 
     monkeypatch.setattr(TiledCells, "step", stop_in_the_third_epoch)
     with pytest.raises(InterruptedError):
