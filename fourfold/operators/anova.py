@@ -54,14 +54,17 @@ def with_empty_tests(results: DataFrame, key: str, expected: Sequence) -> DataFr
     )
 
 
-def variance_decomposition(rows: DataFrame, group: str, value: str, by: Sequence[str]) -> DataFrame:
+def variance_decomposition(
+    rows: DataFrame, group: str, value: str, by: Sequence[str] = ()
+) -> DataFrame:
     """Each group's effect, and its part of the two sums of squares of its ``by`` study."""
-    groups = checkpointed(summarize(rows, [*by, group], value))
-    studies = merge_summaries(groups, by).selectExpr(
-        *map(quoted, by), "anchor AS grand_anchor", "excess / n AS grand_offset"
+    study = F.struct(*by) if by else F.lit(0)
+    groups = checkpointed(summarize(rows, [*by, group], value).withColumn("whole", study))
+    studies = merge_summaries(groups, ["whole"]).selectExpr(
+        "whole", "anchor AS grand_anchor", "excess / n AS grand_offset"
     )
     effect = "(anchor - grand_anchor) + (excess / n - grand_offset)"
-    return lookup(groups, studies, by).selectExpr(
+    return lookup(groups, studies, ["whole"], reread=True).selectExpr(
         *map(quoted, [*by, group]),
         "n",
         "grand_anchor + grand_offset AS grand_mean",

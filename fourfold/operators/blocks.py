@@ -126,7 +126,8 @@ def attach_clusters(ratings: DataFrame, clusters: Clusters, how: str = "inner")
     tagged = ratings
     for axis in Axis:
         usage = ratings.groupBy(axis.id).agg(F.count("*").alias("freq"))
-        tagged = lookup(tagged, clusters[axis].select(axis.id, axis.cluster), [axis.id], how, usage)
+        table = clusters[axis].select(axis.id, axis.cluster)
+        tagged = lookup(tagged, table, [axis.id], how, usage, reread=True)
     return tagged.select(*ratings.columns, *BLOCK_KEYS)
 
 
@@ -178,7 +179,9 @@ def reassign(tagged: DataFrame, axis: Axis, shape: Shape = DEFAULT_SHAPE) -> Dat
     """Move every user, or every item, of tagged ratings; report the error before and after."""
     profiles = checkpointed(cluster_profiles(tagged, [axis.id, *BLOCK_KEYS]))
     blocks = Blocks.from_sums(profiles, shape)
-    fits = best_clusters(profiles, axis, blocks, [f"max({axis.cluster}) AS old_cluster"])
+    # An id has few profile rows, and they are narrower than the partial sums would be.
+    by_id = profiles.repartition(axis.id)
+    fits = best_clusters(by_id, axis, blocks, [f"max({axis.cluster}) AS old_cluster"])
     return fits.selectExpr(
         axis.id,
         "n",

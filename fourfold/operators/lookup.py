@@ -45,14 +45,16 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     usage: DataFrame | None = None,
+    reread: bool = False,
 ) -> DataFrame:
     """An inner or left join to a table with one row per key, safe under any skew of ``rows``.
 
     The table is measured, and broadcast if it fits the budget. Otherwise only its rows for the
     busiest keys are broadcast, and the remaining rows, among which no key is hot, are shuffled.
 
-    Both inputs may be read more than once, so they should be cheap to compute. ``usage`` has the
-    keys and ``freq``, roughly how often ``rows`` holds each; it saves counting them.
+    That split reads ``rows`` twice, so they are checkpointed for it, unless ``reread`` says that
+    computing them again is cheaper. ``usage`` has the keys and ``freq``, roughly how often ``rows``
+    holds each; it saves counting them. The table should be stored or cheap to compute.
     """
     keys = list(keys)
     budget = broadcast_budget(rows.sparkSession)
@@ -60,6 +62,7 @@ def lookup(
     if table_bytes <= budget:
         return rows.join(F.broadcast(table), keys, how)
 
+    rows = rows if reread else checkpointed(rows)
     if usage is None:
         usage = rows.groupBy(keys).agg(F.count("*").alias("freq"))
     room = max(1, budget * table_rows // table_bytes // 2)
@@ -77,10 +80,10 @@ def lookup(
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key is in ``keys``, which is broadcast if it is measured to fit."""
+    """The rows of a stored table whose key is among ``keys``, where it may be repeated."""
     if measure(keys)[1] <= broadcast_budget(rows.sparkSession):
         return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    return rows.join(keys.distinct().hint("merge"), keys.columns, "left_semi")
+    return lookup(rows, keys.distinct(), keys.columns, reread=True)
 
 
 def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -37,5 +37,5 @@ def restart_numbers(
     """
     source = numbered if index is None else index
     firsts = checkpointed(source.groupBy(*groups).agg(F.min(name).alias("first_number")))
-    shifted = lookup(numbered, firsts, groups).withColumn(name, F.col(name) - F.col("first_number"))
-    return shifted.select(numbered.columns)
+    joined = lookup(numbered, firsts, groups, reread=True)
+    return joined.withColumn(name, F.col(name) - F.col("first_number")).select(numbered.columns)

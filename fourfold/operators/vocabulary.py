@@ -62,7 +62,7 @@ def encode_tokens(
     """
     keys = [*by, "word"]
     usage = vocabulary if counts is None else counts
-    return lookup(tokenized, vocabulary.select(*keys, "word_id"), keys, "left", usage)
+    return lookup(tokenized, vocabulary.select(*keys, "word_id"), keys, "left", usage, reread=True)
 
 
 def encode_lines(

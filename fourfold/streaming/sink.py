@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fourfold.sources import folders
 from fourfold.sources.commits import Commit, CommitLog
 
 
@@ -26,7 +27,9 @@ def start_committing(
     ``every`` is a trigger interval such as ``"1 minute"``. Without it the query works off what has
     arrived and ends.
     """
-    log = batch_log(stream.sparkSession, output)
+    log, checkpoint = batch_log(stream.sparkSession, output), f"{output}/checkpoint"
+    if log.versions and not folders.exists(stream.sparkSession, checkpoint):
+        raise ValueError(f"{checkpoint} is gone, so new batches would be taken for finished ones.")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id in log.versions:
@@ -38,4 +41,4 @@ def start_committing(
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(commit_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{output}/checkpoint").start()
+    return writer.option("checkpointLocation", checkpoint).start()

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from fourfold.execution import small_table
 from fourfold.jobs.anova import analyse_files
-from fourfold.operators.anova import one_way_anova
+from fourfold.operators.anova import one_way_anova, variance_decomposition
 from fourfold.operators.moments import group_stats
 from tests.support import INF, NAN, rows_of, write_files
 
@@ -50,6 +50,12 @@ def test_the_statistic_is_null_where_it_is_undefined(spark, groups):
     assert analyse(spark, groups)[-1] is None
 
 
+def test_the_groups_parts_of_the_worked_example(spark):
+    parts = variance_decomposition(observations(spark, [EXAMPLE]), "grp", "value")
+    expected = [("a", 3, 4, -2, 2, 12), ("b", 2, 4, 1, 2, 2), ("c", 1, 4, 4, 0, 16)]
+    assert rows_of(parts) == [pytest.approx(row) for row in expected]
+
+
 def test_variance_survives_a_large_shift(spark):
     shifted = observations(spark, [{"a": [1e9 + 1, 1e9 + 2, 1e9 + 3], "b": [1e300]}])
     stats = rows_of(group_stats(shifted, ["grp"], "value"), "mean", "variance")

@@ -57,6 +57,13 @@ def test_word_counts_lose_and_double_nothing_in_a_crash(spark, tmp_path):
     assert rows_of(word_counts.current_word_counts(spark, output)) == expected
 
 
+def test_finished_batches_without_their_checkpoint_are_refused(spark, tmp_path):
+    with batch_log(spark, f"{tmp_path}/out").commit(0):
+        lines = stream_lines(spark, write_files(tmp_path / "in", {"1": "a"}))
+    with pytest.raises(ValueError, match="checkpoint is gone"):
+        word_counts.start_word_counts(lines, f"{tmp_path}/out")
+
+
 @pytest.mark.parametrize(("kind", "zone"), [("timestamp_ntz", None), ("timestamp", UTC)])
 def test_a_late_row_rewrites_only_its_own_utc_day(spark, tmp_path, kind, zone):
     inbox, output = f"{tmp_path}/in", f"{tmp_path}/out"
