@@ -36,9 +36,9 @@ def validate_feeds(lines_by_feed: dict[str, DataFrame], output: str) -> DataFram
         )
         for feed, lines in lines_by_feed.items()
     )
-    with cached(reduce(DataFrame.union, verdicts)) as judged:
-        write_result(judged.where(F.isnotnull("reason")), f"{output}/bad_lines")
-        report = judged.groupBy("feed", "file_name").agg(
+    with cached(reduce(DataFrame.union, verdicts)) as checked:
+        write_result(checked.where(F.isnotnull("reason")), f"{output}/bad_lines")
+        report = checked.groupBy("feed", "file_name").agg(
             F.expr("count(*) AS n_lines"),
             F.expr("count_if(reason IS NULL) AS n_accepted"),
             *(F.expr(f"count_if(reason = '{reason}') AS n_bad_{reason}") for reason in REASONS),

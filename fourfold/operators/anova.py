@@ -58,13 +58,13 @@ def variance_decomposition(
     rows: DataFrame, group: str, value: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """Each group's effect, and its part of the two sums of squares of its ``by`` study."""
-    study = F.struct(*by) if by else F.lit(0)
-    groups = checkpointed(summarize(rows, [*by, group], value).withColumn("whole", study))
-    studies = merge_summaries(groups, ["whole"]).selectExpr(
-        "whole", "anchor AS grand_anchor", "excess / n AS grand_offset"
+    study = list(by) or ["only_study"]
+    groups = checkpointed(summarize(rows, [*by, group], value).withColumn("only_study", F.lit(0)))
+    studies = merge_summaries(groups, study).selectExpr(
+        *map(quoted, study), "anchor AS grand_anchor", "excess / n AS grand_offset"
     )
     effect = "(anchor - grand_anchor) + (excess / n - grand_offset)"
-    return lookup(groups, studies, ["whole"], reread=True).selectExpr(
+    return lookup(groups, studies, study, reread=True).selectExpr(
         *map(quoted, [*by, group]),
         "n",
         "grand_anchor + grand_offset AS grand_mean",

@@ -54,7 +54,7 @@ def prediction_error(tests: DataFrame, clusters: Clusters, blocks: Blocks) -> Da
 
 
 def place_newcomers(ratings: DataFrame, clusters: Clusters, blocks: Blocks) -> DataFrame:
-    """The best cluster for each id that the model lacks, judged by its ratings of known ids.
+    """The best cluster for each id that the model lacks, going by its ratings of known ids.
 
     The blocks stay fixed, so newcomers affect neither the model nor each other.
     """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from fourfold.execution import checkpointed
-from fourfold.functions.numbers import quoted
+from fourfold.functions.numbers import all_present, quoted
 
 BROADCAST_SETTING = "spark.fourfold.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -69,14 +69,17 @@ def lookup(
     # Fewer than `room` keys can each have more than 1/room of all uses.
     busy = F.col("freq") > usage.agg(F.sum("freq") / room).scalar()
     hot_keys = checkpointed(usage.where(busy).select(keys))
-    hot_table = checkpointed(hot_keys.join(table.hint("merge"), keys, how))
+    hot_table = checkpointed(hot_keys.join(table.hint("merge"), keys))
     if max(measure(hot_keys)[1], measure(hot_table)[1]) > budget:
         # The busy keys have unusually wide rows, so adaptive execution must split them instead.
         return rows.join(table.hint("merge"), keys, how)
 
-    hot_rows = _match(rows, hot_keys, "left_semi").join(F.broadcast(hot_table), keys, how)
-    cold_rows = _match(rows, hot_keys, "left_anti").join(table.hint("merge"), keys, how)
-    return hot_rows.unionByName(cold_rows)
+    marked = rows.join(F.broadcast(hot_keys.withColumn("is_hot", F.lit(True))), keys, "left")
+    # Null keys match nothing, but in a shuffle they would all meet in one task.
+    cold = F.isnull("is_hot") & all_present(*keys)
+    hot_rows = marked.where(~cold).join(F.broadcast(hot_table), keys, how)
+    cold_rows = marked.where(cold).join(table.hint("merge"), keys, how)
+    return hot_rows.unionByName(cold_rows).drop("is_hot")
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -84,10 +87,3 @@ def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     if measure(keys)[1] <= broadcast_budget(rows.sparkSession):
         return rows.join(F.broadcast(keys), keys.columns, "left_semi")
     return lookup(rows, keys.distinct(), keys.columns, reread=True)
-
-
-def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Filter by a small table of keys. Null equals null here, since null may be the hot key."""
-    renamed = keys.toDF(*(f"hot_{name}" for name in keys.columns))
-    same = [F.col(name).eqNullSafe(F.col(f"hot_{name}")) for name in keys.columns]
-    return rows.join(F.broadcast(renamed), same, how)

@@ -3,7 +3,7 @@
 A summary has these columns:
 
 - ``n``: the number of values
-- ``anchor``: a round number close to them, 0 for values of ordinary size
+- ``anchor``: a coarse number close to them, 0 for values of ordinary size
 - ``excess``: the sum of (value - anchor)
 - ``ss``: the sum of squared deviations from their mean
 - ``low`` and ``high``: the extremes, which tell exactly whether the values are all equal

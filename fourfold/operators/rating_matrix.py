@@ -11,6 +11,8 @@ from fourfold.operators.lookup import broadcast_budget, fixed_width_bytes
 
 LEAST_ROWS_PER_TASK = 50_000
 MOST_ROWS_PER_TASK = 2_000_000
+# Pieces are this much smaller than a partition, so that it matters little if some meet in one.
+_PIECES_PER_PARTITION = 8
 
 
 class Assignment(NamedTuple):
@@ -43,12 +45,11 @@ class RatingMatrix:
         self.entities = checkpointed(distinct_entities(rows))
 
         # An axis has fewer split ids than there are partitions, so they are safe to broadcast.
-        piece_rows = 1 + n_rows // self.partitions
-        split = self.entities.where(F.col("n") > piece_rows)
+        partition_rows = 1 + n_rows // self.partitions
+        split = self.entities.where(F.col("n") > partition_rows)
+        pieces = f"int(ceil({_PIECES_PER_PARTITION} * n / {partition_rows})) AS pieces"
         self._pieces = {
-            Axis(name): split.where(F.col("axis") == name).selectExpr(
-                f"id AS {Axis(name).id}", f"int(ceil(n / {piece_rows})) AS pieces"
-            )
+            Axis(name): split.where(f"axis = '{name}'").selectExpr(f"id AS {Axis(name).id}", pieces)
             for name in split.agg(F.collect_set("axis")).first()[0]
         }
         for axis in self._pieces:

@@ -55,6 +55,7 @@ class ExampleSet:
         columns = ["subject", "label", "features"]
         dealt = examples.select(columns).repartition(self.partitions)
         self.rows = dealt.sortWithinPartitions(columns).persist()
+        self.fingerprint = self.rows.selectExpr("string(sum(decimal(hash(*))))").first()[0]
 
     def __enter__(self) -> "ExampleSet":
         return self
@@ -147,9 +148,8 @@ def _fit_each_fold(
         for subject, at, _, mean in fold_feature_means(examples.rows).collect():
             means[subject][at] = mean or 0.0
     if progress_path:
-        content = examples.rows.selectExpr("string(sum(decimal(hash(*))))").first()[0]
-        run = {"classifier": classifier, "impute_scope": impute_scope, "examples": content}
-        folders.claim_folder(spark, progress_path, run)
+        run = {"classifier": classifier, "impute_scope": impute_scope}
+        folders.claim_folder(spark, progress_path, {"examples": examples.fingerprint, **run})
 
     def run_fold(subject: int) -> int:
         note = progress_path and f"{progress_path}/subject{subject}.json"

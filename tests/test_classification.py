@@ -140,6 +140,20 @@ def test_a_single_subject_gives_no_folds(spark, tmp_path):
         assert validation.confusion(validation.held_out_bayes_predictions(examples)).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        sensors.activity_validation_from_files,
+        sensors.activity_logistic_fit,
+        sensors.activity_logistic_predict,
+        sensors.activity_forest_fit,
+        sensors.stream_activity_scoring,
+    ],
+)
+def test_no_readings_give_no_rows(spark, empty_tables, query):
+    assert query(spark, empty_tables).isEmpty()
+
+
 def test_the_job_reruns_only_unfinished_folds_of_the_chosen_subjects(spark, tmp_path, monkeypatch):
     logs = {f"subject{subject}.dat": "" for subject in (1, 2, 3, 4)}
     for subject, activity, *values in sessions(subjects=(1, 2, 3, 4)):

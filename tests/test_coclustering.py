@@ -75,6 +75,17 @@ def test_worked_example_finds_the_two_tastes(taste_model):
     assert [step.n_moved for step in taste_model.trace] == [0, 1, 1] + [0] * 18
 
 
+def test_training_outlives_its_cached_ratings(spark, monkeypatch):
+    def lose_caches_first(*arguments, move=coclustering.best_clusters):
+        spark.catalog.clearCache()
+        return move(*arguments)
+
+    monkeypatch.setattr(coclustering, "best_clusters", lose_caches_first)
+    with RatingMatrix(ratings_of(spark, TASTE_ROWS)) as matrix:
+        model = refine(matrix, clusters_of(spark, [0, 0, 0, 1], [0, 0, 0, 1]), (2, 2), iterations=1)
+    assert labels_of(model.clusters) == [[0, 0, 1, 1], [0, 0, 1, 1]]
+
+
 def test_ties_go_to_the_lowest_cluster(spark):
     equal = [(user, item, 0.1) for user, item, _ in TASTE_ROWS]
     with RatingMatrix(ratings_of(spark, equal)) as matrix:

@@ -27,7 +27,8 @@ def test_a_lookup_equals_a_plain_join_under_any_budget(skewed, broadcast_budget,
 def test_hot_keys_stay_spread_over_their_partitions(skewed, broadcast_budget):
     rows, table = skewed
     broadcast_budget(4000)
-    joined = lookup(rows.repartition(4, "id"), table, ["key"], "left")
+    usage = rows.dropna().groupBy("key").agg(F.count("*").alias("freq"))
+    joined = lookup(rows.repartition(4, "id"), table, ["key"], "left", usage)
     placed = joined.withColumn("partition", F.spark_partition_id()).collect()
     for hot in (7, -1, None):
         assert len({row.partition for row in placed if row.key == hot}) == 4

@@ -139,6 +139,14 @@ def test_training_resumes_on_a_finer_grid(spark, problem, tmp_path, monkeypatch)
     assert training.costs == pytest.approx([cost_and_gradient(cells, each)[0] for each in states])
 
 
+def test_training_outlives_its_cached_tiles(spark, problem):
+    cells, params = problem
+    with tiled(spark, cells) as tiles:
+        spark.catalog.clearCache()
+        state = train(tiles, state_of(spark, params), epochs=1).state
+    np.testing.assert_allclose(as_array(state), train_by_brute_force(cells, params, 1), atol=1e-12)
+
+
 def test_a_cost_that_is_not_finite_stops_training(spark, problem):
     cells, params = problem
     with tiled(spark, cells) as tiles, pytest.raises(DivergenceError, match="after 1 epochs"):
@@ -191,6 +199,13 @@ def test_default_training_fits_the_corpus(spark, small_tables):
     assert cost_and_gradient(cells, params)[0] < 0.4 * untrained
 
 
+@pytest.mark.parametrize(
+    "query", [vectors.word_vectors_from_files, vectors.word_vectors_by_language]
+)
+def test_no_text_gives_no_vectors(spark, empty_tables, query):
+    assert query(spark, empty_tables).isEmpty()
+
+
 def test_each_language_is_trained_as_if_it_were_alone(spark, odd_tables):
     documents = load_table(spark, odd_tables, "documents").dropna().collect()
     trained = vectors.word_vectors_by_language(spark, odd_tables).collect()
