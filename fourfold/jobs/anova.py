@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from fourfold.operators.anova import one_way_anova
 from fourfold.sources.feeds import parse_observations, screened
+from fourfold.sources.folders import claim_folder
 from fourfold.sources.tables import write_result
-from fourfold.sources.text_files import Paths, read_lines
+from fourfold.sources.text_files import Paths, describe_input, read_lines
 
 
 def analyse_files(
@@ -16,6 +17,7 @@ def analyse_files(
 
     The bad lines themselves go to ``<output>/quarantine``.
     """
+    claim_folder(spark, output, {"input": describe_input(spark, input_paths)})
     parsed = parse_observations(read_lines(spark, input_paths))
     with screened(parsed, f"{output}/quarantine", strict) as (observations, quarantine):
         bad_lines = quarantine.agg(F.count("*")).scalar()

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fourfold.execution import cached
 from fourfold.operators.vocabulary import split_lines
 from fourfold.sources.feeds import PARSERS, REASONS, screened
+from fourfold.sources.folders import claim_folder
 from fourfold.sources.tables import write_result
-from fourfold.sources.text_files import Paths, read_lines, write_corpus
+from fourfold.sources.text_files import Paths, describe_input, read_lines, write_corpus
 
 
 def load_feed(
@@ -20,6 +21,7 @@ def load_feed(
     Good lines go to ``<output>/records``, sensor readings in folders by subject, and bad lines to
     ``<output>/quarantine``.
     """
+    claim_folder(spark, output, {"input": describe_input(spark, input_paths), "feed": feed})
     parsed = PARSERS[feed](read_lines(spark, input_paths))
     with screened(parsed, f"{output}/quarantine", strict) as (records, _):
         return write_result(records, f"{output}/records", ["subject"] if feed == "sensor" else [])

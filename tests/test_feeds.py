@@ -109,6 +109,15 @@ def test_strict_loading_fails_before_it_writes_records(spark, tmp_path):
     assert clean.count() == 1
 
 
+def test_the_quarantine_of_another_input_is_not_reused(spark, tmp_path):
+    root = write_files(tmp_path / "in", {"values.txt": "a,oops\n"})
+    with pytest.raises(BadLinesError):
+        load_feed(spark, "observation", root, f"{tmp_path}/out", strict=True)
+    write_files(tmp_path / "in", {"values.txt": "a,1\n"})
+    with pytest.raises(ValueError, match="Choose a new folder"):
+        load_feed(spark, "observation", root, f"{tmp_path}/out")
+
+
 def test_checking_feeds_lists_each_bad_line(spark, tmp_path):
     lines = read_lines(spark, write_files(tmp_path / "in", {"f": "1::2::3\n1,2\n"}))
     validate_feeds({"rating": lines, "observation": lines}, f"{tmp_path}/out")
