@@ -44,6 +44,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpointed``, as a Parquet table: compressed, read by column and of a known size.
+
+    The partitions are not kept.
+    """
+    path = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a ``with`` block. Lineage is kept."""
@@ -64,14 +74,15 @@ def task_count(spark: SparkSession, rows: int, least_rows: int, most_rows: int)
     return max(2, worthwhile, math.ceil(rows / most_rows))
 
 
-def spread(scan: DataFrame, *key: str) -> DataFrame:
+def spread(scan: DataFrame, *key: str, bytes_per_core: int = _ROW_GROUP_BYTES) -> DataFrame:
     """Deal a small scan out to all cores, by its unique ``key`` if any; leave a large one as it is.
 
-    This pays off ahead of work that is heavy per input byte, such as pairing tokens.
+    This pays off ahead of work that is heavy per input byte, such as pairing tokens. A scan is
+    small while it has fewer than ``bytes_per_core``.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     scan_bytes = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return scan.repartition(cores, *key) if scan_bytes < cores * _ROW_GROUP_BYTES else scan
+    return scan.repartition(cores, *key) if scan_bytes < cores * bytes_per_core else scan
 
 
 def run_concurrently(spark: SparkSession, work: Callable, items: Iterable, tasks_each: int) -> list:

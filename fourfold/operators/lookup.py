@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
-from fourfold.execution import checkpointed
+from fourfold.execution import checkpointed, small_table
 from fourfold.functions.numbers import all_present, quoted
 
 BROADCAST_SETTING = "spark.fourfold.broadcastBytes"
@@ -39,6 +39,68 @@ def _variable_bytes(field: StructField) -> str:
     return "0L"
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table, which should be stored or cheap to compute, against the budget."""
+    return measure(table)[1] <= broadcast_budget(table.sparkSession)
+
+
+def count_salts(
+    rows: DataFrame, keys: Sequence[Sequence[str]], freq: str | None = None
+) -> list[dict[int, int]]:
+    """For each list of key columns, the hashes of its hot values and the parts to cut each into.
+
+    One pass serves all keys. A part is at most half of an even shuffle partition, so there are
+    fewer hot values than twice the partitions. ``freq`` names a column of repeats, if any.
+    """
+    parts = 2 * _shuffle_partitions(rows)
+    hashes = F.array(*(F.xxhash64(*columns) for columns in keys))
+    repeats = F.col(freq) if freq else F.lit(1)
+    uses = rows.select(F.posexplode(hashes).alias("place", "key_hash"), repeats.alias("freq"))
+    counts = uses.groupBy("place", "key_hash").agg(F.sum("freq").alias("freq"))
+    part_size = counts.agg(F.ceil(F.sum("freq") / (len(keys) * parts))).scalar()
+    needs = counts.select("place", "key_hash", F.ceil(F.try_divide("freq", part_size)).alias("n"))
+    salts = [{} for _ in keys]
+    for place, key_hash, count in needs.where("n > 1").collect():
+        salts[place][key_hash] = count
+    return salts
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    salts: dict[int, int] | None = None,
+) -> DataFrame:
+    """An inner or left join that deals the rows of hot keys and of null keys to many tasks.
+
+    Each part of a hot key gets its own copy of the table's rows. A row's part follows from its
+    content, so a task that is run again deals alike. Without ``salts`` from ``count_salts``, the
+    rows are read once more to count them.
+    """
+    keys = list(keys)
+    salts = count_salts(rows, [keys])[0] if salts is None else salts
+    draw = F.xxhash64(*map(quoted, rows.columns))
+    parts = F.lit(1)
+    if salts:
+        hot = small_table(rows.sparkSession, list(salts.items()), "_key_hash long, _parts int")
+        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        rows, table = (
+            side.withColumn("_key_hash", key_hash).join(F.broadcast(hot), "_key_hash", "left")
+            for side in (rows, table)
+        )
+        parts = F.coalesce("_parts", parts)
+    row_parts = F.when(all_present(*keys), parts).otherwise(2 * _shuffle_partitions(rows))
+    dealt = rows.withColumn("_salt", F.pmod(draw, row_parts).cast("int"))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    dealt, copied = (side.drop("_key_hash", "_parts") for side in (dealt, copied))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -49,41 +111,22 @@ def lookup(
 ) -> DataFrame:
     """An inner or left join to a table with one row per key, safe under any skew of ``rows``.
 
-    The table is measured, and broadcast if it fits the budget. Otherwise only its rows for the
-    busiest keys are broadcast, and the remaining rows, among which no key is hot, are shuffled.
+    The table is measured, and broadcast if it fits the budget. Otherwise the join is salted.
 
-    That split reads ``rows`` twice, so they are checkpointed for it, unless ``reread`` says that
-    computing them again is cheaper. ``usage`` has the keys and ``freq``, roughly how often ``rows``
-    holds each; it saves counting them. The table should be stored or cheap to compute.
+    ``usage`` has the keys and ``freq``, roughly how often ``rows`` holds each. Without it the rows
+    must be counted first, so they are checkpointed, unless ``reread`` says that computing them
+    again is cheaper. The table should be stored or cheap to compute.
     """
     keys = list(keys)
-    budget = broadcast_budget(rows.sparkSession)
-    table_rows, table_bytes = measure(table)
-    if table_bytes <= budget:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-
-    rows = rows if reread else checkpointed(rows)
-    if usage is None:
-        usage = rows.groupBy(keys).agg(F.count("*").alias("freq"))
-    room = max(1, budget * table_rows // table_bytes // 2)
-    # Fewer than `room` keys can each have more than 1/room of all uses.
-    busy = F.col("freq") > usage.agg(F.sum("freq") / room).scalar()
-    hot_keys = checkpointed(usage.where(busy).select(keys))
-    hot_table = checkpointed(hot_keys.join(table.hint("merge"), keys))
-    if max(measure(hot_keys)[1], measure(hot_table)[1]) > budget:
-        # The busy keys have unusually wide rows, so adaptive execution must split them instead.
-        return rows.join(table.hint("merge"), keys, how)
-
-    marked = rows.join(F.broadcast(hot_keys.withColumn("is_hot", F.lit(True))), keys, "left")
-    # Null keys match nothing, but in a shuffle they would all meet in one task.
-    cold = F.isnull("is_hot") & all_present(*keys)
-    hot_rows = marked.where(~cold).join(F.broadcast(hot_table), keys, how)
-    cold_rows = marked.where(cold).join(table.hint("merge"), keys, how)
-    return hot_rows.unionByName(cold_rows).drop("is_hot")
+    if usage is not None:
+        return salted_join(rows, table, keys, how, count_salts(usage, [keys], "freq")[0])
+    return salted_join(rows if reread else checkpointed(rows), table, keys, how)
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a stored table whose key is among ``keys``, where it may be repeated."""
-    if measure(keys)[1] <= broadcast_budget(rows.sparkSession):
+    if fits_broadcast(keys):
         return rows.join(F.broadcast(keys), keys.columns, "left_semi")
     return lookup(rows, keys.distinct(), keys.columns, reread=True)

@@ -3,7 +3,7 @@
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fourfold.execution import checkpointed
@@ -19,13 +19,32 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
     Rows are sorted by range and checkpointed, which fixes the partitions. One count per partition
     then turns places within a partition into places in the table.
     """
+    placed, partition = _placed(rows, order, name)
+    place = F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1)
+    return placed.withColumn(name, _partition_start(placed, partition, F.lit(1)) + place)
+
+
+def running_offsets(
+    rows: DataFrame, order: Sequence[str | Column], weight: str, name: str
+) -> DataFrame:
+    """Add ``name``, the sum of ``weight`` over all earlier rows in an ``order`` without ties."""
+    placed, partition = _placed(rows, order, name)
+    so_far = F.sum(weight).over(Window.partitionBy(partition).orderBy(name))
+    start = _partition_start(placed, partition, F.col(weight))
+    return placed.withColumn(name, start + so_far - F.col(weight))
+
+
+def _placed(rows: DataFrame, order: Sequence[str | Column], name: str) -> tuple[DataFrame, Column]:
     placed = checkpointed(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _PLACE_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
+    return placed, F.shiftright(name, _PLACE_BITS).cast("int")
+
+
+def _partition_start(placed: DataFrame, partition: Column, weight: Column) -> Column:
+    """The weight of all partitions before a row's own."""
+    sizes = dict(placed.groupBy(partition).agg(F.sum(weight)).collect())
     counts = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     starts = ", ".join(f"{start}L" for start in itertools.accumulate(counts, initial=0))
-    place = F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1)
-    return placed.withColumn(name, F.expr(f"array({starts})")[partition] + place)
+    return F.expr(f"array({starts})")[partition]
 
 
 def restart_numbers(

@@ -59,3 +59,11 @@ def broadcast_budget(spark):
     yield limit
     spark.conf.unset(BROADCAST_SETTING)
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def all_partitions(spark):
+    """Small shuffles keep all their partitions, as large ones do."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fourfold.operators.lookup import keep_matching, lookup, measure
-from fourfold.operators.numbering import number_rows, restart_numbers
+from fourfold.operators.lookup import keep_matching, lookup, measure, salted_join
+from fourfold.operators.numbering import number_rows, restart_numbers, running_offsets
 from tests.support import final_plan, rows_of
 
 
@@ -24,14 +24,21 @@ def test_a_lookup_equals_a_plain_join_under_any_budget(skewed, broadcast_budget,
     assert ("SortMergeJoin" in final_plan(joined)) == (budget < measure(table)[1])
 
 
-def test_hot_keys_stay_spread_over_their_partitions(skewed, broadcast_budget):
+@pytest.mark.parametrize("budget", [4000, 0])
+def test_hot_keys_are_dealt_to_many_tasks(skewed, broadcast_budget, all_partitions, budget):
     rows, table = skewed
-    broadcast_budget(4000)
+    broadcast_budget(budget)
     usage = rows.dropna().groupBy("key").agg(F.count("*").alias("freq"))
-    joined = lookup(rows.repartition(4, "id"), table, ["key"], "left", usage)
+    joined = lookup(rows, table, ["key"], "left", usage)
     placed = joined.withColumn("partition", F.spark_partition_id()).collect()
-    for hot in (7, -1, None):
-        assert len({row.partition for row in placed if row.key == hot}) == 4
+    for hot, least_tasks in {7: 4, -1: 2, None: 4}.items():
+        assert len({row.partition for row in placed if row.key == hot}) >= least_tasks
+
+
+def test_a_salted_join_matches_keys_of_another_integer_type(skewed):
+    rows, table = skewed
+    narrow = table.withColumn("key", F.col("key").cast("int"))
+    assert rows_of(salted_join(rows, narrow, ["key"])) == rows_of(rows.join(table, "key"))
 
 
 def test_wide_values_count_towards_a_tables_size(spark):
@@ -59,3 +66,10 @@ def test_row_numbers_run_on_across_partitions_and_restart_in_groups(spark):
     assert rows_of(restart_numbers(numbered, ["grp"], "place")) == sorted(
         (*row, at - groups.index(row[0])) for at, row in enumerate(ordered)
     )
+
+
+def test_running_offsets_add_up_weights_across_partitions(spark, all_partitions):
+    rows = spark.range(500).selectExpr("id", "id % 7 AS weight")
+    expected = [(at, sum(later % 7 for later in range(at + 1, 500))) for at in range(500)]
+    summed = running_offsets(rows, [F.desc("id")], "weight", "offset")
+    assert rows_of(summed, "id", "offset") == expected
