@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from fourfold.execution import checkpointed
 from fourfold.functions.numbers import quoted
-from fourfold.operators.lookup import lookup
+from fourfold.functions.tails import f_tail, t_tail
+from fourfold.operators.lookup import count_salts, lookup, salted_join
 from fourfold.operators.moments import SS_BETWEEN, merge_summaries, summarize
 
 RESULT_SCHEMA = "k bigint, n bigint, ss_within double, ss_between double, f_stat double"
@@ -72,3 +73,45 @@ def variance_decomposition(
         "ss AS ss_within",
         f"n * pow({effect}, 2) AS ss_between",
     )
+
+
+def pairwise_tests(rows: DataFrame, group: str, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """A t test for every two groups, ``grp_a`` < ``grp_b``, of each study that has an F statistic.
+
+    The tests use the study's pooled variance. ``p_adjusted`` has Bonferroni's correction, and
+    ``study_p`` is the tail probability of the F statistic. The result is quadratic in a study's
+    groups, so a study with many is salted over as many tasks as its share of the pairs calls for.
+    """
+    study = list(by) or ["only_study"]
+    named = rows.select(*by, F.col(group).alias("tested_group"), F.col(value).alias("tested_value"))
+    groups = summarize(named, [*by, "tested_group"], "tested_value")
+    groups = checkpointed(groups.withColumn("only_study", F.lit(0)))
+    k, freedom = F.col("k"), F.col("n") - F.col("k")
+    tests = anova_of_summaries(groups, study).where(F.isnotnull("f_stat"))
+    tests = tests.select(
+        *study,
+        (k * (k - 1) / 2).alias("n_pairs"),
+        freedom.alias("freedom"),
+        (F.col("ss_within") / freedom).alias("variance"),
+        f_tail(F.col("f_stat"), k - 1, freedom).alias("study_p"),
+    )
+    tests = checkpointed(tests)
+
+    def side(name: str) -> DataFrame:
+        columns = {"tested_group": "grp", "n": "n", "anchor": "anchor", "excess / n": "offset"}
+        renamed = (f"{source} AS {target}_{name}" for source, target in columns.items())
+        return groups.selectExpr(*map(quoted, study), *renamed)
+
+    firsts = lookup(side("a"), tests, study, reread=True)
+    pairs = salted_join(firsts, side("b"), study, salts=count_salts(tests, [study], "n_pairs")[0])
+    return (
+        pairs.where("grp_a < grp_b")
+        .withColumn("mean_diff", F.expr("(anchor_a - anchor_b) + (offset_a - offset_b)"))
+        .withColumn("t_stat", F.expr("mean_diff / sqrt(variance) / sqrt(1 / n_a + 1 / n_b)"))
+        .withColumn("p_value", t_tail(F.col("t_stat"), F.col("freedom")))
+        .selectExpr(
+            *map(quoted, [*by, "grp_a", "grp_b", "n_a", "n_b", "mean_diff", "t_stat", "p_value"]),
+            "least(p_value * n_pairs, 1D) AS p_adjusted",
+            "study_p",
+        )
+    )

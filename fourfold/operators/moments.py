@@ -28,29 +28,36 @@ _ANCHOR_STEP = 8192
 _ANCHOR_BITS = 16
 
 
-def _anchor(value: str) -> str:
+def _anchor(value: str, coarser_bits: int = 0) -> str:
     """SQL for the anchor nearest to ``value``. Veltkamp's splitting keeps its leading bits."""
-    scaled = f"({value}) * {2 ** (53 - _ANCHOR_BITS) + 1}D"
+    scaled = f"({value}) * {2 ** (53 - _ANCHOR_BITS + coarser_bits) + 1}D"
     leading = f"nanvl({scaled} - ({scaled} - ({value})), {value})"
-    return f"rint({leading} / {_ANCHOR_STEP}) * {_ANCHOR_STEP}"
+    step = _ANCHOR_STEP << coarser_bits
+    return f"rint({leading} / {step}) * {step}"
 
 
-def _weighted_ss(total: str) -> str:
-    """SQL for the sum of n * (mean - pooled mean)^2 over summaries, where mean is total / n.
+def weighted_ss(total: str, n: str = "n") -> str:
+    """SQL for the sum of n * (mean - pooled mean)^2 over rows, where a row's mean is total / n.
 
     Spark has no weighted variance. Two covariances give it in one aggregation, without the
     cancellation that a sum of squares suffers.
     """
-    mean, pooled = f"({total}) / n", f"sum({total}) / sum(n)"
-    spread = f"count(*) * (covar_pop({total}, {mean}) - {pooled} * covar_pop(n, {mean}))"
+    mean, pooled = f"({total}) / {n}", f"sum({total}) / sum({n})"
+    spread = f"count(*) * (covar_pop({total}, {mean}) - {pooled} * covar_pop({n}, {mean}))"
     return f"greatest({spread}, 0D)"
 
 
+# Close means on either side of the border between two anchors share an anchor of half the
+# resolution, whose borders lie elsewhere. Means that share neither are too far apart to cancel.
+_WIDE_ANCHOR = _anchor("anchor + excess / n", coarser_bits=1)
+
 # An aggregate over summaries: the sum of squares that lies between them.
 SS_BETWEEN = f"""CASE
     WHEN count(*) < 2 THEN 0D
-    WHEN min(anchor) = max(anchor) THEN {_weighted_ss("excess")}
-    ELSE {_weighted_ss("n * anchor + excess")}
+    WHEN min(anchor) = max(anchor) THEN {weighted_ss("excess")}
+    WHEN min({_WIDE_ANCHOR}) = max({_WIDE_ANCHOR})
+        THEN {weighted_ss(f"n * (anchor - {_WIDE_ANCHOR}) + excess")}
+    ELSE {weighted_ss("n * anchor + excess")}
 END"""
 
 

@@ -46,6 +46,12 @@ def anova_by_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return anova.one_way_anova(observations, "grp", "value", by=["study_id"])
 
 
+def anova_pairwise_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How significant each study is, and which of its groups differ, allowing for many tests."""
+    observations = load_table(spark, data_dir, "observations")
+    return anova.pairwise_tests(observations, "grp", "value", by=["study_id"])
+
+
 def anova_features_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 31 sensor features, ranked by how well they separate the studied activities."""
     readings = filter_labels(load_table(spark, data_dir, "sensor_readings"))

@@ -1,3 +1,4 @@
+import random
 from fractions import Fraction
 
 import pytest
@@ -79,6 +80,17 @@ def test_sums_of_squares_match_exact_arithmetic_at_any_offset(spark, drawn):
         assert sums == pytest.approx(exact_sums_of_squares(studies[study]), rel=1e-7, abs=1e-7)
 
 
+@pytest.mark.parametrize("centre", [5632, 10**9 + 5632, 10**9 - 2560, -(2**40) - 2**24])
+def test_large_unequal_groups_on_the_border_between_two_anchors(spark, centre):
+    draw = random.Random(1)
+    groups = {
+        group: [centre + round(draw.gauss(0, 400)) / 4096 for _ in range(size)]
+        for group, size in {"a": 9000, "b": 3000, "c": 500}.items()
+    }
+    exact = pytest.approx(exact_sums_of_squares(groups), rel=1e-7, abs=1e-7)
+    assert analyse(spark, groups)[2:4] == exact
+
+
 def test_whole_numbers_and_any_column_names(spark):
     rows = [(group, value) for group, values in EXAMPLE.items() for value in values]
     for group, value in (("the group", "n"), ("anchor", "the value")):
