@@ -1,7 +1,8 @@
 """Stored tables that are kept current as files arrive, without reading old files again.
 
 A load commits its changes together with the names of its files. After a stop, either both are
-there or neither is, so the next run loses and doubles nothing.
+there or neither is, so the next run loses and doubles nothing. Every full copy also lists all
+files, so the commits before the newest one of those may expire.
 """
 
 from collections.abc import Callable
@@ -19,7 +20,7 @@ from fourfold.sources.feeds import QUARANTINE, parse_observations, sorted_out
 from fourfold.sources.folders import claim_folder
 from fourfold.sources.text_files import Paths, list_files, literal_path, read_lines
 
-LOADED_FILES = Table("loaded_files", "file_name string")
+LOADED_FILES = Table("loaded_files", "file_name string", ("file_name",))
 GROUPS = Table("groups", f"grp string, {SUMMARY_SCHEMA}, n_files bigint", ("grp",))
 WORD_PAIRS = Table("word_pairs", "word_a string, word_b string, x double", ("word_a", "word_b"))
 
@@ -83,14 +84,14 @@ def _load_new_files(
     offered = list_files(spark, input_paths)
     n_loaded = 0
     while True:
-        pending = offered.join(log.read(LOADED_FILES), "file_name", "left_anti")
+        pending = offered.join(log.current(LOADED_FILES), "file_name", "left_anti")
         batch = pending.groupBy("file_name").agg(F.collect_set("path")).take(FILES_PER_COMMIT)
         if batch:
             paths = [literal_path(path) for _, parts in batch for path in parts]
             names = small_table(spark, [[name] for name, _ in batch], LOADED_FILES.schema)
-            with log.commit(len(log.versions)) as commit:
+            with log.commit(0 if log.last is None else log.last + 1) as commit:
                 load(read_lines(spark, paths, named_from=input_paths), commit)
-                commit.write(LOADED_FILES, names.coalesce(1))
+                commit.upsert(LOADED_FILES, names.coalesce(1))
         n_loaded += len(batch)
         if len(batch) < FILES_PER_COMMIT:
             return n_loaded

@@ -15,14 +15,14 @@ Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 def add_into(commit: Commit, table: Table, increments: DataFrame) -> DataFrame:
     """Add ``increments``, any number per key, to a table of sums, and upsert the changed keys.
 
-    One aggregation finds each key's newest sum and adds to it, so a large batch needs no join.
+    The increments are summed first, so that only the stored rows of their keys are shuffled.
     """
     (value,) = (name for name in increments.columns if name not in table.keys)
-    rows = commit.log.history(table).unionByName(
-        increments.withColumnRenamed(value, "added"), allowMissingColumns=True
-    )
-    total = F.expr(f"coalesce(max_by({value}, version), 0) + sum(added) AS {value}")
-    return commit.upsert(table, rows.groupBy(*table.keys).agg(total).where(F.isnotnull(value)))
+
+    def summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum(value).alias(value))
+
+    return merge_into(commit, table, summed(increments, table.keys), summed)
 
 
 def merge_into(
@@ -37,7 +37,7 @@ def merge_into(
     Only these keys are written, and their rows are returned. ``scope``, a part of the key, widens
     both to all the stored rows that share it with a new row.
     """
-    if not commit.log.versions:
+    if commit.log.last is None:
         return commit.upsert(table, combine(new_rows, table.keys))
     with cached(new_rows):
         touched = new_rows.select(*(scope or table.keys))

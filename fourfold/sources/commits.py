@@ -6,6 +6,7 @@ and is ignored, so nothing is overwritten and no folder needs an atomic rename.
 at a time.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -40,49 +41,66 @@ class CommitLog:
         self.spark = spark
         self._path = path
         self._own: dict[int, folders.OwnFolder] = {}
-        self._folders = {
-            int(name.rpartition("-")[0]): f"{path}/{name}"
-            for name in folders.list_names(spark, path)
-            if folders.exists(spark, f"{path}/{name}/{_MARKER}")
-        }
+        self._attempts: dict[int, list[str]] = defaultdict(list)
+        for name in folders.list_names(spark, path):
+            self._attempts[int(name.rpartition("-")[0])].append(f"{path}/{name}")
+        # Markers are looked for only when a version is needed, so an old log opens with one listing.
+        self._folders: dict[int, str | None] = {}
+
+    def _folder(self, version: int) -> str | None:
+        if version not in self._folders:
+            attempts = self._attempts.get(version, ())
+            finished = (path for path in attempts if folders.exists(self.spark, f"{path}/{_MARKER}"))
+            self._folders[version] = next(finished, None)
+        return self._folders[version]
+
+    def __contains__(self, version: int) -> bool:
+        return self._folder(version) is not None
 
     @property
     def versions(self) -> list[int]:
-        return sorted(self._folders)
+        return [version for version in sorted(self._attempts) if version in self]
+
+    @property
+    def last(self) -> int | None:
+        """The newest version, if there is any."""
+        newest_first = sorted(self._attempts, reverse=True)
+        return next((version for version in newest_first if version in self), None)
 
     @contextmanager
     def commit(self, version: int) -> Iterator["Commit"]:
         """Publish what the ``with`` block writes, unless the block raises."""
-        if version in self._folders:
+        if version in self:
             raise FileExistsError(f"{self._path} already has version {version}.")
         folder = folders.OwnFolder(self.spark, self._path, f"{version:08d}")
         commit = Commit(self, version, folder.path)
         yield commit
         folders.write_json(self.spark, f"{folder.path}/{_MARKER}", commit.facts)
+        self._attempts[version].append(folder.path)
         self._folders[version] = folder.path
         self._own[version] = folder
 
     def facts(self, version: int) -> dict:
         """The small values that were saved with a version."""
-        return folders.read_json(self.spark, f"{self._folders[version]}/{_MARKER}")
+        return folders.read_json(self.spark, f"{self._folder(version)}/{_MARKER}")
 
     def discard_before(self, version: int) -> None:
         """Free the space of older versions that this very object wrote. Others are left alone."""
         for old in [old for old in self._own if old < version]:
-            del self._folders[old]
+            del self._attempts[old], self._folders[old]
             self._own.pop(old).remove()
 
     def read(self, table: Table, versions: Iterable[int] | None = None) -> DataFrame:
         """The rows that the given versions wrote; by default, those of all versions."""
         chosen = self.versions if versions is None else versions
-        paths = [f"{self._folders[version]}/{table.name}" for version in chosen]
+        paths = [f"{self._folder(version)}/{table.name}" for version in chosen]
         if not paths:
             return small_table(self.spark, [], table.schema)
         return self.spark.read.schema(table.schema).parquet(*paths)
 
     def latest(self, table: Table) -> DataFrame:
         """A table that every version writes in full."""
-        return self.read(table, self.versions[-1:])
+        return self.read(table, [] if self.last is None else [self.last])
 
     def history(self, table: Table) -> DataFrame:
         """The rows of an upserted table since its last full copy, each with its ``version``."""
@@ -98,9 +116,14 @@ class CommitLog:
             rows = _newest_rows(rows, table)
         return rows.drop("version")
 
-    def _since_full_copy(self) -> list[int]:
-        last_full_copy = max(self._folders, default=0) // FULL_COPY_EVERY * FULL_COPY_EVERY
-        return [version for version in self.versions if version >= last_full_copy]
+    def _since_full_copy(self) -> range:
+        """The versions that an upserted table needs. All older ones may expire."""
+        if self.last is None:
+            return range(0)
+        needed = range(self.last // FULL_COPY_EVERY * FULL_COPY_EVERY, self.last + 1)
+        if missing := [version for version in needed if version not in self]:
+            raise FileNotFoundError(f"{self._path} lacks the versions {missing}, which it needs.")
+        return needed
 
 
 class Commit:
@@ -130,6 +153,14 @@ class Commit:
         stored = self.write(_versioned(table), rows)
         return stored.where(F.col("version") == self.version).drop("version")
 
+    def current(self, table: Table) -> DataFrame:
+        """All rows of a table that this commit has upserted, as readers will see them."""
+        versioned = _versioned(table)
+        rows = self.log.spark.read.schema(versioned.schema).parquet(f"{self._path}/{table.name}")
+        if self.version % FULL_COPY_EVERY:
+            rows = _newest_rows(rows.union(self.log.history(table)), table)
+        return rows.drop("version")
+
 
 def _versioned(table: Table) -> Table:
     return Table(table.name, f"{table.schema}, version int", table.keys)

@@ -27,8 +27,16 @@ def path_list(paths: Paths) -> list[str]:
 
 
 def describe_input(spark: SparkSession, paths: Paths) -> dict:
-    """The paths with their sizes, by which a resumed job notices that its input has changed."""
-    return {path: folders.content_size(spark, path) for path in path_list(paths)}
+    """A digest of every file's path, length and modification time, by which a resumed job notices
+    that its input has changed. No file is opened.
+    """
+    digest = "bit_xor(xxhash64(path, length, modificationTime)) AS digest"
+    return _file_listing(spark, paths).selectExpr("count(*) AS files", digest).first().asDict()
+
+
+def _file_listing(spark: SparkSession, paths: Paths) -> DataFrame:
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(path_list(paths))
 
 
 def literal_path(path: str) -> str:
@@ -63,8 +71,7 @@ def _unescape(text: Column) -> Column:
 
 def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """The ``file_name`` and ``path`` of every file or part under ``paths``. None is opened."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(path_list(paths)).select(file_name(spark, paths).alias("file_name"), "path")
+    return _file_listing(spark, paths).select(file_name(spark, paths).alias("file_name"), "path")
 
 
 def read_lines(spark: SparkSession, paths: Paths, named_from: Paths | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ PREDICTIONS = Table(
     "file_name string, subject bigint, activity int, label int, predicted_label int, "
     "predicted_activity int",
 )
+TALLY = Table("tally", "subject bigint, activity int, predicted_label int, n bigint")
 
 
 def start_scoring(
@@ -27,7 +28,10 @@ def start_scoring(
     def write_batch(batch: DataFrame, commit: Commit) -> None:
         with sorted_out(parse_sensor_logs(batch)) as (readings, bad_lines):
             commit.write(QUARANTINE, bad_lines)
-            commit.write(PREDICTIONS, model.predict(readings))
+            predictions = commit.write(PREDICTIONS, model.predict(readings))
+        keys = ["subject", "activity", "predicted_label"]
+        counts = commit.log.latest(TALLY).union(predictions.select(*keys, F.lit(1)))
+        commit.write(TALLY, counts.groupBy(keys).agg(F.sum("n").alias("n")))
 
     return start_committing(lines, output, write_batch, every)
 
@@ -37,12 +41,13 @@ def current_tally(spark: SparkSession, output: str) -> DataFrame:
 
     ``n_wrong`` is null for an activity that is not studied.
     """
-    counts = ", ".join(f"count_if(predicted_label = {label})" for label in range(len(ACTIVITIES)))
+    labels = range(len(ACTIVITIES))
+    counts = ", ".join(f"sum(if(predicted_label = {label}, n, 0))" for label in labels)
     tally = (
         batch_log(spark, output)
-        .read(PREDICTIONS)
+        .latest(TALLY)
         .groupBy("subject", "activity")
-        .agg(F.expr("count(*) AS n"), F.expr(f"array({counts}) AS predicted_counts"))
+        .agg(F.expr("sum(n) AS n"), F.expr(f"array({counts}) AS predicted_counts"))
     )
     n_wrong = "n - get(predicted_counts, label) AS n_wrong"
     return encode_labels(tally).selectExpr(*tally.columns, n_wrong)

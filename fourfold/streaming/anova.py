@@ -15,7 +15,7 @@ from fourfold.sources.commits import Commit, Table
 from fourfold.sources.feeds import QUARANTINE, parse_observations, sorted_out
 from fourfold.streaming.sink import batch_log, start_committing
 
-GROUPS = Table("groups", f"grp string, {SUMMARY_SCHEMA}")
+GROUPS = Table("groups", f"grp string, {SUMMARY_SCHEMA}", ("grp",))
 RESULT = Table("result", f"{RESULT_SCHEMA}, bad_lines bigint")
 
 _DAY_SECONDS = 24 * 60 * 60
@@ -33,9 +33,8 @@ def start_anova(lines: DataFrame, output: str, every: str | None = None) -> Stre
         with sorted_out(parse_observations(batch)) as (observations, bad_lines):
             n_bad = commit.write(QUARANTINE, bad_lines).agg(F.count("*")).scalar()
             added = partial_summaries(observations, ["grp"], "value")
-            # The test reads every group anyway, so the groups are stored in full each time.
-            merged = merge_summaries(commit.log.latest(GROUPS).unionByName(added), ["grp"])
-            result = anova_of_summaries(commit.write(GROUPS, merged))
+            merge_into(commit, GROUPS, added, merge_summaries)
+        result = anova_of_summaries(commit.current(GROUPS))
         n_bad_before = F.zeroifnull(commit.log.latest(RESULT).select("bad_lines").scalar())
         commit.write(RESULT, result.withColumn("bad_lines", n_bad_before + n_bad))
 
@@ -45,7 +44,7 @@ def start_anova(lines: DataFrame, output: str, every: str | None = None) -> Stre
 def current_anova(spark: SparkSession, output: str) -> DataFrame:
     """The one-row result after the last finished batch."""
     log = batch_log(spark, output)
-    if log.versions:
+    if log.last is not None:
         return log.latest(RESULT)
     return anova_of_summaries(log.current(GROUPS)).selectExpr("*", "0L AS bad_lines")
 

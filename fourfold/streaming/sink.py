@@ -28,11 +28,11 @@ def start_committing(
     arrived and ends.
     """
     log, checkpoint = batch_log(stream.sparkSession, output), f"{output}/checkpoint"
-    if log.versions and not folders.exists(stream.sparkSession, checkpoint):
+    if log.last is not None and not folders.exists(stream.sparkSession, checkpoint):
         raise ValueError(f"{checkpoint} is gone, so new batches would be taken for finished ones.")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in log.versions:
+        if batch_id in log:
             # A stateful query saves its state only when the batch is computed to the end.
             batch.write.format("noop").mode("append").save()
             return

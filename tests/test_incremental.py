@@ -1,6 +1,9 @@
+import shutil
+
 import pytest
 
 from fourfold.jobs import incremental
+from fourfold.sources import commits
 from fourfold.sources.commits import Commit, CommitLog
 from fourfold.sources.feeds import QUARANTINE
 from tests.support import rows_of, write_files
@@ -30,7 +33,7 @@ def test_a_stop_between_the_changes_and_the_file_list_doubles_nothing(spark, tmp
     write = Commit.write
 
     def stop_before_the_file_list(commit, table, rows):
-        if table == incremental.LOADED_FILES:
+        if table.name == incremental.LOADED_FILES.name:
             raise InterruptedError
         return write(commit, table, rows)
 
@@ -49,3 +52,22 @@ def test_a_stop_between_the_changes_and_the_file_list_doubles_nothing(spark, tmp
     ]
     with pytest.raises(ValueError, match="Choose a new folder"):
         incremental.merge_corpus_files(spark, inbox, store, window=2)
+
+
+def test_loads_go_on_after_old_commits_expire_but_not_across_a_gap(spark, tmp_path, monkeypatch):
+    def store_without(*patterns: str) -> str:
+        copy = tmp_path / f"without {len(patterns)}"
+        return str(shutil.copytree(store, copy, ignore=shutil.ignore_patterns(*patterns)))
+
+    monkeypatch.setattr(commits, "FULL_COPY_EVERY", 2)
+    store = f"{tmp_path}/store"
+    for number in range(4):
+        inbox = write_files(tmp_path / "in", {f"{number}.txt": "a b"})
+        incremental.merge_corpus_files(spark, inbox, store)
+    write_files(tmp_path / "in", {"4.txt": "a b"})
+
+    expired = store_without("00000000-*", "00000001-*")
+    assert incremental.merge_corpus_files(spark, inbox, expired) == 1
+    assert rows_of(incremental.stored_cooccurrence(spark, expired)) == [("a", "b", 5)]
+    with pytest.raises(FileNotFoundError, match=r"lacks the versions \[2\]"):
+        incremental.merge_corpus_files(spark, inbox, store_without("00000002-*"))

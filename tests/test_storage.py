@@ -12,7 +12,7 @@ from fourfold.sources import commits
 from fourfold.sources.commits import CommitLog, Table
 from fourfold.sources.folders import claim_folder
 from fourfold.sources.tables import build_once, write_result
-from tests.support import rows_of
+from tests.support import final_plan, rows_of
 
 COUNTS = Table("counts", "name string, n bigint", ("name",))
 
@@ -66,6 +66,17 @@ def test_upserts_write_changed_keys_and_at_times_a_full_copy(spark, tmp_path, mo
     assert not any("/00000001-" in path for path in log.current(COUNTS).inputFiles())
 
 
+def test_a_small_load_shuffles_only_the_stored_rows_that_it_touches(spark, tmp_path, monkeypatch):
+    log = CommitLog(spark, str(tmp_path))
+    with log.commit(0) as commit:
+        add_into(commit, COUNTS, counts(spark, a=1, b=1))
+    monkeypatch.setattr(commits.Commit, "upsert", lambda _, table, rows: rows)
+    with log.commit(1) as commit:
+        merged = add_into(commit, COUNTS, counts(spark, a=1))
+    below_join = merged._jdf.queryExecution().executedPlan().toString().split("LeftSemi")[1]
+    assert below_join.index("FileScan") < below_join.index("Exchange")
+
+
 def test_results_never_replace_an_existing_table(spark, tmp_path):
     path = f"{tmp_path}/table"
     write_result(counts(spark, first=1), path)
