@@ -85,18 +85,12 @@ def mirrored(cells: DataFrame) -> DataFrame:
     ).drop("swapped")
 
 
-def attach_to_words(cells: DataFrame, for_i: DataFrame, for_j: DataFrame) -> DataFrame:
-    """Join a table of ``word_id``, ``freq`` and further columns to each of a cell's two words."""
-    for key, table in (("i", for_i), ("j", for_j)):
-        words = table.withColumnRenamed("word_id", key)
-        cells = lookup(cells, words.drop("freq"), [key], usage=words, reread=key == "j")
-    return cells
-
-
 def name_words(cells: DataFrame, vocabulary: DataFrame, i: str, j: str) -> DataFrame:
     """Add a cell's two words, as columns with the given names."""
-    tables = (vocabulary.selectExpr("word_id", "freq", f"word AS {name}") for name in (i, j))
-    return attach_to_words(cells, *tables)
+    for key, name in (("i", i), ("j", j)):
+        words = vocabulary.selectExpr(f"word_id AS {key}", f"word AS {name}", "freq")
+        cells = lookup(cells, words.drop("freq"), [key], usage=words)
+    return cells
 
 
 def cooccurrence_size(cells: DataFrame, vocabulary: DataFrame, cutoffs: Sequence[int]) -> DataFrame:

@@ -4,13 +4,15 @@
 then identified by those columns together with its text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fourfold.functions.numbers import all_present
 from fourfold.functions.text import text_lines, tokens
-from fourfold.operators.lookup import lookup
+from fourfold.operators.lookup import fits_broadcast, lookup
 from fourfold.operators.numbering import number_rows
 
 # Only words that occur more often than this get a vector.
@@ -72,7 +74,14 @@ def encode_lines(
     by: Sequence[str] = (),
     counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Each line as ``token_ids``. A word without an id keeps its place, as a null."""
+    """Each line as ``token_ids``. A word without an id keeps its place, as a null.
+
+    A vocabulary that fits the broadcast budget is applied inside each line's array, with no
+    shuffle. A larger one is joined to the tokens, which are then gathered by ``line_keys``.
+    """
+    entries = vocabulary.where(all_present(*by)).select(*by, "word", "word_id")
+    if fits_broadcast(entries):
+        return lines.select(*line_keys, _ids_within_line(entries, by).alias("token_ids"))
     tokenized = lines.select(
         *line_keys, *by, F.posexplode_outer(tokens("line")).alias("pos", "word")
     )
@@ -82,3 +91,24 @@ def encode_lines(
         .groupBy(*line_keys)
         .agg(F.expr(in_order).alias("token_ids"))
     )
+
+
+def _ids_within_line(entries: DataFrame, by: Sequence[str]) -> Column:
+    """Spark searches a map key by key, so the words are looked up in batches in a hash table."""
+
+    def qualified(word: Column) -> Column:
+        return F.concat_ws(" ", *by, word)
+
+    known = entries.select(qualified(F.col("word")), "word_id").toArrow()
+
+    def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ids = dict(zip(*(column.to_pylist() for column in known.columns), strict=True))
+        for lines in batches:
+            words = lines.values.dictionary_encode()
+            found = pa.array(map(ids.get, words.dictionary.to_pylist()), pa.int64())
+            yield pa.ListArray.from_arrays(lines.offsets, found.take(words.indices))
+
+    words = tokens(F.coalesce("line", F.lit("")))
+    ids = F.arrow_udf(look_up, "array<bigint>")(F.transform(words, qualified) if by else words)
+    # Were the result nullable, Spark would look every line up once more to filter out nulls.
+    return F.coalesce(ids, F.array())

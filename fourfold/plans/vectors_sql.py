@@ -95,3 +95,17 @@ WORD_VECTORS_SYMMETRIC = f"WITH {_training('mirrored_cells')} SELECT * FROM stat
 WORD_VECTORS_LOSS_TRACE = f"""
 WITH {_training("known_cells")} {" UNION ALL ".join(map(_trace_row, range(16)))}
 """
+
+WORD_NEIGHBOURS = f"""
+WITH {_training("known_cells")},
+summed AS MATERIALIZED (
+    SELECT word, list(value ORDER BY dim) AS vec
+    FROM (SELECT word, dim, sum(value) AS value FROM state15 WHERE dim < 50 GROUP BY word, dim)
+    WHERE word IN (SELECT unnest([main_word, context_word]) FROM known_cells)
+    GROUP BY word HAVING bool_or(value <> 0))
+SELECT word, row_number() OVER (PARTITION BY word ORDER BY similarity DESC, neighbour)::INTEGER
+       AS place, neighbour, similarity
+FROM (SELECT a.word, b.word AS neighbour, list_cosine_similarity(a.vec, b.vec) AS similarity
+      FROM summed AS a JOIN summed AS b ON a.word <> b.word)
+QUALIFY place <= 10
+"""

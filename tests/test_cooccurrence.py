@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 from fourfold.execution import small_table
@@ -20,6 +21,12 @@ def encoded(lines):
     return encode_lines(lines, build_vocabulary(word_counts(lines)))
 
 
+def test_the_word_list_is_written_in_order_across_its_files(spark, small_tables, all_partitions):
+    files = sorted(corpus.word_counts(spark, small_tables).inputFiles())
+    written = [(-row["freq"], row["word"]) for f in files for row in pq.read_table(f).to_pylist()]
+    assert len(files) > 1 and written == sorted(written)
+
+
 def test_tokens_end_at_any_unicode_white_space_only(spark):
     joined = "c\N{ZERO WIDTH SPACE}d"
     lines = lines_of(spark, f" A,\tB\N{NO-BREAK SPACE} {joined}\N{IDEOGRAPHIC SPACE}ΟΔΟΣ ", "\t")

@@ -2,8 +2,10 @@
 
 import pytest
 
+from fourfold.operators.vocabulary import build_vocabulary, encode_lines, word_counts
 from fourfold.plans import corpus, ratings, sensors, variance
-from tests.support import final_plan
+from fourfold.sources.tables import load_table
+from tests.support import final_plan, rows_of
 
 
 def test_many_analyses_take_one_pruned_scan_and_no_join_or_sort(spark, small_tables):
@@ -24,6 +26,24 @@ def test_top_partners_are_cut_before_the_shuffle(spark, small_tables):
     assert "row_number(), 10, Partial" in plan
 
 
+@pytest.mark.parametrize("query", [corpus.context_pairs, corpus.training_cells])
+def test_pairs_need_only_one_batched_lookup(spark, small_tables, query):
+    plan = final_plan(query(spark, small_tables))
+    assert plan.count("Python") == plan.count("ArrowEvalPython") == 1
+    for operator in ("InArrow", "Cartesian", "NestedLoop", "SinglePartition", "collect_list"):
+        assert operator not in plan
+
+
+def test_lines_are_encoded_in_place_or_else_tokenised_once(spark, small_tables, broadcast_budget):
+    lines = load_table(spark, small_tables, "corpus_lines")
+    vocabulary = build_vocabulary(word_counts(lines))
+    in_place = encode_lines(lines, vocabulary)
+    assert "Exchange" not in final_plan(in_place)
+    broadcast_budget(0)
+    joined = encode_lines(lines, vocabulary)
+    assert final_plan(joined).count("FileScan") == 1 and rows_of(joined) == rows_of(in_place)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -31,8 +51,6 @@ def test_top_partners_are_cut_before_the_shuffle(spark, small_tables):
         variance.anova_rating_effects,
         ratings.assign_users,
         ratings.cluster_profiles,
-        corpus.context_pairs,
-        corpus.training_cells,
         sensors.activity_examples_absolute,
         sensors.subject_folds,
     ],

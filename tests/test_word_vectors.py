@@ -4,22 +4,25 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fourfold.execution import small_table
 from fourfold.jobs.word_vectors import Settings, train_from_files
+from fourfold.operators import neighbours
 from fourfold.operators import tiles as tiling
 from fourfold.operators.cooccurrence import weight_cooccurrence
 from fourfold.operators.tiles import TiledCells
 from fourfold.operators.word_vectors import (
     ROLES,
     DivergenceError,
+    cell_losses,
     init_state,
     train,
     word_gradients,
 )
 from fourfold.plans import vectors
-from fourfold.sources.tables import load_table
-from tests.support import rows_of, write_files
+from fourfold.sources.tables import SCHEMAS, load_table
+from tests.support import final_plan, rows_of, write_files
 
 STATE = "role string, word_id bigint, params array<double>, grad_sq array<double>"
 
@@ -111,6 +114,54 @@ def test_worked_example_of_one_epoch(spark, update, params, grad_sq):
     assert as_array(training.state, "grad_sq")[1, 0] == pytest.approx(grad_sq, abs=1e-6)
 
 
+def test_lagged_epochs_scale_steps_by_the_single_cells_earlier_gradients(spark, problem):
+    cells, params = problem
+    with tiled(spark, cells) as tiles:
+        state = train(tiles, state_of(spark, params), epochs=3, update="lagged").state
+    squares = np.ones_like(params)
+    for _ in range(3):
+        gradients = np.array([cost_and_gradient({at: x}, params)[1] for at, x in cells.items()])
+        params = params - 0.05 * gradients.sum(axis=0) / np.sqrt(squares)
+        squares += (gradients**2).sum(axis=0)
+    np.testing.assert_allclose(as_array(state), params, atol=1e-12)
+    np.testing.assert_allclose(as_array(state, "grad_sq"), squares)
+
+
+def test_the_lagged_trace_ends_at_the_first_cost_that_is_not_finite(spark, tmp_path):
+    lines = small_table(spark, [(0, "a.txt", "a a")] * 3, SCHEMAS["corpus_lines"])
+    lines.withColumn("line_id", F.monotonically_increasing_id()).write.parquet(
+        f"{tmp_path}/corpus_lines.parquet"
+    )
+    start = small_table(spark, [("a", [1e40] * 50, 0.0, [1e40] * 50, 0.0)], SCHEMAS["vector_starts"])
+    start.write.parquet(f"{tmp_path}/vector_starts.parquet")
+    cost = pytest.approx(0.03**0.75 * 5e81**2)
+    trace = vectors.word_vectors_lagged_trace(spark, str(tmp_path))
+    assert rows_of(trace) == [(0, 1, cost, cost, True), (1, 1, None, None, False)]
+
+
+def test_cell_losses_come_from_the_tiles_without_a_join(spark, problem):
+    cells, params = problem
+    with tiled(spark, cells) as tiles:
+        losses = cell_losses(tiles, state_of(spark, params))
+        assert "Join" not in final_plan(losses)
+        found = {(row.i, row.j): row.cost for row in losses.collect()}
+    assert found == pytest.approx({c: cost_and_gradient({c: cells[c]}, params)[0] for c in cells})
+
+
+@pytest.mark.parametrize("count", [0, 1, 4, 300])
+def test_nearest_words_match_brute_force_across_blocks(spark, monkeypatch, count):
+    monkeypatch.setattr(neighbours, "WORDS_PER_BLOCK", max(1, count // 4))
+    matrix = np.random.default_rng(2).normal(size=(count, 6))
+    rows = [*((f"{at:03}", own) for at, own in enumerate(matrix.tolist())), ("zero", [0.0] * 6)]
+    found = neighbours.nearest_words(small_table(spark, rows, "word string, vector array<double>"))
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    assert rows_of(found) == [
+        (f"{at:03}", place, f"{other:03}", pytest.approx(cosines[other]))
+        for at, cosines in enumerate(units @ units.T)
+        for place, other in enumerate(np.argsort(-cosines)[1:11], start=1)
+    ]
+
+
 def test_gradients_are_those_of_half_the_cost(spark, problem):
     cells, params = problem
     with tiled(spark, cells) as tiles:
@@ -189,14 +240,32 @@ def test_the_job_resumes_after_a_stop_and_matches_brute_force(spark, tmp_path, m
     assert words == kept
     np.testing.assert_allclose(params, train_by_brute_force(cells, start, 3), atol=1e-12)
 
+    write_files(tmp_path / "in", {"pets.txt": "\n".join(lines).replace("cat", "owl")})
+    with pytest.raises(ValueError, match="Choose a new folder"):
+        train_from_files(spark, files, output, settings)
+
 
-def test_default_training_fits_the_corpus(spark, small_tables):
-    lines = [row.line for row in load_table(spark, small_tables, "corpus_lines").collect()]
+def assert_fits(lines, trained):
     kept, cells = count_by_brute_force(lines)
-    words, params = words_and_params(vectors.word_vectors_from_files(spark, small_tables).collect())
-    untrained = sum(min(1, (x / 100) ** 0.75) * (0.5 + math.log(x) ** 2) for x in cells.values())
+    words, (main, context) = words_and_params(trained)
+    (i, j), x = np.array(list(cells)).T, np.array(list(cells.values()))
+    predicted = (main[:, :-1] @ context[:, :-1].T)[i, j] + main[i, -1] + context[j, -1]
+    weights = np.minimum(1, (x / 100) ** 0.75)
     assert words == kept
-    assert cost_and_gradient(cells, params)[0] < 0.4 * untrained
+    assert weights @ (predicted - np.log(x)) ** 2 < 0.4 * weights @ (0.5 + np.log(x) ** 2)
+
+
+def test_default_training_fits_the_corpus(spark, small_tables):
+    lines = [row.line for row in load_table(spark, small_tables, "corpus_lines").collect()]
+    assert_fits(lines, vectors.word_vectors_from_files(spark, small_tables).collect())
+
+
+def test_default_training_fits_each_language(spark, small_tables):
+    documents = load_table(spark, small_tables, "documents").dropna().collect()
+    trained = vectors.word_vectors_by_language(spark, small_tables).collect()
+    for lang in {row.lang for row in documents}:
+        text = "\n".join(row.text for row in documents if row.lang == lang)
+        assert_fits(re.split("[\r\n]", text), [row for row in trained if row.lang == lang])
 
 
 @pytest.mark.parametrize(
