@@ -5,17 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fourfold.execution import small_table
+from fourfold.execution import small_table, stored
+from fourfold.functions.numbers import double_array_literal
 from fourfold.jobs.activity_model import ActivityModel
 from fourfold.operators.classifiers import FITTERS
 from fourfold.operators.features import build_examples, fill_values
-from fourfold.operators.validation import (
-    ExampleSet,
-    fold_table,
-    leave_one_subject_out,
-    mean_error,
-    union_groups,
-)
+from fourfold.operators.validation import ExampleSet, leave_one_subject_out, union_groups
 from fourfold.sources.feeds import parse_sensor_logs, screened
 from fourfold.sources.folders import claim_folder
 from fourfold.sources.sensor_layout import FEATURES
@@ -34,17 +29,19 @@ def validate_files(
 ) -> DataFrame:
     """Measure a classifier on sensor logs, leaving out one subject at a time.
 
-    Returns ``<output>/folds``; bad lines go to ``<output>/quarantine``. Started again with the same
+    Returns ``<output>/folds``, whose rows also carry the ``fill_means`` of all logs, whichever
+    ``subjects`` are chosen. Bad lines go to ``<output>/quarantine``. Started again with the same
     arguments, the job runs only the folds that it has not finished.
     """
+    subjects = None if subjects is None else sorted(set(subjects))
     run = {"subjects": subjects, "classifier": classifier, "impute_scope": impute_scope}
     claim_folder(spark, output, {"input": describe_input(spark, input_paths), **run})
     parsed = parse_sensor_logs(read_lines(spark, input_paths))
-    with screened(parsed, f"{output}/quarantine", strict) as (readings, _):
-        examples = ExampleSet(readings, subjects)
-    with examples:
+    readings = stored(screened(parsed, f"{output}/quarantine", strict), "readings")
+    with ExampleSet(readings, subjects) as examples:
         folds = leave_one_subject_out(examples, classifier, impute_scope, f"{output}/progress")
-    return build_once(spark, f"{output}/folds", lambda: fold_table(spark, folds).coalesce(1))
+    folds = folds.withColumn("fill_means", F.expr(double_array_literal(examples.fill_means)))
+    return build_once(spark, f"{output}/folds", lambda: folds)
 
 
 def write_examples(readings: DataFrame, output: str) -> DataFrame:
@@ -76,23 +73,19 @@ def select_model(readings: DataFrame, output: str) -> DataFrame:
     Writes ``<output>/fold_errors``. The classifier with the least mean error, the first by name
     among ties, is trained on all examples and saved as ``<output>/model``.
     """
-    spark = readings.sparkSession
     with ExampleSet(readings) as examples:
-        folds = {kind: leave_one_subject_out(examples, kind) for kind in sorted(FITTERS)}
-        errors = {kind: mean_error(own) for kind, own in folds.items() if own}
-        best = min(errors, key=errors.get, default=None)
+        folds = union_groups(
+            leave_one_subject_out(examples, kind).withColumn("model", F.lit(kind))
+            for kind in FITTERS
+        )
+        by_model = write_result(folds, f"{output}/fold_errors").groupBy("model")
+        summary = by_model.agg(
+            F.expr("int(count(*)) AS n_folds"),
+            F.expr("sum(n_test) AS n_examples"),
+            F.expr("max(mean_error) AS mean_error"),
+            F.expr("max(test_error) AS worst_error"),
+        )
+        best = summary.selectExpr("min_by(model, struct(round(mean_error, 12), model))").first()[0]
         if best:
-            ActivityModel.fit(examples, best).save(spark, f"{output}/model")
-
-    tables = (fold_table(spark, folds[kind]).withColumn("model", F.lit(kind)) for kind in folds)
-    write_result(union_groups(tables).coalesce(1), f"{output}/fold_errors")
-    worst = {kind: max(fold.test_error for fold in folds[kind]) for kind in errors}
-    return small_table(
-        spark,
-        [
-            (kind, len(folds[kind]), examples.size, error, worst[kind], kind == best)
-            for kind, error in errors.items()
-        ],
-        "model string, n_folds int, n_examples bigint, mean_error double, worst_error double, "
-        "is_best boolean",
-    )
+            ActivityModel.fit(examples, best).save(readings.sparkSession, f"{output}/model")
+    return summary.withColumn("is_best", F.col("model").eqNullSafe(best))

@@ -1,9 +1,10 @@
 """One-way analysis of variance of ``group,value`` text files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fourfold.operators.anova import one_way_anova
+from fourfold.execution import stored
+from fourfold.operators.anova import anova_of_summaries
+from fourfold.operators.moments import summarize
 from fourfold.sources.feeds import parse_observations, screened
 from fourfold.sources.folders import claim_folder
 from fourfold.sources.tables import write_result
@@ -15,11 +16,18 @@ def analyse_files(
 ) -> DataFrame:
     """Write the test and the number of ``bad_lines`` to ``<output>/result``, and return that row.
 
-    The bad lines themselves go to ``<output>/quarantine``.
+    The bad lines themselves go to ``<output>/quarantine``; only then is the text read twice.
     """
     claim_folder(spark, output, {"input": describe_input(spark, input_paths)})
     parsed = parse_observations(read_lines(spark, input_paths))
-    with screened(parsed, f"{output}/quarantine", strict) as (observations, quarantine):
-        bad_lines = quarantine.agg(F.count("*")).scalar()
-        result = one_way_anova(observations, "grp", "value").withColumn("bad_lines", bad_lines)
-        return write_result(result, f"{output}/result")
+    # Bad lines form one more group, so that the same pass counts them.
+    marked = parsed.selectExpr(
+        "reason IS NOT NULL AS is_bad",
+        "if(reason IS NULL, grp, '') AS grp",
+        "if(reason IS NULL, value, 0) AS value",
+    )
+    groups = stored(summarize(marked, ["is_bad", "grp"], "value"), "groups")
+    n_bad = groups.where("is_bad").selectExpr("coalesce(sum(n), 0)").first()[0]
+    screened(parsed if n_bad else parsed.limit(0), f"{output}/quarantine", strict)
+    result = anova_of_summaries(groups.where("NOT is_bad"))
+    return write_result(result.selectExpr("*", f"{n_bad}L AS bad_lines"), f"{output}/result")

@@ -1,7 +1,8 @@
 """Training, comparing, storing and extending co-clusterings.
 
 A stored model is a folder of three tables: ``user_clusters``, ``item_clusters`` and
-``block_means``. In the first two, ``trained`` is false for ids that were added after training.
+``block_means``. In the first two, ``trained`` is false for ids that were added after training, and
+``start_cluster`` is null unless the id began at a random start.
 """
 
 from collections.abc import Sequence
@@ -9,6 +10,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fourfold.execution import checkpointed, run_concurrently
 from fourfold.operators.block_scoring import place_newcomers
@@ -43,9 +45,7 @@ def cocluster_files(
     run = {"shape": shape, "iterations": iterations, "seed": seed}
     claim_folder(spark, output, {"input": describe_input(spark, input_paths), **run})
     parsed = parse_ratings(read_lines(spark, input_paths))
-    with screened(parsed, f"{output}/quarantine", strict) as (ratings, _):
-        matrix = RatingMatrix(ratings)
-    with matrix:
+    with RatingMatrix(screened(parsed, f"{output}/quarantine", strict)) as matrix:
         model = _from_random_start(matrix, shape, iterations, seed, f"{output}/progress")
     return save_model(model, output)
 
@@ -109,7 +109,7 @@ def save_model(model: Coclustering, path: str) -> Coclustering:
     build_once(spark, f"{path}/block_means", lambda: model.blocks.to_frame(spark).coalesce(1))
 
     def save(axis: Axis) -> DataFrame:
-        table = model.clusters[axis].withColumn("trained", F.lit(True))
+        table = _as_stored(model.clusters[axis].withColumn("trained", F.lit(True)), axis)
         return build_once(spark, _cluster_path(path, axis), lambda: table)
 
     return replace(model, clusters={axis: save(axis) for axis in Axis})
@@ -119,7 +119,10 @@ def load_model(spark: SparkSession, path: str) -> tuple[Clusters, Blocks]:
     """The cluster tables and the blocks of a stored model."""
     grid = spark.read.parquet(f"{path}/block_means")
     shape = tuple(grid.selectExpr("max(user_cluster) + 1", "max(item_cluster) + 1").first())
-    clusters = {axis: spark.read.parquet(_cluster_path(path, axis)) for axis in Axis}
+    clusters = {
+        axis: spark.read.schema(_cluster_schema(axis)).parquet(_cluster_path(path, axis))
+        for axis in Axis
+    }
     return clusters, Blocks.from_frame(grid, shape)
 
 
@@ -135,9 +138,21 @@ def add_newcomers(ratings: DataFrame, model_path: str) -> DataFrame:
         own = newcomers.where(F.col("axis") == axis.value).selectExpr(
             f"id AS {axis.id}", f"new_cluster AS {axis.cluster}", "n", "mean", "false AS trained"
         )
-        append_rows(own.join(stored[axis], axis.id, "left_anti"), _cluster_path(model_path, axis))
+        added = _as_stored(own.join(stored[axis], axis.id, "left_anti"), axis)
+        append_rows(added, _cluster_path(model_path, axis))
     return newcomers
 
 
 def _cluster_path(model_path: str, axis: Axis) -> str:
     return f"{model_path}/{axis.value}_clusters"
+
+
+def _cluster_schema(axis: Axis) -> str:
+    return (
+        f"{axis.id} bigint, {axis.cluster} int, n bigint, mean double, start_cluster int, "
+        "trained boolean"
+    )
+
+
+def _as_stored(rows: DataFrame, axis: Axis) -> DataFrame:
+    return rows.to(StructType.fromDDL(_cluster_schema(axis)))

@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fourfold.execution import cached
 from fourfold.operators.vocabulary import split_lines
 from fourfold.sources.feeds import PARSERS, REASONS, screened
 from fourfold.sources.folders import claim_folder
@@ -23,8 +22,8 @@ def load_feed(
     """
     claim_folder(spark, output, {"input": describe_input(spark, input_paths), "feed": feed})
     parsed = PARSERS[feed](read_lines(spark, input_paths))
-    with screened(parsed, f"{output}/quarantine", strict) as (records, _):
-        return write_result(records, f"{output}/records", ["subject"] if feed == "sensor" else [])
+    records = screened(parsed, f"{output}/quarantine", strict)
+    return write_result(records, f"{output}/records", ["subject"] if feed == "sensor" else [])
 
 
 def validate_feeds(lines_by_feed: dict[str, DataFrame], output: str) -> DataFrame:
@@ -33,19 +32,19 @@ def validate_feeds(lines_by_feed: dict[str, DataFrame], output: str) -> DataFram
     Writes ``<output>/bad_lines`` and ``<output>/report``, and returns the report.
     """
     verdicts = (
-        PARSERS[feed](lines).selectExpr(
-            f"'{feed}' AS feed", "file_name", "reason", "if(reason IS NULL, NULL, line) AS line"
-        )
+        PARSERS[feed](lines).select(F.lit(feed).alias("feed"), "file_name", "reason", "line")
         for feed, lines in lines_by_feed.items()
     )
-    with cached(reduce(DataFrame.union, verdicts)) as checked:
-        write_result(checked.where(F.isnotnull("reason")), f"{output}/bad_lines")
-        report = checked.groupBy("feed", "file_name").agg(
-            F.expr("count(*) AS n_lines"),
-            F.expr("count_if(reason IS NULL) AS n_accepted"),
-            *(F.expr(f"count_if(reason = '{reason}') AS n_bad_{reason}") for reason in REASONS),
-        )
-        return write_result(report, f"{output}/report")
+    checked = reduce(DataFrame.union, verdicts)
+    counts = checked.groupBy("feed", "file_name").agg(
+        F.expr("count(*) AS n_lines"),
+        F.expr("count_if(reason IS NULL) AS n_accepted"),
+        *(F.expr(f"count_if(reason = '{reason}') AS n_bad_{reason}") for reason in REASONS),
+    )
+    report = write_result(counts, f"{output}/report")
+    any_bad = not report.where("n_accepted < n_lines").isEmpty()
+    write_result(checked.where(F.isnotnull("reason") & F.lit(any_bad)), f"{output}/bad_lines")
+    return report
 
 
 def export_corpus(documents: DataFrame, output: str) -> DataFrame:

@@ -4,18 +4,20 @@ Users and items each fall into clusters, which cut the matrix into a grid of blo
 predicts the mean of its observed scores; pairs that nobody rated are not zeros.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fourfold.execution import checkpointed, small_table
 from fourfold.functions.draws import uniform_integer
 from fourfold.functions.numbers import all_present, double_array_literal, is_finite
-from fourfold.operators.lookup import lookup
+from fourfold.operators.lookup import count_salts, fits_broadcast, salted_join
+from fourfold.operators.moments import weighted_ss
 
 Shape = tuple[int, int]
 
@@ -56,29 +58,29 @@ Clusters = dict[Axis, DataFrame]
 class Blocks:
     """The number of scores in each block and their mean, which is 0 for an empty block.
 
-    The size is set by the grid alone, whatever the number of ratings.
+    The size is set by the grid alone, whatever the number of ratings. Blocks that were made from
+    ratings also know ``sq_error``, the squared distances of all scores from their block's mean.
     """
 
     n: np.ndarray
     means: np.ndarray
+    sq_error: float | None = None
 
     @classmethod
     def from_frame(cls, table: DataFrame, shape: Shape) -> "Blocks":
         """Read one row per block of ``user_cluster``, ``item_cluster``, ``n`` and ``mean``."""
-        blocks = cls(np.zeros(shape, np.int64), np.zeros(shape))
-        for *at, n, mean in table.select(*BLOCK_KEYS, "n", "mean").collect():
-            if not all(0 <= cluster < size for cluster, size in zip(at, shape, strict=True)):
-                raise ValueError(f"The block {at} lies outside a grid of {shape}.")
-            blocks.n[tuple(at)], blocks.means[tuple(at)] = n, mean
-        return blocks
+        return cls(*_grids(table.select(*BLOCK_KEYS, "n", "mean").collect(), shape))
 
     @classmethod
     def from_sums(cls, sums: DataFrame, shape: Shape) -> "Blocks":
-        """Add up any number of rows of ``user_cluster``, ``item_cluster``, ``n`` and ``total``."""
+        """Add up rows of ``user_cluster``, ``item_cluster``, ``n``, ``total`` and centred ``ss``."""
         by_block = sums.groupBy(*BLOCK_KEYS).agg(
-            F.expr("sum(n) AS n"), F.expr("sum(total) / sum(n) AS mean")
+            F.expr("sum(n) AS n"),
+            F.expr("sum(total) / sum(n) AS mean"),
+            F.expr(f"sum(ss) + {weighted_ss('total')} AS ss"),
         )
-        return cls.from_frame(by_block, shape)
+        rows = by_block.collect()
+        return cls(*_grids(rows, shape), math.fsum(row.ss for row in rows))
 
     @property
     def overall_mean(self) -> float | None:
@@ -95,6 +97,16 @@ class Blocks:
         return small_table(spark, rows, "user_cluster int, item_cluster int, n bigint, mean double")
 
 
+def _grids(rows: list[Row], shape: Shape) -> tuple[np.ndarray, np.ndarray]:
+    counts, means = np.zeros(shape, np.int64), np.zeros(shape)
+    for row in rows:
+        at = row.user_cluster, row.item_cluster
+        if not all(0 <= cluster < size for cluster, size in zip(at, shape, strict=True)):
+            raise ValueError(f"The block {at} lies outside a grid of {shape}.")
+        counts[at], means[at] = row.n, row.mean
+    return counts, means
+
+
 def usable_ratings(ratings: DataFrame) -> DataFrame:
     """The ratings with both ids and a finite score. Repeats are kept."""
     return ratings.where(all_present("user_id", "item_id") & is_finite("score"))
@@ -121,31 +133,48 @@ def init_clusters(entities: DataFrame, shape: Shape = DEFAULT_SHAPE, seed: int =
     return entities.withColumn("start_cluster", F.coalesce(*draws))
 
 
-def attach_clusters(ratings: DataFrame, clusters: Clusters, how: str = "inner") -> DataFrame:
-    """Tag each rating with ``user_cluster`` and ``item_cluster``."""
+def oversized_axes(clusters: Clusters) -> list[Axis]:
+    """The axes whose clusters are too large to broadcast."""
+    return [axis for axis in Axis if not fits_broadcast(clusters[axis][axis.id, axis.cluster])]
+
+
+def attach_clusters(
+    ratings: DataFrame, clusters: Clusters, how: str = "inner", oversized: list[Axis] | None = None
+) -> DataFrame:
+    """Tag each rating with ``user_cluster`` and ``item_cluster``.
+
+    One scan feeds both joins. For the axes that are too large to broadcast, one earlier pass finds
+    the hot ids to salt. A caller that tags many batches can pass ``oversized_axes`` once.
+    """
+    oversized = oversized_axes(clusters) if oversized is None else oversized
+    salts = count_salts(ratings, [[axis.id] for axis in oversized]) if oversized else []
     tagged = ratings
     for axis in Axis:
-        usage = ratings.groupBy(axis.id).agg(F.count("*").alias("freq"))
         table = clusters[axis].select(axis.id, axis.cluster)
-        tagged = lookup(tagged, table, [axis.id], how, usage, reread=True)
+        if axis in oversized:
+            tagged = salted_join(tagged, table, [axis.id], how, salts[oversized.index(axis)])
+        else:
+            tagged = tagged.join(F.broadcast(table), axis.id, how)
     return tagged.select(*ratings.columns, *BLOCK_KEYS)
 
 
 def block_means(tagged: DataFrame, shape: Shape = DEFAULT_SHAPE) -> Blocks:
     """The blocks of tagged ratings."""
-    sums = tagged.selectExpr(*BLOCK_KEYS, "1 AS n", "score AS total")
+    sums = tagged.selectExpr(*BLOCK_KEYS, "1 AS n", "score AS total", "0D AS ss")
     return Blocks.from_sums(sums, shape)
 
 
 def cluster_profiles(tagged: DataFrame, keys: Sequence[str], copies: str = "1") -> DataFrame:
     """Count, sum and sum of squares of the scores, by an id and a cluster of the other axis.
 
-    ``copies`` names a column for the number of equal ratings that each row stands for.
+    ``ss`` is the sum of squares around the profile's own mean, which unlike ``total_sq`` stays
+    accurate for large scores. ``copies`` names a column for the equal ratings a row stands for.
     """
     return tagged.groupBy(*keys).agg(
         F.expr(f"sum({copies}) AS n"),
         F.expr(f"sum({copies} * score) AS total"),
         F.expr(f"sum({copies} * score * score) AS total_sq"),
+        F.expr(f"{weighted_ss(f'{copies} * score', copies)} AS ss"),
     )
 
 
@@ -160,9 +189,8 @@ def best_clusters(
     plain sums, so no row is copied once per cluster.
     """
     candidates = blocks.means if axis is Axis.USER else blocks.means.T
-    within = "sum(greatest(total_sq - total * mean, 0D))"
     errors = ", ".join(
-        f"{within} + sum(n * pow(mean - {double_array_literal(means)}[{axis.other.cluster}], 2D))"
+        f"sum(ss) + sum(n * pow(mean - {double_array_literal(means)}[{axis.other.cluster}], 2D))"
         for means in candidates
     )
     ties = " ".join(f"WHEN errors[{at}] <= tie_limit THEN {at}" for at in range(len(candidates)))

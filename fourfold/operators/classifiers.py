@@ -4,11 +4,14 @@ Each is fitted on rows with a ``label`` and a complete array ``features``. Its `
 ``predicted_label`` to rows with such an array.
 """
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassificationModel,
@@ -18,9 +21,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fourfold.operators.features import abs_features
 from fourfold.sources.sensor_layout import ACTIVITIES, FEATURES
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _WIDTH = len(FEATURES)
 
 
@@ -39,7 +43,20 @@ class LinearClassifier:
     absolute: bool = False
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("predicted_label", predict_by_key({0: self}, F.lit(0)))
+        """A row takes several hundred multiplications, too many for generated code to be compiled,
+        so batches are scored as matrices.
+        """
+
+        def best_label(features: pa.Array) -> pa.Array:
+            return self.best_labels(features)
+
+        return rows.withColumn("predicted_label", F.arrow_udf(best_label, "int")("features"))
+
+    def best_labels(self, features: pa.Array | pa.ChunkedArray) -> pa.Array:
+        matrix = pc.list_flatten(features).to_numpy().reshape(-1, _WIDTH)
+        # Unlike a BLAS product, einsum rounds a row the same way wherever it is in the batch.
+        scores = np.einsum("rf,lf->rl", np.abs(matrix) if self.absolute else matrix, self.weights)
+        return pa.array(self.labels[(scores + self.offsets).argmax(1)], pa.int32())
 
 
 @dataclass(frozen=True)
@@ -54,30 +71,8 @@ class ForestClassifier:
 Classifier = LinearClassifier | ForestClassifier
 
 
-def predict_by_key(classifiers: dict[int, LinearClassifier], key: Column) -> Column:
-    """The label from the classifier that each row's ``key`` picks.
-
-    A row takes several hundred multiplications, too many for generated code to be compiled, so
-    batches are scored as matrices.
-    """
-    parts = {name: (c.labels, c.offsets, c.weights, c.absolute) for name, c in classifiers.items()}
-
-    def best_label(keys: pa.Array, features: pa.Array) -> pa.Array:
-        keys, matrix = keys.to_numpy(), features.flatten().to_numpy().reshape(len(keys), _WIDTH)
-        predicted = np.empty(len(keys), np.int32)
-        for name in np.unique(keys):
-            labels, offsets, weights, absolute = parts[name]
-            own = keys == name
-            values = np.abs(matrix[own]) if absolute else matrix[own]
-            # Unlike a BLAS product, einsum rounds a row the same way wherever it is in the batch.
-            predicted[own] = labels[(np.einsum("rf,lf->rl", values, weights) + offsets).argmax(1)]
-        return pa.array(predicted)
-
-    return F.arrow_udf(best_label, "int")(key, "features")
-
-
 def fit_logistic(
-    examples: DataFrame, max_iterations: int = 100, tolerance: float = 1e-3
+    examples: DataFrame, max_iterations: int = 100, tolerance: float = 1e-6
 ) -> LinearClassifier:
     """Multinomial logistic regression by L-BFGS, with no intercept and no penalty.
 
@@ -148,28 +143,30 @@ def _decorrelating_basis(mean_products: np.ndarray) -> np.ndarray:
 
 def fit_naive_bayes(examples: DataFrame, smoothing: float = 1.0) -> LinearClassifier:
     """Multinomial naive Bayes on the features' magnitudes."""
-    sums = class_sums(examples, F.lit(0))
-    return bayes_from_sums(sums.get(0, np.zeros((len(ACTIVITIES), 1 + _WIDTH))), smoothing)
+    return bayes_from_sums(_sum_matrix(class_sums(examples).toArrow()), smoothing)
 
 
-def class_sums(examples: DataFrame, key: Column) -> dict[int, np.ndarray]:
-    """For each of a few keys, a row per label: its examples, then the summed magnitudes."""
-    totals = (
-        abs_features(examples)
-        .select(key.alias("key"), "label", F.expr("posexplode(array_prepend(features, 1D))"))
-        .groupBy("key", "label", "pos")
-        .sum("col")
-    )
-    sums: dict[int, np.ndarray] = {}
-    for name, label, place, total in totals.collect():
-        if name not in sums:
-            sums[name] = np.zeros((len(ACTIVITIES), 1 + _WIDTH))
-        sums[name][label, place] = total
-    return sums
+def class_sums(examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """For each label the array ``sums``: its number of examples, then their summed magnitudes."""
+    totals = ", ".join(f"sum(abs(features[{at}]))" for at in range(_WIDTH))
+    return examples.groupBy(*by, "label").agg(F.expr(f"array(double(count(*)), {totals}) AS sums"))
+
+
+def _sum_matrix(rows: pa.Table) -> np.ndarray:
+    matrix = np.zeros((len(ACTIVITIES), 1 + _WIDTH))
+    values = pc.list_flatten(rows["sums"]).to_numpy()
+    matrix[rows["label"].to_numpy()] = values.reshape(-1, 1 + _WIDTH)
+    return matrix
+
+
+def predict_from_sums(examples: pa.Table, sums: pa.Table) -> pa.Table:
+    """Inside a task: add the predictions of the naive Bayes model that rows of class sums give."""
+    predicted = bayes_from_sums(_sum_matrix(sums)).best_labels(examples["features"])
+    return examples.append_column("predicted_label", predicted)
 
 
 def bayes_from_sums(sums: np.ndarray, smoothing: float = 1.0) -> LinearClassifier:
-    """The naive Bayes model, in closed form, of one table from ``class_sums``."""
+    """The naive Bayes model, in closed form, of the ``class_sums`` as a row per label."""
     labels = np.flatnonzero(sums[:, 0])
     priors, masses = sums[labels, 0] + smoothing, sums[labels, 1:] + smoothing
     return LinearClassifier(

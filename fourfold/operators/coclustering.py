@@ -94,7 +94,7 @@ def refine(
     run = {"shape": shape, "ratings": matrix.fingerprint, "start": fingerprint}
     claim_folder(matrix.spark, path, run)
     log = CommitLog(matrix.spark, path)
-    done = max(log.versions, default=0)
+    done = log.last or 0
     if done > iterations:
         raise ValueError(f"{path} already holds {done} iterations, more than {iterations}.")
 
@@ -151,6 +151,5 @@ def _move(profiles: DataFrame, axis: Axis, blocks: Blocks, commit: Commit) -> tu
 def _step(matrix: RatingMatrix, blocks: Blocks, n_moved: int) -> Step:
     if blocks.n.sum() != matrix.n_ratings:
         raise ValueError("Every rated user and item needs exactly one starting cluster.")
-    sq_error = max(matrix.total_sq - float((blocks.n * blocks.means**2).sum()), 0.0)
-    rmse = math.sqrt(sq_error / matrix.n_ratings) if matrix.n_ratings else None
-    return Step(n_moved, sq_error, rmse, int((blocks.n == 0).sum()))
+    rmse = math.sqrt(blocks.sq_error / matrix.n_ratings) if matrix.n_ratings else None
+    return Step(n_moved, blocks.sq_error, rmse, int((blocks.n == 0).sum()))

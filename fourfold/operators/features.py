@@ -95,8 +95,8 @@ def feature_means(readings: DataFrame) -> DataFrame:
 
 def fill_values(readings: DataFrame) -> list[float]:
     """The means in feature order, with 0 for a feature that was never observed."""
-    means = dict(feature_means(readings).select("feature_no", "mean").collect())
-    return [means[at] or 0.0 for at in range(len(FEATURES))]
+    means = readings.selectExpr(*(f"avg({finite_or_null(name)})" for name in FEATURES)).first()
+    return [mean or 0.0 for mean in means]
 
 
 def missing_counts(readings: DataFrame) -> DataFrame:

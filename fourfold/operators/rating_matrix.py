@@ -35,11 +35,8 @@ class RatingMatrix:
         rows = checkpointed(
             ratings.groupBy("user_id", "item_id", "score").agg(F.count("*").alias("n"))
         )
-        n_rows, self.n_ratings, self.total_sq, self.fingerprint = rows.selectExpr(
-            "count(*)",
-            "coalesce(sum(n), 0)",
-            "coalesce(sum(n * score * score), 0D)",
-            "bit_xor(xxhash64(user_id, item_id, score, n))",
+        n_rows, self.n_ratings, self.fingerprint = rows.selectExpr(
+            "count(*)", "coalesce(sum(n), 0)", "bit_xor(xxhash64(user_id, item_id, score, n))"
         ).first()
         self.partitions = task_count(self.spark, n_rows, LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
         self.entities = checkpointed(distinct_entities(rows))
@@ -68,19 +65,16 @@ class RatingMatrix:
             copy.unpersist()
 
     def profiles(self, axis: Axis, assignments: dict[Axis, Assignment]) -> DataFrame:
-        """Each id's scores summed by block; a split id has such rows for each of its pieces.
+        """Each id's scores summed by block; a split id may have such rows for each of its pieces.
 
-        While the other axis is small enough to broadcast, no rating moves. Beyond that its clusters
-        go to the copy that is already partitioned by it, and the ratings move once.
+        No rating moves. While the other axis is small enough, it is broadcast. Beyond that its
+        clusters go to the copy that is partitioned by it, and only partial sums are shuffled.
         """
         other = assignments[axis.other]
-        if self._fits_broadcast(other):
-            tagged = self._attach(self._copies[axis], axis.other, other)
-        else:
-            tagged = self._attach(self._copies[axis.other], axis.other, other)
-            tagged = self._partitioned(tagged, axis)
+        side = axis if self._fits_broadcast(other) else axis.other
+        tagged = self._attach(self._copies[side], axis.other, other)
         profiles = cluster_profiles(tagged, [*self._keys(axis), axis.other.cluster], copies="n")
-        return self._attach(profiles, axis, assignments[axis])
+        return self._attach(profiles.drop("total_sq"), axis, assignments[axis])
 
     def _attach(self, rows: DataFrame, axis: Axis, assignment: Assignment) -> DataFrame:
         clusters = assignment.table.select(axis.id, axis.cluster)

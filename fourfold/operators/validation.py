@@ -1,59 +1,52 @@
 """Measuring a classifier on people it has not seen, by leaving out one subject at a time."""
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from statistics import fmean
-from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from fourfold.execution import checkpointed, run_concurrently, small_table, task_count
+from fourfold.execution import checkpointed, run_concurrently, scratch_folder, small_table
 from fourfold.operators import features
-from fourfold.operators.classifiers import FITTERS, bayes_from_sums, class_sums, predict_by_key
+from fourfold.operators.classifiers import FITTERS, class_sums, predict_from_sums
+from fourfold.operators.lookup import lookup
+from fourfold.operators.numbering import number_rows
 from fourfold.sources import folders
 
-# Every fold has a model of its own, so work and memory grow with their number.
-MOST_FOLDS = 10_000
 IMPUTE_SCOPES = ("all", "train")
+EXAMPLES_PER_TASK = 200_000
+# Folds that need a fit of their own are fetched, and their results stored, this many at a time.
+FOLDS_PER_PAGE = 256
 
-_LEAST_EXAMPLES_PER_TASK = 50_000
-_MOST_EXAMPLES_PER_TASK = 500_000
-
-
-class Fold(NamedTuple):
-    subject: int
-    n_train: int
-    n_test: int
-    n_wrong: int
-
-    @property
-    def test_error(self) -> float:
-        return self.n_wrong / self.n_test
+_ERRORS = "subject bigint, n_test bigint, n_wrong bigint, test_error double"
 
 
 class ExampleSet:
     """The examples of some sensor readings, cached for many fits.
 
     ``rows`` still has its gaps, and ``fill_means`` come from all readings, labelled or not.
-    ``subjects`` limits the examples, and thus both training and testing. Rows are dealt out evenly
-    and sorted, so that a seeded fit also repeats after a partition is rebuilt. Leaving a ``with``
-    block frees the cache.
+    ``subjects`` limits the examples, and thus both training and testing. Leaving a ``with`` block
+    frees the cache.
+
+    Spark's forest draws its samples by partition. So the partitions, their order of rows and the
+    fill values follow from the rows alone, not from their files or the number of cores.
     """
 
     def __init__(self, readings: DataFrame, subjects: Sequence[int] | None = None):
         self.spark = readings.sparkSession
-        self.fill_means = features.fill_values(readings)
+        # The digits beyond these depend on the order in which Spark adds.
+        self.fill_means = [float(f"{mean:.12g}") for mean in features.fill_values(readings)]
         chosen = readings if subjects is None else readings.where(F.col("subject").isin(*subjects))
         examples = features.assemble_features(features.labelled(chosen))
-        self.fold_sizes = fold_sizes(examples)
-        self.size = sum(self.fold_sizes.values())
-        self.partitions = task_count(
-            self.spark, self.size, _LEAST_EXAMPLES_PER_TASK, _MOST_EXAMPLES_PER_TASK
-        )
+        self.size, first, last = examples.selectExpr(
+            "count(*)", "min(subject)", "max(subject)"
+        ).first()
+        self.has_folds = first != last
+        self.partitions = max(2, math.ceil(self.size / EXAMPLES_PER_TASK))
         columns = ["subject", "label", "features"]
-        dealt = examples.select(columns).repartition(self.partitions)
+        identity = ["reading_id"] if "reading_id" in readings.columns else columns
+        dealt = examples.repartition(self.partitions, *identity).select(columns)
         self.rows = dealt.sortWithinPartitions(columns).persist()
         self.fingerprint = self.rows.selectExpr("string(sum(decimal(hash(*))))").first()[0]
 
@@ -67,14 +60,6 @@ class ExampleSet:
         return features.impute_means(self.rows, self.fill_means)
 
 
-def fold_sizes(examples: DataFrame) -> dict[int, int]:
-    """The number of examples of each subject that has any, in order of subject."""
-    sizes = examples.groupBy("subject").count().take(MOST_FOLDS + 1)
-    if len(sizes) > MOST_FOLDS:
-        raise ValueError(f"Cannot fit one model for each of more than {MOST_FOLDS} subjects.")
-    return dict(sorted(sizes))
-
-
 def union_groups(tables: Iterable[DataFrame]) -> DataFrame:
     """Concatenate per-subject tables by column name, keeping repeated rows."""
     return reduce(DataFrame.unionByName, tables)
@@ -88,31 +73,40 @@ def holdout_split(examples: DataFrame, held_out: int) -> tuple[DataFrame, DataFr
 
 def subject_folds(examples: DataFrame) -> DataFrame:
     """Every example once per fold, with the fold's ``held_out`` subject and its own ``side``."""
-    subjects = ", ".join(f"{subject}L" for subject in fold_sizes(examples))
-    return examples.selectExpr(
-        f"explode(cast(array({subjects}) AS array<bigint>)) AS held_out", "*"
-    ).selectExpr("*", "if(held_out = subject, 'test', 'train') AS side")
+    subjects = examples.selectExpr("subject AS held_out").distinct()
+    folds = number_rows(subjects, ["held_out"], "fold")
+    copies = examples.selectExpr("*", f"explode(sequence(0L, {max(folds.count() - 1, 0)})) AS fold")
+    placed = lookup(copies, folds, ["fold"], usage=folds.withColumn("freq", F.lit(1)))
+    side = F.expr("if(held_out = subject, 'test', 'train') AS side")
+    return placed.select("held_out", *examples.columns, side)
 
 
-def fold_feature_means(examples: DataFrame) -> DataFrame:
-    """Per ``held_out`` subject and feature, the count and mean of all other subjects' values.
+def _sums_of_others(own: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Replace each subject's value ``name`` by the sum over all other subjects with its ``keys``.
 
-    A fold adds up the subjects before and after its own. Subtracting its own sum from the total
-    instead would let one wild reading leak into the fold through rounding.
+    Subtracting from the total would let one wild value leak into its own fold through rounding, so
+    the largest value is kept apart from the sum of the rest. ``own`` is stored, and the number of
+    keys does not grow with the data.
     """
-    own = (
+    keys, is_top = list(keys), F.col("subject") == F.col("top.subject")
+    top = F.max(F.struct(F.abs(name).alias("size"), "subject", F.col(name).alias("value")))
+    ranked = own.join(F.broadcast(own.groupBy(keys).agg(top.alias("top"))), keys)
+    rests = ranked.groupBy(keys).agg(F.sum(F.when(is_top, 0).otherwise(F.col(name))).alias("rest"))
+    others = F.col("rest") + F.when(is_top, 0).otherwise(F.col("top.value") - F.col(name))
+    return ranked.join(F.broadcast(rests), keys).withColumn(name, others).select(own.columns)
+
+
+def fold_feature_means(examples: DataFrame) -> DataFrame:
+    """Per ``held_out`` subject and feature, the count and mean of all other subjects' values."""
+    sums = (
         examples.selectExpr("subject", "posexplode_outer(features) AS (feature_no, value)")
-        .groupBy(F.col("subject").alias("held_out"), "feature_no")
-        .agg(F.count("value").alias("n"), F.sum("value").alias("total"))
-    )
-    earlier = Window.partitionBy("feature_no").rowsBetween(Window.unboundedPreceding, -1)
-    before, after = earlier.orderBy("held_out"), earlier.orderBy(F.desc("held_out"))
-    n, total = (
-        F.zeroifnull(F.sum(name).over(before)) + F.zeroifnull(F.sum(name).over(after))
-        for name in ("n", "total")
+        .groupBy("subject", "feature_no")
+        .agg(F.count("value").alias("n"), F.zeroifnull(F.sum("value")).alias("total"))
     )
-    return own.select(
-        "held_out", "feature_no", n.alias("n_observed"), F.try_divide(total, n).alias("mean")
+    for name in ("n", "total"):
+        sums = _sums_of_others(checkpointed(sums), ["feature_no"], name)
+    return sums.selectExpr(
+        "subject AS held_out", "feature_no", "n AS n_observed", "try_divide(total, n) AS mean"
     )
 
 
@@ -121,63 +115,103 @@ def leave_one_subject_out(
     classifier: str = "logistic",
     impute_scope: str = "all",
     progress_path: str | None = None,
-) -> list[Fold]:
-    """Train on all subjects but one and test on that one, for each. Needs two subjects.
+) -> DataFrame:
+    """Train on all subjects but one and test on that one, for each of two or more subjects.
 
-    ``impute_scope`` says where fill values come from: ``all`` readings, or only the fold's
-    ``train`` rows. Finished folds are noted under ``progress_path`` and not run again.
+    A fold's row has ``subject``, ``n_train``, ``n_test``, ``n_wrong``, ``test_error`` and the
+    ``mean_error`` of all folds, in which every subject counts the same. ``impute_scope`` says where
+    fill values come from: ``all`` readings, or only the fold's ``train`` rows. Finished folds are
+    noted under ``progress_path`` and not run again.
     """
     if classifier not in FITTERS or impute_scope not in IMPUTE_SCOPES:
         raise ValueError(f"Choose a classifier from {list(FITTERS)}, a scope from {IMPUTE_SCOPES}.")
-    sizes = examples.fold_sizes
-    if len(sizes) < 2:
-        return []
-    if classifier == "bayes" and impute_scope == "all":
-        wrong = count_errors(held_out_bayes_predictions(examples))
+    if not examples.has_folds:
+        errors = small_table(examples.spark, [], _ERRORS)
+    elif classifier == "bayes" and impute_scope == "all":
+        scored = held_out_bayes_predictions(examples)
+        errors = checkpointed(classification_error(scored, ["subject"]))
     else:
-        wrong = _fit_each_fold(examples, classifier, impute_scope, progress_path)
-    return [Fold(subject, examples.size - n, n, wrong[subject]) for subject, n in sizes.items()]
+        errors = _fit_each_fold(examples, classifier, impute_scope, progress_path)
+    return errors.select(
+        "subject",
+        (examples.size - F.col("n_test")).alias("n_train"),
+        *errors.columns[1:],
+        errors.agg(F.avg("test_error")).scalar().alias("mean_error"),
+    )
 
 
 def _fit_each_fold(
     examples: ExampleSet, classifier: str, impute_scope: str, progress_path: str | None
-) -> dict[int, int]:
+) -> DataFrame:
     spark = examples.spark
-    means = {subject: list(examples.fill_means) for subject in examples.fold_sizes}
     if impute_scope == "train":
-        for subject, at, _, mean in fold_feature_means(examples.rows).collect():
-            means[subject][at] = mean or 0.0
+        in_order = "sort_array(collect_list(struct(feature_no, zeroifnull(mean) AS mean))).mean"
+        by_fold = fold_feature_means(examples.rows).groupBy(F.col("held_out").alias("subject"))
+        folds = by_fold.agg(F.expr(in_order).alias("means"))
+    else:
+        folds = examples.rows.select("subject").distinct().withColumn("means", F.lit(None))
     if progress_path:
         run = {"classifier": classifier, "impute_scope": impute_scope}
         folders.claim_folder(spark, progress_path, {"examples": examples.fingerprint, **run})
 
-    def run_fold(subject: int) -> int:
-        note = progress_path and f"{progress_path}/subject{subject}.json"
+    def run_fold(fold: Row) -> list:
+        note = progress_path and f"{progress_path}/subject{fold.subject}.json"
         if note and folders.exists(spark, note):
-            return folders.read_json(spark, note)["n_wrong"]
-        train, test = holdout_split(features.impute_means(examples.rows, means[subject]), subject)
-        n_wrong = count_errors(FITTERS[classifier](train).predict(test))[subject]
+            return [fold.subject, *folders.read_json(spark, note).values()]
+        filled = features.impute_means(examples.rows, fold.means or examples.fill_means)
+        train, test = holdout_split(filled, fold.subject)
+        errors = classification_error(FITTERS[classifier](train).predict(test)).first()
         if note:
-            folders.write_json(spark, note, {"n_wrong": n_wrong})
-        return n_wrong
+            folders.write_json(spark, note, errors.asDict())
+        return [fold.subject, *errors]
+
+    results = scratch_folder(spark, "fold-errors")
+    for page in _pages(checkpointed(folds)):
+        rows = run_concurrently(spark, run_fold, page, examples.partitions)
+        small_table(spark, rows, _ERRORS).coalesce(1).write.parquet(results, "append")
+    return spark.read.schema(_ERRORS).parquet(results)
+
 
-    wrong = run_concurrently(spark, run_fold, examples.fold_sizes, examples.partitions)
-    return dict(zip(examples.fold_sizes, wrong, strict=True))
+def _pages(folds: DataFrame) -> Iterator[list[Row]]:
+    remaining = folds
+    while page := remaining.orderBy("subject").take(FOLDS_PER_PAGE):
+        yield page
+        remaining = folds.where(F.col("subject") > page[-1].subject)
 
 
 def held_out_bayes_predictions(examples: ExampleSet) -> DataFrame:
     """Every example with the label that naive Bayes predicts without its subject.
 
-    The model depends on sums alone, so one pass trains all folds and a second one scores them.
+    The model depends on sums alone, so one pass trains all folds into a table, which a second pass
+    meets by subject. A subject with many examples is cut into pieces that each get its model.
     """
     filled = examples.filled()
-    if len(examples.fold_sizes) < 2:
-        return filled.withColumn("predicted_label", F.col("label")).where(F.lit(False))
-    sums = class_sums(filled, F.col("subject"))
-    own = np.pad(np.stack(list(sums.values())), [(1, 1), (0, 0), (0, 0)])
-    others = own.cumsum(axis=0)[:-2] + own[::-1].cumsum(axis=0)[::-1][2:]
-    models = dict(zip(sums, map(bayes_from_sums, others), strict=True))
-    return filled.withColumn("predicted_label", predict_by_key(models, F.col("subject")))
+    scored = filled.withColumn("predicted_label", F.col("label"))
+    if not examples.has_folds:
+        return scored.where(F.lit(False))
+    own = checkpointed(class_sums(filled, ["subject"]))
+    sizes = own.groupBy("subject").agg(F.expr("bigint(sum(sums[0])) AS freq"))
+    sizes = sizes.withColumn("pieces", F.ceil(F.col("freq") / EXAMPLES_PER_TASK))
+
+    # A fold's model also has the labels that its own subject lacks.
+    labels = F.lit([label for (label,) in own.select("label").distinct().collect()])
+    grid = sizes.select("subject", "pieces", F.explode(labels).alias("label"))
+    sums = F.coalesce("sums", F.array_repeat(F.lit(0.0), len(examples.fill_means) + 1))
+    cells = grid.join(own, ["subject", "label"], "left").select(*grid.columns, F.posexplode(sums))
+    models = (
+        _sums_of_others(checkpointed(cells), ["label", "pos"], "col")
+        .groupBy(grid.columns)
+        .agg(F.expr("sort_array(collect_list(struct(pos, col))).col AS sums"))
+        .selectExpr("subject", "explode(sequence(0, pieces - 1)) AS piece", "label", "sums")
+    )
+
+    # The cached rows have a fixed order, so a task that is run again numbers them alike.
+    numbered = filled.withColumn("piece", F.monotonically_increasing_id())
+    dealt = lookup(numbered, sizes.drop("freq"), ["subject"], usage=sizes)
+    dealt = dealt.select(*filled.columns, F.expr("piece % pieces AS piece"))
+    paired = dealt.groupBy("subject", "piece").cogroup(models.groupBy("subject", "piece"))
+    schema = scored.withColumn("piece", F.lit(None).cast("long")).schema
+    return paired.applyInArrow(predict_from_sums, schema).drop("piece")
 
 
 def classification_error(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -189,27 +223,6 @@ def classification_error(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame
     )
 
 
-def count_errors(scored: DataFrame) -> dict[int, int]:
-    """The wrong predictions of each fold's subject."""
-    return dict(classification_error(scored, ["subject"]).select("subject", "n_wrong").collect())
-
-
-def mean_error(folds: Sequence[Fold]) -> float:
-    """Every subject counts the same, however many examples it has."""
-    return fmean(fold.test_error for fold in folds)
-
-
-def fold_table(spark: SparkSession, folds: Sequence[Fold]) -> DataFrame:
-    """One row per fold, each also carrying the mean error of all folds."""
-    overall = mean_error(folds) if folds else None
-    return small_table(
-        spark,
-        [(*fold, fold.test_error, overall) for fold in folds],
-        "subject bigint, n_train bigint, n_test bigint, n_wrong bigint, "
-        "test_error double, mean_error double",
-    )
-
-
 def confusion(scored: DataFrame) -> DataFrame:
     """Counts by true and predicted label, with the error per true label and over all rows."""
     counts = checkpointed(scored.groupBy("label", "predicted_label").agg(F.count("*").alias("n")))

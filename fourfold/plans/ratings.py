@@ -81,7 +81,7 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         " AS (axis, id, other_cluster)",
         "score",
     )
-    return blocks.cluster_profiles(sides, ["axis", "id", "other_cluster"])
+    return blocks.cluster_profiles(sides, ["axis", "id", "other_cluster"]).drop("ss")
 
 
 def assign_users(spark: SparkSession, data_dir: str) -> DataFrame:

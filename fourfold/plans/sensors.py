@@ -4,6 +4,7 @@ An example is a reading of a known subject doing a studied activity. Unless a qu
 its gaps are filled with means over all readings.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +30,20 @@ def _saved_model(spark: SparkSession, data_dir: str, kind: str) -> tuple[Activit
 
 def _validated(spark: SparkSession, data_dir: str, kind: str, scope: str = "all") -> DataFrame:
     with ExampleSet(_readings(spark, data_dir)) as examples:
-        return validation.fold_table(spark, validation.leave_one_subject_out(examples, kind, scope))
+        return validation.leave_one_subject_out(examples, kind, scope)
 
 
 def activity_validation_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic classifier's error on each held-out subject of the sensor logs."""
-    return jobs.validate_files(spark, *as_text_files(spark, data_dir, "sensor_lines"))
+    folds = jobs.validate_files(spark, *as_text_files(spark, data_dir, "sensor_lines"))
+    return folds.drop("fill_means")
+
+
+def activity_validation_subjects(
+    spark: SparkSession, data_dir: str, subjects: Sequence[int] = range(101, 108)
+) -> DataFrame:
+    """The same among chosen subjects only, with the means of all logs that filled their gaps."""
+    return jobs.validate_files(spark, *as_text_files(spark, data_dir, "sensor_lines"), subjects)
 
 
 def select_channels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,25 +117,22 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 @contextmanager
 def sorted_out(parsed: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The accepted and the rejected rows, both from a single reading of the text."""
+    """The accepted and the rejected rows, from a single, cached reading of one batch of text."""
     slim = parsed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
     with cached(slim):
         yield accepted(slim), rejected(slim)
 
 
-@contextmanager
-def screened(
-    parsed: DataFrame, quarantine_path: str, strict: bool = False
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Write the bad lines to a quarantine table; yield the typed rows and that table.
+def screened(parsed: DataFrame, quarantine_path: str, strict: bool = False) -> DataFrame:
+    """Write the bad lines to a quarantine table and return the typed rows of the good ones.
 
-    With ``strict``, any bad line raises ``BadLinesError`` once the quarantine is written.
+    Nothing is cached, so each use of those rows reads the text again. With ``strict``, any bad line
+    raises ``BadLinesError`` once the quarantine is written.
     """
-    with sorted_out(parsed) as (records, bad_lines):
-        quarantine = build_once(parsed.sparkSession, quarantine_path, lambda: bad_lines)
-        if strict and (example := quarantine.first()):
-            raise BadLinesError(
-                f"{quarantine.count()} bad line(s), such as one with a bad {example.reason} in "
-                f"{example.file_name}. They are listed in {quarantine_path}."
-            )
-        yield records, quarantine
+    quarantine = build_once(parsed.sparkSession, quarantine_path, lambda: rejected(parsed))
+    if strict and (example := quarantine.first()):
+        raise BadLinesError(
+            f"{quarantine.count()} bad line(s), such as one with a bad {example.reason} in "
+            f"{example.file_name}. They are listed in {quarantine_path}."
+        )
+    return accepted(parsed)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fourfold.execution import cached
 from fourfold.functions.numbers import all_present, is_finite
-from fourfold.operators.blocks import BLOCK_KEYS, Clusters, attach_clusters
+from fourfold.operators.blocks import BLOCK_KEYS, Clusters, attach_clusters, oversized_axes
 from fourfold.operators.moments import SUMMARY_SCHEMA, describe, merge_summaries, partial_summaries
 from fourfold.sources.commits import Commit, Table
 from fourfold.sources.tables import SCHEMAS
@@ -20,10 +20,11 @@ def start_block_means(
     ratings: DataFrame, output: str, clusters: Clusters, every: str | None = None
 ) -> StreamingQuery:
     """Add each rating to its block. Those without a block or a finite score are set aside."""
+    oversized = oversized_axes(clusters)
 
     def write_batch(batch: DataFrame, commit: Commit) -> None:
         used = all_present(*BLOCK_KEYS, "score") & is_finite("score")
-        with cached(attach_clusters(batch, clusters, how="left")) as tagged:
+        with cached(attach_clusters(batch, clusters, "left", oversized)) as tagged:
             commit.write(SET_ASIDE, tagged.where(~used))
             added = partial_summaries(tagged, BLOCK_KEYS, "score")
             summaries = commit.log.latest(BLOCKS).unionByName(added)

@@ -2,13 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fourfold.execution import small_table
 from fourfold.jobs.activity import select_model, train_model, validate_files, write_examples
 from fourfold.jobs.activity_model import ActivityModel, forest_nodes
 from fourfold.operators import features, validation
 from fourfold.operators.classifiers import FITTERS, LinearClassifier, fit_logistic
-from fourfold.operators.validation import ExampleSet, Fold, leave_one_subject_out, mean_error
+from fourfold.operators.validation import ExampleSet, leave_one_subject_out
 from fourfold.plans import sensors
 from fourfold.sources.sensor_layout import ACTIVITIES, FEATURES
 from tests.support import INF, NAN, rows_of, sensor_line, write_files
@@ -63,10 +64,6 @@ def test_a_split_loses_nothing_and_shares_no_subject(gappy):
     assert validation.union_groups([train, test, test]).count() == 6
 
 
-def test_every_fold_counts_the_same():
-    assert mean_error([Fold(1, 4, 2, 1), Fold(2, 2, 4, 0)]) == 0.25
-
-
 def test_the_lowest_label_wins_a_tie(spark):
     classifier = LinearClassifier(np.array([3, 8]), np.ones(2), np.zeros(2), np.ones((2, 31)))
     rows = small_table(spark, [[[0.3] * 31]], "features array<double>")
@@ -123,14 +120,44 @@ def test_the_forest_repeats_and_lists_whole_trees(spark, tmp_path):
     assert [depth(tree, 0) for tree in range(3)] == [4, 4, 4] and not nodes
 
 
+def test_the_forest_ignores_the_files_and_the_cores(spark, medium_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(validation, "EXAMPLES_PER_TASK", 500)
+    readings, forests = spark.read.parquet(f"{medium_tables}/sensor_readings.parquet"), []
+    for files, cores in ((1, 2), (3, 2), (3, 64)):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        folder = f"{tmp_path}/{files}-{cores}"
+        readings.repartition(files).write.parquet(f"{folder}/readings")
+        train_model(spark.read.parquet(f"{folder}/readings"), folder, "forest")
+        forests.append(rows_of(forest_nodes(spark, folder)))
+    assert forests[0] == forests[1] == forests[2]
+
+
 @pytest.mark.parametrize(
     ("kind", "scope"), [("logistic", "train"), ("bayes", "all"), ("bayes", "train")]
 )
-def test_no_fold_learns_from_its_own_subject(spark, kind, scope):
+def test_no_fold_learns_from_its_own_subject(spark, monkeypatch, kind, scope):
+    monkeypatch.setattr(validation, "FOLDS_PER_PAGE", 2)
+    monkeypatch.setattr(validation, "EXAMPLES_PER_TASK", 30)
     rows = [row for row in sessions() if row[1] != 9 or row[0] == 2]
     with ExampleSet(readings_of(spark, rows)) as examples:
         folds = leave_one_subject_out(examples, kind, scope)
-    assert folds == [Fold(1, 60, 24, 0), Fold(2, 48, 36, 12), Fold(3, 60, 24, 0)]
+    # Every fold counts the same towards the mean error, whatever its size.
+    expected = [(1, 60, 24, 0, 0), (2, 48, 36, 12, 1 / 3), (3, 60, 24, 0, 0)]
+    assert rows_of(folds) == [pytest.approx((*fold, 1 / 9)) for fold in expected]
+
+
+def test_the_number_of_subjects_has_no_limit(spark, tmp_path):
+    rows = sessions(subjects=range(10_050), activities=(2, 9), each=1)
+    readings = readings_of(spark, rows).withColumn("reading_id", F.monotonically_increasing_id())
+    readings.write.parquet(f"{tmp_path}/sensor_readings.parquet")
+    tables = str(tmp_path)
+    for fit in (sensors.activity_logistic_fit, sensors.activity_bayes_fit):
+        assert set(rows_of(fit(spark, tables), "label", "n_examples")) == {(1, 10_050), (7, 10_050)}
+    assert not sensors.activity_forest_fit(spark, tables).isEmpty()
+    folds = rows_of(sensors.activity_bayes_validation(spark, tables))
+    assert folds == [(subject, 20_098, 2, 0, 0, 0) for subject in range(10_050)]
+    confusion = sensors.activity_confusion(spark, tables)
+    assert rows_of(confusion) == [(1, 1, 10_050, 0, 0), (7, 7, 10_050, 0, 0)]
 
 
 def test_a_single_subject_gives_no_folds(spark, tmp_path):
@@ -170,9 +197,10 @@ def test_the_job_reruns_only_unfinished_folds_of_the_chosen_subjects(spark, tmp_
     monkeypatch.setitem(FITTERS, "logistic", stop_once_at_the_last_subject)
     with pytest.raises(InterruptedError):
         validate_files(spark, files, output, subjects=[1, 2, 3])
-    folds = validate_files(spark, files, output, subjects=[1, 2, 3])
+    folds = validate_files(spark, files, output, subjects=[3, 1, 2, 1])
     assert sorted(held_out) == [1, 2, 3, 3]
-    assert rows_of(folds) == [(subject, 72, 36, 0, 0.0, 0.0) for subject in (1, 2, 3)]
+    means = pytest.approx(np.mean(sessions(subjects=(1, 2, 3, 4)), axis=0)[2:], abs=1e-9)
+    assert rows_of(folds) == [(subject, 72, 36, 0, 0.0, 0.0, means) for subject in (1, 2, 3)]
 
 
 def test_model_selection_on_held_out_subjects(spark, medium_tables, tmp_path):
@@ -184,6 +212,20 @@ def test_model_selection_on_held_out_subjects(spark, medium_tables, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/fold_errors").count() == 3 * summary["bayes"].n_folds
 
 
+def test_the_logistic_fit_nears_the_least_loss_and_predicts_well(spark, medium_tables):
+    weights = np.zeros((len(ACTIVITIES), len(FEATURES)))
+    for label, feature, _, value in sensors.activity_logistic_fit(spark, medium_tables).collect():
+        weights[label, FEATURES.index(feature)] = value
+    examples = sensors.activity_examples(spark, medium_tables).collect()
+    labels = np.array([example.label for example in examples])
+    scores = np.array([example.features for example in examples]) @ weights.T
+    losses = np.logaddexp.reduce(scores[:, np.unique(labels)], axis=1) - np.choose(labels, scores.T)
+    # No loss is below 0, so this is within 0.2 of the least.
+    assert losses.mean() < 0.2
+    predictions = sensors.activity_logistic_predict(spark, medium_tables).dropna()
+    assert validation.classification_error(predictions).first().test_error < 0.15
+
+
 def test_predictions_follow_from_the_listed_coefficients(spark, odd_tables):
     weights = {}
     listed = sensors.activity_logistic_fit(spark, odd_tables)
@@ -201,6 +243,7 @@ def test_predictions_follow_from_the_listed_coefficients(spark, odd_tables):
     ("query", "bound"),
     [
         (sensors.activity_validation_from_files, 0.55),
+        (sensors.activity_validation_subjects, 0.55),
         (sensors.activity_validation_leak_free, 0.55),
         (sensors.activity_forest_validation, 0.9),
     ],

@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -6,9 +8,10 @@ from fourfold.execution import small_table
 from fourfold.jobs.coclustering import add_newcomers, cocluster_files, load_model, save_model
 from fourfold.operators import coclustering
 from fourfold.operators.block_scoring import recommend
-from fourfold.operators.blocks import Axis, Blocks, init_clusters
+from fourfold.operators.blocks import Axis, Blocks, attach_clusters, init_clusters, reassign
 from fourfold.operators.coclustering import cocluster, refine
 from fourfold.operators.rating_matrix import Assignment, RatingMatrix
+from fourfold.sources.tables import write_result
 from tests.support import final_plan, rows_of, write_files
 
 TASTES = [[5, 4, 1, 1], [4, 5, 2, 1], [1, 2, 5, 4], [1, 1, 4, 5]]
@@ -75,6 +78,17 @@ def test_worked_example_finds_the_two_tastes(taste_model):
     assert [step.n_moved for step in taste_model.trace] == [0, 1, 1] + [0] * 18
 
 
+@pytest.mark.parametrize("offset", [0, 10**9])
+def test_errors_survive_a_large_shift_of_the_scores(spark, offset):
+    ratings = ratings_of(spark, [(user, item, score + offset) for user, item, score in TASTE_ROWS])
+    one_block = clusters_of(spark, [0] * 4, [0] * 4)
+    with RatingMatrix(ratings) as matrix:
+        model = refine(matrix, one_block, (1, 1), iterations=1)
+    assert [step.sq_error for step in model.trace] == pytest.approx([45.75] * 3)
+    moves = reassign(attach_clusters(ratings, one_block), Axis.USER, (1, 1))
+    assert moves.agg(F.sum("new_error")).first()[0] == pytest.approx(45.75)
+
+
 def test_training_outlives_its_cached_ratings(spark, monkeypatch):
     def lose_caches_first(*arguments, move=coclustering.best_clusters):
         spark.catalog.clearCache()
@@ -117,6 +131,32 @@ def test_a_hot_user_spans_partitions_and_no_rating_is_shuffled(spark, skewed_row
     assert "Exchange hashpartitioning" not in plan.split("InMemoryRelation")[0]
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_beyond_the_budget_only_partial_sums_are_shuffled(spark, skewed_rows, broadcast_budget):
+    broadcast_budget(0)
+    start = clusters_of(spark, [0] * 60, [0] * 60)
+    assignments = {axis: Assignment(table, 60) for axis, table in start.items()}
+    with RatingMatrix(ratings_of(spark, skewed_rows)) as matrix:
+        matrix.profiles(Axis.USER, assignments).collect()
+        plan = final_plan(matrix.profiles(Axis.USER, assignments))
+    above, below = plan.split("InMemoryRelation")[0].split("partial_sum(n", 1)
+    assert "Exchange hashpartitioning" in above and "Exchange" not in below
+
+
+@pytest.mark.usefixtures("all_partitions")
+def test_one_scan_feeds_both_salted_joins(spark, skewed_rows, broadcast_budget, tmp_path):
+    ratings = write_result(ratings_of(spark, skewed_rows), f"{tmp_path}/ratings")
+    clusters = clusters_of(spark, range(60), range(59))
+    expected = rows_of(attach_clusters(ratings, clusters))
+    broadcast_budget(0)
+    tagged = attach_clusters(ratings, clusters)
+    plan = final_plan(tagged)
+    assert rows_of(tagged) == expected and plan.count("FileScan") == 1
+    assert re.findall(r"SortMergeJoin \[(\w+)#\w+, _salt", plan) == ["item_id", "user_id"]
+    placed = tagged.select("item_id", F.spark_partition_id()).collect()
+    assert len({partition for item, partition in placed if item == 0}) > 2
+
+
 @pytest.mark.parametrize("users", [[0, 0, 1], [0, 0, 1, 2]], ids=["missing", "off the grid"])
 def test_a_bad_start_is_refused(spark, users):
     with RatingMatrix(ratings_of(spark, TASTE_ROWS)) as matrix, pytest.raises(ValueError):
@@ -169,6 +209,16 @@ def test_newcomers_are_added_once_and_are_no_evidence(spark, taste_model, tmp_pa
         assert labels_of(clusters) == [[0, 0, 1, 1, 1], [0, 0, 1, 1, 0]]
 
 
+def test_newcomers_leave_the_stored_schema_as_it_is(spark, tmp_path):
+    files, output = write_files(tmp_path / "in", {"r.txt": "1::1::5\n"}), f"{tmp_path}/out"
+    model = cocluster_files(spark, files, output, (1, 1), iterations=1)
+    add_newcomers(ratings_of(spark, [(2, 1, 4), (1, 2, 3)]), output)
+    for axis, table in load_model(spark, output)[0].items():
+        assert rows_of(table, axis.id, "start_cluster") == [(1, 0), (2, None)]
+        for path in table.inputFiles():
+            assert spark.read.parquet(path).dtypes == table.dtypes == model.clusters[axis].dtypes
+
+
 @pytest.mark.parametrize(("top", "budget"), [(10, 10**6), (70, 10**6), (10, 200)])
 def test_recommendations_match_brute_force_for_heavy_raters(spark, broadcast_budget, top, budget):
     chance = np.random.default_rng(5)
