@@ -73,7 +73,7 @@ class Blocks:
 
     @classmethod
     def from_sums(cls, sums: DataFrame, shape: Shape) -> "Blocks":
-        """Add up rows of ``user_cluster``, ``item_cluster``, ``n``, ``total`` and centred ``ss``."""
+        """Add up rows of ``user_cluster``, ``item_cluster``, ``n``, ``total`` and ``ss``."""
         by_block = sums.groupBy(*BLOCK_KEYS).agg(
             F.expr("sum(n) AS n"),
             F.expr("sum(total) / sum(n) AS mean"),

@@ -44,14 +44,14 @@ class CommitLog:
         self._attempts: dict[int, list[str]] = defaultdict(list)
         for name in folders.list_names(spark, path):
             self._attempts[int(name.rpartition("-")[0])].append(f"{path}/{name}")
-        # Markers are looked for only when a version is needed, so an old log opens with one listing.
+        # Markers are sought only when a version is needed, so an old log opens with one listing.
         self._folders: dict[int, str | None] = {}
 
     def _folder(self, version: int) -> str | None:
         if version not in self._folders:
             attempts = self._attempts.get(version, ())
-            finished = (path for path in attempts if folders.exists(self.spark, f"{path}/{_MARKER}"))
-            self._folders[version] = next(finished, None)
+            marked = (path for path in attempts if folders.exists(self.spark, f"{path}/{_MARKER}"))
+            self._folders[version] = next(marked, None)
         return self._folders[version]
 
     def __contains__(self, version: int) -> bool:

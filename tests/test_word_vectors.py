@@ -132,7 +132,7 @@ def test_the_lagged_trace_ends_at_the_first_cost_that_is_not_finite(spark, tmp_p
     lines.withColumn("line_id", F.monotonically_increasing_id()).write.parquet(
         f"{tmp_path}/corpus_lines.parquet"
     )
-    start = small_table(spark, [("a", [1e40] * 50, 0.0, [1e40] * 50, 0.0)], SCHEMAS["vector_starts"])
+    start = small_table(spark, [("a", *[[1e40] * 50, 0.0] * 2)], SCHEMAS["vector_starts"])
     start.write.parquet(f"{tmp_path}/vector_starts.parquet")
     cost = pytest.approx(0.03**0.75 * 5e81**2)
     trace = vectors.word_vectors_lagged_trace(spark, str(tmp_path))
