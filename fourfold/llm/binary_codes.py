@@ -7,7 +7,7 @@ import numpy as np
 
 ROTATION_BITS = 64
 _ITERATIONS = 20
-# Rotations learned from one sample can coincide. Further ones stay random, and so always add recall.
+# Rotations learned from one sample can coincide. Further ones stay random, which always helps.
 _MOST_LEARNED = 32
 # Centring balances the bits but widens angles; this length bounds the widening for unit vectors.
 _LONGEST_CENTRE = 0.5

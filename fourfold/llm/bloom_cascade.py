@@ -1,4 +1,4 @@
-"""A cascade of Bloom filters that is exact over a known universe of keys (Larisch and others, 2017).
+"""A Bloom filter cascade that is exact over a known universe of keys (Larisch and others, 2017).
 
 The first level holds the listed keys. The second holds the universe's keys that the first takes for
 listed, the third the listed keys that the second takes for those, and so on until none is left.

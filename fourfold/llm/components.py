@@ -38,8 +38,7 @@ def summarise_links(
     np.add.at(links, places[left], copies[right])
     np.add.at(links, places[right], copies[left])
     roots = distinct[_smallest_reachable(len(distinct), places[left], places[right])]
-    linked = links > 0
-    return pa.record_batch({"node": distinct[linked], "root": roots[linked], "links": links[linked]})
+    return pa.record_batch({"node": distinct, "root": roots, "links": links}).filter(links > 0)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

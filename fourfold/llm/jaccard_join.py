@@ -36,7 +36,7 @@ def jaccard_groups(
 ) -> DataFrame:
     """Link the documents whose sets of ``width``-word shingles reach a Jaccard ``threshold``.
 
-    Every row gets ``doc_id``, ``row_key``, ``n_shingles``, ``n_links`` (other rows linked directly),
+    Every row gets ``doc_id``, ``row_key``, ``n_shingles``, ``n_links`` (rows linked directly),
     ``component_id`` (the least id that links reach) and ``kept``, true for the row with that id.
 
     A null or blank text has no shingles and links with nothing. Repeated rows are linked copies and
@@ -80,7 +80,7 @@ def _paths(docs: DataFrame, nodes: DataFrame, width: int, least: Fraction) -> Da
     """The nodes that may still link, each with its ``path``.
 
     A step has the ``token``, its number of ``holders``, its ``weight`` in shingles and the weight
-    ``left`` from there on. Shingles that no other node holds come before all steps and are left out.
+    ``left`` from there on. Shingles that no other node holds come first and are left out.
     """
 
     def sets_of(texts: pa.Array) -> pa.Array:

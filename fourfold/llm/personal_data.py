@@ -60,7 +60,7 @@ def is_social_security_number(found: str) -> bool:
 class Recognizer:
     """One kind of personal data.
 
-    ``pattern`` proposes leftmost non-overlapping spans, and those that fail ``validate`` are dropped
+    ``pattern`` proposes leftmost non-overlapping spans; those that fail ``validate`` are dropped
     without a retry. ``trigger`` is a cheap RE2 pattern that every text with a valid span matches.
     A span starts at ``score``, gains if a ``context`` word is near and loses if a doubting one is.
     """
@@ -142,7 +142,7 @@ RECOGNIZERS = (
 def personal_spans(
     text: Column | str, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.4
 ) -> Column:
-    """The spans that reach ``min_score``: ``kind``, ``start`` and ``end`` in code points, ``score``.
+    """The spans from ``min_score`` up: ``kind``, ``start`` and ``end`` in code points, ``score``.
 
     They are ordered by start and then as the recognizers are. At the default score every confirmed
     span stays, except a social security number that no context word supports.

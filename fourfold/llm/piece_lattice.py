@@ -14,7 +14,7 @@ import numpy as np
 from fourfold.llm.arrays import mix, offsets, run_bounds
 from fourfold.llm.suffix_array import stable_order
 
-# Piece 0 is any unknown character. It also stands before each stretch, since nothing merges with it.
+# Piece 0 is any unknown character. It also stands before each stretch, as nothing merges with it.
 UNKNOWN = 0
 _UNKNOWN_PENALTY = 10
 _MEMO_SLOTS = 1 << 21
@@ -57,7 +57,7 @@ def relax(
 
 
 class BestScore:
-    """The Viterbi rule. A position's state is the best score up to it; ties go to the lower piece."""
+    """The Viterbi rule. A position's state is its best score; ties go to the lower piece."""
 
     def __init__(self, scores: np.ndarray):
         self._scores = scores.copy()

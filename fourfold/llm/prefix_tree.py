@@ -42,7 +42,7 @@ class _Branch:
 
 
 class PrefixTree:
-    """The sets of one block. A set's ``path`` lists its tokens, rarest first, with their weights."""
+    """The sets of one block. A set's ``path`` lists its tokens, rarest first, with weights."""
 
     def __init__(self, rows: pa.Table, threshold: Fraction):
         self._sets = sets = _Sets(rows)

@@ -21,7 +21,8 @@ sizes AS (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
 common AS (
     SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n
-    FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id GROUP BY 1, 2),
+    FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
+    GROUP BY 1, 2),
 links AS MATERIALIZED (
     SELECT a, b FROM common JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * common.n >= 75 * (x.n + y.n - common.n)),

@@ -138,7 +138,8 @@ def _reply(bucket: pa.Table) -> pa.Table:
     """Tell each batch the slots of its shingles that another batch holds too."""
     bounds, slots = byte_parts(bucket["slots"])
     slots, keys = slots.view(np.uint16), byte_parts(bucket["keys"])[1].view(np.uint32)
-    packed = np.sort(keys.astype(np.uint64) << np.uint64(32) | np.arange(len(keys), dtype=np.uint64))
+    places = np.arange(len(keys), dtype=np.uint64)
+    packed = np.sort(keys.astype(np.uint64) << np.uint64(32) | places)
     is_shared = np.zeros(len(keys), bool)
     is_shared[packed[_repeated(packed >> np.uint64(32))].astype(np.uint32)] = True
     is_shared &= slots != _SEVERAL

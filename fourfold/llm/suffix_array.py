@@ -1,7 +1,5 @@
 """Finding all occurrences of many short patterns with a suffix array."""
 
-import math
-
 import numpy as np
 
 from fourfold.llm.arrays import ranges, run_bounds

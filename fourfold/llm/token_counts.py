@@ -48,7 +48,7 @@ class WordPieceCounter:
 
     @classmethod
     def load(cls, path: str) -> "WordPieceCounter":
-        """Read a SentencePiece ``.model``, or a list of pieces in which ``##`` marks continuations."""
+        """Read a SentencePiece ``.model``, or a list of pieces with ``##`` on continuations."""
         if path.endswith(".model"):
             model = PieceModel.load(path)
             pieces = [model.texts[at] for at in model.ids_of(NORMAL)]
@@ -102,7 +102,7 @@ def count_tokens(docs: DataFrame, counter: WordPieceCounter) -> DataFrame:
         chunks = cut_chunks(texts)
         counts = np.zeros((len(COUNTS), len(chunks.distinct)), np.int64)
         for start in range(0, len(chunks.distinct), 1 << 16):
-            split = [_WORD.findall(chunk) for chunk in chunks.distinct.slice(start, 1 << 16).tolist()]
+            split = list(map(_WORD.findall, chunks.distinct.slice(start, 1 << 16).tolist()))
             pieces = np.array([count_word(word) for words in split for word in words], np.int64)
             owners = np.repeat(np.arange(len(split)), [len(words) for words in split]) + start
             for total, each in zip(counts, (1, np.maximum(pieces, 1), pieces == 0), strict=True):

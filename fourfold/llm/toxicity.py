@@ -33,7 +33,7 @@ from fourfold.llm.documents import balanced, id_and_text, whole_text
 from fourfold.llm.words import Words, find_words
 from fourfold.operators.lookup import lookup
 
-# A token's features are its whole lower-case word and its first few bytes, hashed to this many bits.
+# A token's features are its lower-case word and its first few bytes, hashed to this many bits.
 _FEATURE_BITS = 22
 _STEM_BYTES = (4, 5, 6, 7)
 _IS_WORD_BYTE = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])

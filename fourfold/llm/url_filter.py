@@ -35,7 +35,7 @@ def _rule(host: Column, path: Column, verdict: Column) -> Column:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
-    """For every row of ``page_id`` and ``url``: ``host``, ``path``, the ``rule`` and the ``verdict``.
+    """For every row of ``page_id`` and ``url``: ``host``, ``path``, ``rule`` and ``verdict``.
 
     ``rules`` has ``verdict`` (allow or block), ``host`` and ``path``. A rule fits its host and all
     subdomains if the URL's path starts with its own. The longest fitting rule wins; ties go to the

@@ -10,8 +10,8 @@ from fourfold.execution import small_table
 
 # Names that the operators use inside or return, which an input may have too.
 CLASHING = (
-    "best blob count digest holder host kept n_hit n_links n_tokens node path piece_ids row row_key "
-    "score size spans start verdict words _salt"
+    "best blob count digest holder host kept n_hit n_links n_tokens node path piece_ids row "
+    "row_key score size spans start verdict words _salt"
 ).split()
 
 ODD_TEXTS = [
@@ -37,7 +37,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def odd_rows(*texts: str) -> list[tuple]:
-    """The texts and the odd ones under ids from 0, then a repeated row, a reused id and null ids."""
+    """The texts and the odd ones, numbered; then a repeated row, a reused id and null ids."""
     rows = list(enumerate([*texts, *ODD_TEXTS]))
     return [*rows, rows[0], (1, "another text under a used id"), (None, texts[0]), (None, None)]
 

@@ -20,7 +20,7 @@ def test_every_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path):
     # The insults, the benchmark item and the password are made up for the test.
     clean = [(at, prose(60, at)) for at in range(60)] + list(enumerate(ODD_TEXTS, 60))
     clean += [(None, prose(60, 70)), (0, prose(60, 71)), (72, prose(50_000, 72))]
-    toxic = [(at, f"gnarf {prose(30, at)} gnarf {prose(30, 2 * at)} gnarf") for at in range(100, 120)]
+    toxic = [(at, f"gnarf {prose(30, at)} gnarf {prose(30, -at)} gnarf") for at in range(100, 120)]
     copies = [clean[1], (200, clean[2][1]), (201, f"{clean[3][1]} more"), (None, clean[4][1])]
     leaking = [(300, f"{prose(40, 300)} {prose(15, 301)}")]
     docs = [*clean, *toxic, *copies, *leaking, (400, "my password: hunter22 is safe")]

@@ -53,7 +53,7 @@ def test_a_hot_group_is_tiled_and_every_link_counted_once(spark):
 
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [None, 1.0], [NAN, 1.0], [INF, 1.0]] * 2
-    rows = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300]), (None, [2.0, 2.1])]
+    rows = [(20, [1e300, 1e300]), *[(21, [1e-300, 1e-300])] * 2, (None, [2.0, 2.1])]
     rows += [(22, [1.0, 1.0, 0.0]), (23, [-1.0, -1.0]), (24, [3.0]), (25, [0.5]), (26, [-1.0])]
     expected = [(None, 3, 20, False), *((at, 0, at, True) for at in range(12)), (20, 3, 20, True)]
     expected += [(21, 3, 20, False)] * 2 + [(22, 0, 22, True), (23, 0, 23, True)]

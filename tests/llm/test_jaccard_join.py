@@ -13,7 +13,8 @@ from tests.support import rows_of
 def brute_force(rows: list[tuple], width: int, threshold: str) -> list[tuple]:
     def shingle_set(text: str | None) -> set:
         words = (text or "").encode().lower().split()
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
+        starts = range(max(len(words) - width + 1, bool(words)))
+        return {tuple(words[at : at + width]) for at in starts}
 
     sets, least = [shingle_set(text) for _, text in rows], Fraction(threshold)
     links = [

@@ -28,7 +28,9 @@ def test_the_suffix_array_finds_every_occurrence(text, patterns):
     index = SuffixArray(np.array(symbols(text + "0")), 7)
     found = index.occurrences(np.array([symbols(pattern.ljust(7, "0")) for pattern in patterns]))
     assert sorted(zip(*found, strict=True)) == [
-        (at, match.start()) for at, p in enumerate(patterns) for match in re.finditer(f"(?={p})", text)
+        (at, match.start())
+        for at, pattern in enumerate(patterns)
+        for match in re.finditer(f"(?={pattern})", text)
     ]
 
 
@@ -49,7 +51,8 @@ def test_a_unigram_model_gets_the_best_scoring_path(spark, tmp_path, with_bytes)
         return bytes([number << 3 | 2, len(content)]) + content
 
     def piece(text: str, score: float, kind: int) -> bytes:
-        return field(1, field(1, text.encode()) + b"\x15%b\x18%c" % (np.float32(score).tobytes(), kind))
+        numbers = b"\x15%b\x18%c" % (np.float32(score).tobytes(), kind)
+        return field(1, field(1, text.encode()) + numbers)
 
     # A made-up model: pieces with random scores, then the trainer's and the normaliser's settings.
     draw = random.Random(5)

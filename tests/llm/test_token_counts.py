@@ -15,7 +15,7 @@ pieces = st.sets(st.text("abc", min_size=1, max_size=4), max_size=14)
 def test_the_automaton_equals_greedy_longest_matching(beginning, continuing, word):
     count, rest = 0, word
     while rest:
-        fitting = [piece for piece in (continuing if count else beginning) if rest.startswith(piece)]
+        fitting = list(filter(rest.startswith, continuing if count else beginning))
         count, rest = (count + 1, rest[max(map(len, fitting)) :]) if fitting else (0, "")
     assert WordPieceCounter(beginning, continuing).count_word(word) == count
 
@@ -32,7 +32,8 @@ def test_counts_equal_the_tokenizers_librarys(spark, small_tables):
         return in_order((at, len(set(e.word_ids)), len(e), e.ids.count(0)) for at, e in encoded)
 
     rows = odd_rows(prose(50_000, 0), "«Quoted» $5 a+b—c")
-    assert rows_of(count_tokens(documents(spark, rows), WordPieceCounter.load(path))) == expected(rows)
+    counts = count_tokens(documents(spark, rows), WordPieceCounter.load(path))
+    assert rows_of(counts) == expected(rows)
     texts = rows_of(queries.read_table(spark, small_tables, "documents"), "doc_id", "text")
     assert rows_of(queries.word_piece_counts(spark, small_tables)) == expected(texts)
 

@@ -66,7 +66,8 @@ def test_spans_are_code_points_of_the_whole_text(spark, model):
 def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark, model):
     rows = odd_rows(toxic := insulting(50, 500), prose(50, 501))
     scores = rows_of(score_toxicity(documents(spark, rows), model), "doc_id", "score")
-    assert [(at, score >= 0.5) for at, score in scores] == in_order((a, t == toxic) for a, t in rows)
+    expected = in_order((at, text == toxic) for at, text in rows)
+    assert [(at, score >= 0.5) for at, score in scores] == expected
     assert all(0 <= score <= 1 for _, score in scores)
     clean = documents(spark, [row for row in rows if row[1] != toxic])
     assert rows_of(drop_toxic(documents(spark, rows), model)) == rows_of(clean)

@@ -40,7 +40,7 @@ def test_a_cascade_of_several_levels_is_exact_and_small(spark):
 def test_odd_urls_need_no_join(spark):
     urls = [
         *(None, "", "net/", "://", "http://net", "http://NET/", "http://a.net?x=/", "x://anet/"),
-        *("https://WWW.Example.NET/en/1?a#b", "http://example.net/EN/", "http://example.net:80/en/"),
+        *("ftp://WWW.Example.NET/en/1?a#b", "http://example.net/EN/", "http://example.net:80/en/"),
         *("http://É.example.com/de/#x", "http://example.com/de", "http://a.org/fr/\n://b.net/"),
         f"http://{'a.' * 50_000}example.net/en/{'b' * 100_000}",
     ]
