@@ -75,13 +75,17 @@ def find_contamination(
 
     places = _places(id_and_text(docs), sorted(widths) or [shingle])
     block_of = F.pmod(F.xxhash64("item_id", "phrase"), F.lit(blocks))
-    indexes = (_prefix_index(windows.where(block_of == at), places, shingle) for at in range(blocks))
-    hits = reduce(DataFrame.union, (_hits(places, index, window - shingle + 1) for index in indexes))
-    reports = hits.groupBy("doc_id", "row_key", "n_words").agg(
-        merged(F.collect_set("span")).alias("spans"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+    indexes = (_prefix_index(windows.where(block_of == b), places, shingle) for b in range(blocks))
+    candidates = reduce(DataFrame.union, (_candidates(places, index) for index in indexes))
+    # Verifying inside the aggregate keeps the per-word code small enough to be compiled.
+    hits = F.collect_set(F.when(_is_contained(), F.struct("start", "end", "item_ids")))
+    reports = candidates.groupBy("doc_id", "row_key", "n_words").agg(hits.alias("hits"))
+    return (
+        reports.withColumn("spans", merged(F.col("hits")))
+        .withColumn("n_hit", covered_length(F.col("spans")))
+        .withColumn("item_ids", F.sort_array(F.array_distinct(F.flatten("hits.item_ids"))))
+        .drop("hits")
     )
-    return reports.withColumn("n_hit", covered_length(F.col("spans")))
 
 
 def _windows(benchmark: DataFrame, window: int, shingle: int, share: Fraction) -> DataFrame:
@@ -134,34 +138,34 @@ def _prefix_index(windows: DataFrame, places: DataFrame, shingle: int) -> DataFr
     return stored(index.where(F.isnotnull("count")).drop("count"), "prefix-index")
 
 
-def _hits(places: DataFrame, index: DataFrame, most_shingles: int) -> DataFrame:
-    """A row for each verified occurrence, and at least one for each document."""
-    start, length, width = F.col("place") - F.col("offset"), F.col("length"), F.col("width")
-    found = _phrase(start, length)
-    mine, theirs = F.split(found, " "), F.split("phrase", " ")
-    shared = sum(
-        ((F.col("size") >= k) & (F.slice(mine, k, width) == F.slice(theirs, k, width))).cast("int")
-        for k in range(1, most_shingles + 1)
-    )
-    verified = (
-        F.when((start < 0) | (start + length > F.size("words")), False)
-        .when(F.col("needed") == F.col("size"), found == F.col("phrase"))
-        .otherwise(shared >= F.col("needed"))
-    )
+def _candidates(places: DataFrame, index: DataFrame) -> DataFrame:
+    """The windows that may occur, each with the words ``found`` there. Every document has a row."""
+    start, length = F.col("place") - F.col("offset"), F.col("length")
+    fits = (start >= 0) & (start + length <= F.size("words"))
     prefixes = F.broadcast(index.withColumnRenamed("shingle", "prefix"))
-    joined = places.join(prefixes, (F.col("shingle") == F.col("prefix")) & verified, "left")
-    is_hit = F.isnotnull("prefix")
-    return joined.where(is_hit | (F.coalesce("place", F.lit(0)) == 0)).select(
-        "doc_id",
-        "row_key",
-        F.size("words").cast("long").alias("n_words"),
-        F.when(is_hit, F.struct(start.alias("start"), (start + length).alias("end"))).alias("span"),
-        "item_ids",
+    joined = places.join(prefixes, (F.col("shingle") == F.col("prefix")) & fits, "left")
+    stretch = {"start": start, "end": start + length, "found": _phrase(start, length)}
+    return (
+        joined.where(F.isnotnull("prefix") | (F.coalesce("place", F.lit(0)) == 0))
+        .withColumns({"n_words": F.size("words").cast("long"), **stretch})
+        .drop("words")
     )
 
 
+def _is_contained() -> Column:
+    """Whether the words ``found`` hold as many of the window's shingles as are ``needed``."""
+
+    def is_shared(at: Column) -> Column:
+        mine, theirs = (F.slice(F.split(side, " "), at, "width") for side in ("found", "phrase"))
+        return mine == theirs
+
+    shared = F.size(F.filter(F.sequence(F.lit(1), "size"), is_shared))
+    is_equal = F.col("found") == F.col("phrase")
+    return is_equal | ((F.col("needed") < F.col("size")) & (shared >= F.col("needed")))
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which ``find_contamination`` hits no word."""
+    """The rows of ``docs``, with all columns, in which ``find_contamination`` hits no word."""
     hit = find_contamination(docs, benchmark, **settings).where("n_hit > 0")
     verdicts = stored(hit.select("row_key", "n_hit"), "contaminated")
     joined = lookup(keyed_rows(docs), verdicts, ["row_key"], "left", reread=True)
