@@ -1,18 +1,19 @@
 """SentencePiece encoding by suffix-array matching, and decoding.
 
-A task concatenates the distinct words of a batch, builds one suffix array over them, finds every
-piece's occurrences by binary search, and relaxes the edges in order of position. The sentencepiece
-library only normalises the text. There is no shuffle.
+A task concatenates the words of a batch that it has not met yet, builds a suffix array over them,
+finds every piece's occurrences by binary search, and relaxes the edges in order of position. The
+sentencepiece library only normalises the text. There is no shuffle.
 """
 
 import functools
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourfold.llm import piece_model
@@ -23,17 +24,17 @@ from fourfold.llm.arrays import (
     list_parts,
     offsets,
     steps,
+    struct_array,
     text_function,
 )
 from fourfold.llm.documents import id_and_text
 from fourfold.llm.piece_lattice import UNKNOWN, BestScore, MergeOrder, relax
 from fourfold.llm.piece_model import SPACE_MARK, PieceModel
 from fourfold.llm.suffix_array import SuffixArray
-from fourfold.llm.words import cut_chunks
+from fourfold.llm.words import ChunkCache, cut_chunks
 
-# More text in a batch means fewer distinct words per byte; the lattice is built for a part at a time.
-_BATCH_BYTES = 16 << 20
-_LATTICE_BYTES = 1 << 19
+# The words of one suffix array and lattice, which take some 200 times their size.
+_LATTICE_BYTES = 1 << 18
 _UNKNOWN_TEXT = " ⁇ "
 
 
@@ -59,11 +60,9 @@ class _Segmenter:
         is_bpe = model.algorithm == piece_model.BPE
         self._rule = MergeOrder(texts, scores) if is_bpe else BestScore(scores)
 
-    def encode(self, normalized: pa.Array) -> pa.Array:
-        chunks = cut_chunks(normalized)
-        parts = steps(np.diff(byte_parts(chunks.distinct)[0]) + 1, _LATTICE_BYTES)
-        encoded = [self._encode_words(chunks.distinct[part]) for part in parts]
-        return list_array(*chunks.join(*list_parts(pa.chunked_array(encoded, pa.list_(pa.int32())))))
+    def encode(self, words: pa.Array) -> pa.Array:
+        parts = steps(np.diff(byte_parts(words)[0]) + 1, _LATTICE_BYTES)
+        return pa.concat_arrays([self._encode_words(words[part]) for part in parts])
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         byte_bounds, data = byte_parts(words)
@@ -96,84 +95,80 @@ class _Segmenter:
         found, starts = SuffixArray(symbols, patterns.shape[1]).occurrences(patterns[possible])
         known = patterns[possible[self._lengths[possible] == 1], 0]
         strange = np.flatnonzero(~np.isin(symbols, np.append(known, 0)))
-        return np.append(starts, strange), np.append(possible[found], np.full(len(strange), UNKNOWN))
+        pieces = np.append(possible[found], np.full(len(strange), UNKNOWN))
+        return np.append(starts, strange), pieces
 
-    def fuse_unknowns(self, encoded: pa.Array) -> pa.Array:
+    def fuse_unknowns(self, bounds: np.ndarray, ids: np.ndarray) -> pa.Array:
         """Without byte pieces, a run of unknown characters is one unknown piece."""
         if len(self._byte_ids):
-            return encoded
-        bounds, ids = list_parts(encoded)
+            return list_array(bounds, ids)
         unknown = ids == self._ids[UNKNOWN]
         stays = ~(np.append(unknown, False) & np.append(False, unknown))
         stays[bounds] = True
         return list_array(offsets(stays)[bounds], ids[stays[:-1]])
 
 
-def piece_ids(text: Column | str, model: PieceModel) -> Column:
-    """The ids of a text's pieces, without marks for its start and end. A null text has none.
+class _Speller:
+    """The bytes that each id of a model stands for."""
 
-    For a BPE model they are the sentencepiece library's. For a unigram model they may differ from
-    those only between paths of equal score.
+    def __init__(self, model: PieceModel):
+        spellings = {
+            piece_model.CONTROL: lambda _: b"",
+            piece_model.UNKNOWN: lambda _: _UNKNOWN_TEXT.encode(),
+            piece_model.BYTE: lambda text: bytes([int(text.strip("<>"), 16)]),
+        }
+        pieces = zip(model.kinds, model.texts, strict=True)
+        self._surfaces = pa.array([spellings.get(kind, str.encode)(text) for kind, text in pieces])
+        self._unknown, self._prefix = model.ids_of(piece_model.UNKNOWN)[0], " " * model.adds_space
+
+    def spell(self, lists: pa.Array) -> pa.Array:
+        bounds, ids = list_parts(lists)
+        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
+        byte_bounds, data = byte_parts(self._surfaces.take(ids.astype(np.int32)))
+        spans = itertools.pairwise(byte_bounds[bounds])
+        texts = (str(data[start:stop], "utf-8", "replace") for start, stop in spans)
+        return pa.array((text.removeprefix(self._prefix) for text in texts), pa.string())
+
+
+def encode_documents(docs: DataFrame, model_path: str, verify: bool = False) -> DataFrame:
+    """For every row ``doc_id``, ``piece_ids`` (without marks for start and end) and ``n_pieces``.
+
+    For a BPE model the ids are the sentencepiece library's. For a unigram model they may differ
+    from those only between paths of equal score. ``verify`` decodes the ids again and adds
+    ``round_trip``, false where normalising changed the text.
+
+    A null text is empty and has no pieces. Null ids are kept, repeated rows each get their row, and
+    an empty table gives none. Other columns are ignored.
     """
-    segmenter, serialized = _Segmenter(model), model.serialized
+    model = PieceModel.load(model_path)
+    segmenter, speller, serialized = _Segmenter(model), _Speller(model), model.serialized
 
-    def encode(processor: sentencepiece.SentencePieceProcessor, texts: pa.Array) -> pa.Array:
-        normalized = (processor.normalize(text.as_py()).replace(SPACE_MARK, " ") for text in texts)
-        return segmenter.fuse_unknowns(segmenter.encode(pa.array(normalized, pa.string())))
+    def encode(normalize: Callable[[str], str], cache: ChunkCache, texts: pa.Array) -> pa.Array:
+        normalized = (normalize(text.as_py()).replace(SPACE_MARK, " ") for text in texts)
+        ids = segmenter.fuse_unknowns(*cache.encode(cut_chunks(pa.array(normalized, pa.string()))))
+        checks = {"round_trip": pc.equal(speller.spell(ids), texts)} if verify else {}
+        return struct_array(piece_ids=ids, n_pieces=ids.value_lengths().cast(pa.int64()), **checks)
 
     def prepare():
         processor = sentencepiece.SentencePieceProcessor(model_proto=serialized)
-        return functools.partial(encode, processor)
+        return functools.partial(encode, processor.normalize, ChunkCache(segmenter.encode))
 
-    return text_function(prepare, "array<int>", _BATCH_BYTES)(text)
+    fields = "piece_ids array<int>, n_pieces long" + ", round_trip boolean" * verify
+    encoded = text_function(prepare, fields)("text")
+    return id_and_text(docs).select("doc_id", F.inline(F.array(encoded)))
 
 
-def piece_text(ids: Column | str, model: PieceModel) -> Column:
-    """The text that ids spell. A null array is empty, and a null or foreign id is the unknown piece.
+def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
+    """For every row of ``doc_id`` and ``piece_ids``, the id and the ``text`` that the ids spell.
 
-    Control pieces spell nothing, and bytes that are not UTF-8 become U+FFFD.
+    A null array is empty, and a null or foreign id is the unknown piece. Control pieces spell
+    nothing, and bytes that are not UTF-8 become U+FFFD.
     """
-    spellings = {
-        piece_model.CONTROL: lambda _: b"",
-        piece_model.UNKNOWN: lambda _: _UNKNOWN_TEXT.encode(),
-        piece_model.BYTE: lambda text: bytes([int(text.strip("<>"), 16)]),
-    }
-    pieces = zip(model.kinds, model.texts, strict=True)
-    surfaces = pa.array([spellings.get(kind, str.encode)(text) for kind, text in pieces])
-    unknown, prefix = model.ids_of(piece_model.UNKNOWN)[0], " " * model.adds_space
-
-    def spell(lists: pa.Array) -> pa.Array:
-        bounds, values = list_parts(lists)
-        values = np.where((values >= 0) & (values < len(surfaces)), values, unknown)
-        byte_bounds, data = byte_parts(surfaces.take(values.astype(np.int32)))
-        spans = itertools.pairwise(byte_bounds[bounds])
-        texts = (str(data[start:stop], "utf-8", "replace") for start, stop in spans)
-        return pa.array((text.removeprefix(prefix) for text in texts), pa.string())
+    speller = _Speller(PieceModel.load(model_path))
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
             for step in steps(np.diff(list_parts(lists)[0]), STEP_BYTES // 4):
-                yield spell(lists[step])
-
-    return F.arrow_udf(decode, "string")(ids)
-
-
-def encode_documents(docs: DataFrame, model_path: str, verify: bool = False) -> DataFrame:
-    """For every row ``doc_id``, ``piece_ids`` and ``n_pieces``.
+                yield speller.spell(lists[step])
 
-    ``verify`` decodes the ids again and adds ``round_trip``, false where normalising changed the
-    text. A null text is empty and has no pieces. Null ids are kept, repeated rows each get their
-    row, and an empty table gives none. Other columns are ignored.
-    """
-    model = PieceModel.load(model_path)
-    encoded = id_and_text(docs).withColumn("piece_ids", piece_ids("text", model))
-    encoded = encoded.withColumn("n_pieces", F.size("piece_ids").cast("long"))
-    if verify:
-        encoded = encoded.withColumn("round_trip", piece_text("piece_ids", model) == F.col("text"))
-    return encoded.drop("text")
-
-
-def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
-    """For every row of ``doc_id`` and ``piece_ids``, the id and its ``piece_text`` as ``text``."""
-    text = piece_text("piece_ids", PieceModel.load(model_path))
-    return encoded.select("doc_id", text.alias("text"))
+    return encoded.select("doc_id", F.arrow_udf(decode, "string")("piece_ids").alias("text"))

@@ -1,11 +1,15 @@
 """Finding, hashing and de-duplicating the words of many UTF-8 texts at once."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from fourfold.llm.arrays import binary_array, byte_parts, mix, offsets, ranges
+from fourfold.llm.arrays import binary_array, byte_parts, list_parts, mix, offsets, ranges
+
+CACHE_BYTES = 48 << 20
 
 # Entry n keeps the first n bytes of a little-endian 64-bit integer.
 _BYTE_MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -94,3 +98,30 @@ def cut_chunks(texts: pa.Array) -> Chunks:
     cuts = np.flatnonzero(is_cut)
     coded = binary_array(cuts, data).view(pa.string()).dictionary_encode()
     return Chunks(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, text_bounds))
+
+
+class ChunkCache:
+    """The ids of the chunks that a task has met, in Arrow arrays of bounded size.
+
+    ``encode_chunks`` gives a list of 32-bit ids for each of some distinct chunks.
+    """
+
+    def __init__(self, encode_chunks: Callable[[pa.Array], pa.Array]):
+        self._encode_chunks = encode_chunks
+        self._chunks, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, chunks: Chunks) -> tuple[np.ndarray, np.ndarray]:
+        """The bounds and the ids of all texts."""
+        while self._chunks.nbytes + self._ids.nbytes > CACHE_BYTES:
+            # The chunks that were seen first are mostly the frequent ones.
+            kept = len(self._chunks) * 3 // 4
+            self._chunks, self._ids = self._chunks[:kept], self._ids[:kept]
+        known = np.asarray(pc.index_in(self._chunks, chunks.distinct).fill_null(-1))
+        places = np.full(len(chunks.distinct), -1)
+        places[known[known >= 0]] = np.flatnonzero(known >= 0)
+        if len(new := chunks.distinct.filter(places < 0)):
+            places[places < 0] = len(self._chunks) + np.arange(len(new))
+            self._chunks = pa.concat_arrays([self._chunks, new])
+            self._ids = pa.concat_arrays([self._ids, self._encode_chunks(new)])
+        id_bounds, ids = list_parts(self._ids.take(places[chunks.uses]))
+        return id_bounds[chunks.bounds], ids
