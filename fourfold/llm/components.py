@@ -4,15 +4,19 @@ A task that finds links reports them as a summary: for each node its number of l
 smallest node it reached. The summaries of all tasks are then merged by pointer jumping.
 """
 
+import itertools
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourfold.execution import stored
-from fourfold.operators.lookup import salted_join
+from fourfold.operators.lookup import count_salts, salted_join
 
 LINK_SUMMARY = "node long, root long, links long"
+_BATCHES_PER_CONTRACTION = 100
 
 
 def _smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -46,26 +50,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The smallest node of a component gets no row. In every step a node takes its smallest neighbour
     as parent and jumps to that one's parent, while its other edges move to the parents of both
-    ends (Liu and Tarjan, 2019). The edges never grow in number, and the steps are polylogarithmic.
+    ends (Liu and Tarjan, 2019). The edges never grow in number, and few steps are needed.
     """
-    edges = stored(edges.select("node", "root").where("root < node").distinct(), "edges")
-    while True:
+    edges = _contracted(edges.select("node", "root", F.lit(True).alias("moved")))
+    while not edges.where("moved").isEmpty():
         parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
         above = parents.selectExpr("node AS root", "parent AS above")
-        # A node has few smaller neighbours at first, but may gain many when edges move.
-        joined = salted_join(salted_join(edges, parents, ["node"]), above, ["root"], "left")
-        near = F.expr("if(root = parent, node, parent)")
-        far = F.coalesce("above", "root")
-        moved = joined.select(
+        hot_nodes, hot_roots = count_salts(edges, [["node"], ["root"]])
+        joined = salted_join(edges, parents, ["node"], salts=hot_nodes)
+        joined = salted_join(joined, above, ["root"], "left", hot_roots)
+        near, far = F.expr("if(root = parent, node, parent)"), F.coalesce("above", "root")
+        stepped = joined.select(
             F.greatest(near, far).alias("node"),
             F.least(near, far).alias("root"),
             F.expr("root <> parent OR above IS NOT NULL").alias("moved"),
         )
-        kept = moved.where("root < node").groupBy("node", "root").agg(F.max("moved").alias("moved"))
-        edges = stored(kept, "edges")
-        if edges.where("moved").isEmpty():
-            return edges.drop("moved")
-        edges = edges.drop("moved")
+        edges = _contracted(stepped)
+    return edges.drop("moved")
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
+    """Store the distinct edges, after turning each bounded batch of them into stars."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in itertools.batched(batches, _BATCHES_PER_CONTRACTION):
+            node, root, moved = map(np.asarray, pa.Table.from_batches(some).columns)
+            nodes, ends = np.unique([node, root], return_inverse=True)
+            roots = nodes[_smallest_reachable(len(nodes), *ends)]
+            stars = {"node": nodes, "root": roots, "moved": np.full(len(nodes), moved.any())}
+            yield pa.record_batch(stars).filter(roots < nodes)
+
+    distinct = edges.where("root < node").groupBy("node", "root").agg(F.max("moved").alias("moved"))
+    return stored(distinct.mapInArrow(contract, "node long, root long, moved boolean"), "edges")
 
 
 def link_groups(nodes: DataFrame, summaries: DataFrame) -> DataFrame:

@@ -5,26 +5,24 @@
 2. Shingles that exactly the same sets hold become one weighted token. Each remaining set is then a
    short path of tokens in one global order, rarest first.
 3. Sets are packed into blocks of bounded size, similar ones together. Each block is a prefix tree.
-4. A set visits the blocks that share one of its first tokens, once each, and searches the tree.
+4. A set visits blocks that share one of its first tokens, and searches their trees.
 
-A large group of near copies spans many blocks and tasks. Its links are counted but never listed.
+A large group of near copies spans many blocks and tasks. Its pairs are never listed.
 """
 
-import itertools
-from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fourfold.execution import stored
-from fourfold.llm.arrays import list_array, sorted_groups, text_function
-from fourfold.llm.components import LINK_SUMMARY, link_groups
+from fourfold.llm.arrays import list_array, text_function
+from fourfold.llm.components import link_groups
 from fourfold.llm.documents import keyed_rows, row_key
-from fourfold.llm.prefix_tree import PrefixTree
 from fourfold.llm.shingles import profile_sets, shingle_sets
+from fourfold.llm.tree_search import all_links, reaches, spanning_links
 from fourfold.operators.lookup import count_salts, lookup, salted_join
 from fourfold.operators.numbering import running_offsets
 
@@ -32,12 +30,18 @@ BLOCK_SHINGLES = 1 << 18
 
 
 def jaccard_groups(
-    docs: DataFrame, width: int = 5, threshold: float = 0.75, block_shingles: int = BLOCK_SHINGLES
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.75,
+    count_links: bool = False,
+    block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """Link the documents whose sets of ``width``-word shingles reach a Jaccard ``threshold``.
 
-    Every row gets ``doc_id``, ``row_key``, ``n_shingles``, ``n_links`` (rows linked directly),
+    Every row gets ``doc_id``, ``row_key``, ``n_shingles``, ``n_copies`` (other rows with its set),
     ``component_id`` (the least id that links reach) and ``kept``, true for the row with that id.
+    ``count_links`` adds ``n_links``, the rows linked directly. The components are the same either
+    way, but counting takes time in the square of a group of near copies.
 
     A null or blank text has no shingles and links with nothing. Repeated rows are linked copies and
     each get a row. A null id is never a component's id unless all its ids are null; ties between
@@ -54,28 +58,26 @@ def jaccard_groups(
         F.count("*").alias("copies"),
         F.min("shared").alias("shared"),
     )
-    suspects = sets.where(_reaches("shared", least)).drop("shared")
+    suspects = sets.where(reaches("shared", least)).drop("shared")
     # A node's number is the count of shingles before it, so that it also gives the block.
     nodes = running_offsets(suspects, ["anchor", "size", "set_id"], "size", "node")
     nodes = stored(nodes.withColumn("block", F.expr(f"node div {block_shingles}")), "set-nodes")
 
     paths = stored(_paths(docs, nodes, width, least), "set-paths")
-    groups = link_groups(nodes.select("node", "set_id", "first", "copies"), _search(paths, least))
+    summaries = (all_links if count_links else spanning_links)(paths, least)
+    groups = link_groups(nodes.select("node", "set_id", "first", "copies"), summaries)
     joined = salted_join(rows, groups.drop("node", "first"), ["set_id"], "left")
     return joined.selectExpr(
         "doc_id",
         "row_key",
         "size AS n_shingles",
-        "coalesce(links + copies - 1, 0) AS n_links",
+        "coalesce(copies - 1, 0) AS n_copies",
+        *["coalesce(links + copies - 1, 0) AS n_links"] * count_links,
         "coalesce(leader.doc_id, doc_id) AS component_id",
         "coalesce(leader.row_key = row_key, true) AS kept",
     )
 
 
-def _reaches(shingles: str, share: Fraction) -> Column:
-    return F.col(shingles) * share.denominator >= F.col("size") * share.numerator
-
-
 def _paths(docs: DataFrame, nodes: DataFrame, width: int, least: Fraction) -> DataFrame:
     """The nodes that may still link, each with its ``path``.
 
@@ -110,40 +112,12 @@ def _paths(docs: DataFrame, nodes: DataFrame, width: int, least: Fraction) -> Da
         .agg(F.sort_array(F.collect_list(step)).alias("path"), F.sum("weight").alias("shared"))
     )
     sized = paths.join(nodes.select("node", "block", "size", "copies"), "node")
-    return sized.where(_reaches("shared", least)).drop("shared")
-
-
-def _search(paths: DataFrame, least: Fraction) -> DataFrame:
-    """Link summaries from sending each set to the trees that may hold a smaller partner.
-
-    From their first common token on, the larger set of a linked pair has the share t of its
-    shingles left, and the smaller 2t / (1 + t).
-    """
-    steps = paths.select("node", "block", "size", F.inline("path"))
-    listed = steps.where(_reaches("left", 2 * least / (1 + least))).groupBy("token", "block")
-    directory = listed.agg(F.min("size").alias("least_size"), F.max("size").alias("most_size"))
-    asking = steps.where(_reaches("left", least)).select("token", "node", "size")
-    offers = salted_join(asking, directory, ["token"])
-    fitting = offers.where((F.col("least_size") <= F.col("size")) & _reaches("most_size", least))
-    visitors = fitting.select("node", "block").distinct().join(paths.drop("block"), "node")
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in sorted_groups(batches, "block"):
-            roles = sorted_groups(block, "visits")
-            tree = PrefixTree(pa.Table.from_batches(next(roles)), least)
-            for probes in itertools.chain.from_iterable(roles):
-                yield from tree.links(probes)
-
-    everyone = paths.withColumn("visits", F.lit(0)).unionByName(
-        visitors.withColumn("visits", F.lit(1))
-    )
-    placed = everyone.repartition("block").sortWithinPartitions("block", "visits")
-    return placed.mapInArrow(search, LINK_SUMMARY)
+    return sized.where(reaches("shared", least)).drop("shared")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
     """The rows of ``docs``, with all their columns, less all but one row of each linked group."""
-    linked = jaccard_groups(docs, width, threshold).where("n_links > 0")
+    linked = jaccard_groups(docs, width, threshold).where("NOT kept OR n_copies > 0")
     verdicts = linked.groupBy("row_key", "kept").count().where("NOT kept OR count > 1")
     verdicts = stored(verdicts, "copies")
     usage = verdicts.withColumnRenamed("count", "freq")

@@ -42,11 +42,15 @@ class _Branch:
 
 
 class PrefixTree:
-    """The sets of one block. A set's ``path`` lists its tokens, rarest first, with weights."""
+    """The sets of one block. A set's ``path`` lists its tokens, rarest first, with weights.
 
-    def __init__(self, rows: pa.Table, threshold: Fraction):
+    With ``only_smaller``, a search finds only sets smaller than its own, where among sets of one
+    size the node decides. Every pair is then found from one side alone.
+    """
+
+    def __init__(self, rows: pa.Table, threshold: Fraction, only_smaller: bool):
         self._sets = sets = _Sets(rows)
-        self._threshold = threshold
+        self._threshold, self._only_smaller = threshold, only_smaller
         self._tokens, firsts, uses = np.unique(sets.tokens, return_index=True, return_inverse=True)
         self._ranks = np.argsort(np.lexsort((self._tokens, sets.counts[firsts])))
         cuts = offsets(sets.lengths)[1:-1]
@@ -75,10 +79,7 @@ class PrefixTree:
         return roots[0]
 
     def links(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """Summaries of the links from the given sets to the smaller sets of the tree.
-
-        Among sets of one size the node decides which is smaller, so that every pair is found once.
-        """
+        """Summaries of the links from the given sets to those of the tree."""
         sets = self._sets
         width = max(1, _MOST_CELLS // max(len(self._tokens), len(sets.nodes)))
         for start in range(0, len(rows), width):
@@ -122,6 +123,8 @@ class PrefixTree:
         self, ending: np.ndarray, probes: _Sets, live: np.ndarray, overlap: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         size, node = self._sets.sizes[ending, None], self._sets.nodes[ending, None]
-        is_smaller = size < probes.sizes[live] + (node < probes.nodes[live])
-        mine, theirs = np.nonzero(is_smaller & self._is_enough(overlap, size + probes.sizes[live]))
+        wanted = node != probes.nodes[live]
+        if self._only_smaller:
+            wanted = size < probes.sizes[live] + (node < probes.nodes[live])
+        mine, theirs = np.nonzero(wanted & self._is_enough(overlap, size + probes.sizes[live]))
         return ending[mine], live[theirs]

@@ -68,7 +68,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of copies and near copies: five-word shingles, Jaccard from 0.75."""
-    groups = jaccard_groups(read_table(spark, data_dir, "documents"))
+    groups = jaccard_groups(read_table(spark, data_dir, "documents"), count_links=True)
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 

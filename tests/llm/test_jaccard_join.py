@@ -3,7 +3,7 @@ from fractions import Fraction
 
 import pytest
 
-from fourfold.llm import shingles
+from fourfold.llm import shingles, tree_search
 from fourfold.llm.components import connected_components
 from fourfold.llm.jaccard_join import drop_near_duplicates, jaccard_groups
 from tests.llm.support import documents, in_order, odd_rows, prose, reachable
@@ -23,7 +23,7 @@ def brute_force(rows: list[tuple], width: int, threshold: str) -> list[tuple]:
     ]
     ids = [{rows[j][0] for j in reachable(links, i)} - {None} for i in range(len(rows))]
     return in_order(
-        (rows[i][0], len(sets[i]), len(links[i]), min(ids[i], default=None))
+        (rows[i][0], len(sets[i]), min(ids[i], default=None), len(links[i]))
         for i in range(len(rows))
     )
 
@@ -56,9 +56,23 @@ def made_up_corpus() -> list[str]:
 def test_links_and_groups_equal_brute_force(spark, monkeypatch, width, threshold, block_shingles):
     monkeypatch.setattr(shingles, "BUCKET_TEXT_BYTES", 20_000)
     rows = odd_rows(*made_up_corpus())
-    groups = jaccard_groups(documents(spark, rows), width, float(threshold), block_shingles)
-    found = rows_of(groups, "doc_id", "n_shingles", "n_links", "component_id")
-    assert found == brute_force(rows, width, threshold)
+    docs, expected = documents(spark, rows), brute_force(rows, width, threshold)
+    counted = jaccard_groups(docs, width, float(threshold), True, block_shingles)
+    assert rows_of(counted, "doc_id", "n_shingles", "component_id", "n_links") == expected
+    spanned = jaccard_groups(docs, width, float(threshold), False, min(block_shingles, 150))
+    assert rows_of(spanned, "doc_id", "n_shingles", "component_id") == [r[:3] for r in expected]
+
+
+def test_a_large_group_of_near_copies_needs_about_one_search_per_set(spark, monkeypatch):
+    def counting(paths, visits, *arguments, search=tree_search._search):
+        searches.append(visits.select("node", "block").distinct().count())
+        return search(paths, visits, *arguments)
+
+    searches, words = [], prose(120, 0).split()
+    monkeypatch.setattr(tree_search, "_search", counting)
+    texts = (" ".join([*words[: at % 120], f"x{at}", *words[at % 120 + 1 :]]) for at in range(3000))
+    groups = jaccard_groups(documents(spark, enumerate(texts)), block_shingles=12_000)
+    assert rows_of(groups, "component_id") == [(0,)] * 3000 and sum(searches) < 3600
 
 
 def test_one_row_of_each_group_stays(spark):
@@ -73,7 +87,7 @@ def test_an_empty_table(spark):
     assert jaccard_groups(documents(spark, [])).count() == 0
 
 
-def test_components_of_long_shuffled_paths(spark):
+def test_components_of_long_shuffled_paths(spark, all_partitions):
     nodes = random.Random(3).sample(range(1000), 60)
     paths = nodes[:45], nodes[45:]
     edges = [(max(a, b), min(a, b)) for path in paths for a, b in zip(path, path[1:], strict=False)]
