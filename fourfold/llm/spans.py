@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BLOCK_BITS = 7
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often a lambda in the body uses it."""
@@ -46,19 +48,22 @@ def covered_length(disjoint_spans: Column) -> Column:
 
 
 def redacted(text: Column, spans: Column, placeholder: str) -> Column:
-    """The text with one placeholder for each stretch of code points that spans cover."""
-
-    def rebuild(characters: Column) -> Column:
-        kept = F.transform(
-            uncovered(spans, F.size(characters)),
-            lambda gap: F.concat_ws(
-                "", F.slice(characters, gap["start"] + 1, gap["end"] - gap["start"])
-            ),
-        )
+    """The text with one placeholder for each stretch of code points that spans cover.
+
+    Spark finds a code point by counting from the start, so the text is first cut into short blocks.
+    """
+
+    def stretch(blocks: Column, gap: Column) -> Column:
+        first, last = (F.shiftright(gap[edge], _BLOCK_BITS) for edge in ("start", "end"))
+        around = F.concat_ws("", F.slice(blocks, first + 1, last - first + 1))
+        return around.substr(gap["start"] % (1 << _BLOCK_BITS) + 1, gap["end"] - gap["start"])
+
+    def rebuild(blocks: Column) -> Column:
+        kept = F.transform(uncovered(spans, F.length(text)), lambda gap: stretch(blocks, gap))
         return F.array_join(kept, placeholder)
 
-    characters = F.regexp_extract_all(text, F.lit("(?s)."), 0)
-    return F.when(F.size(spans) > 0, _let(characters, rebuild)).otherwise(text)
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{1 << _BLOCK_BITS}}}"), 0)
+    return F.when(F.size(spans) > 0, _let(blocks, rebuild)).otherwise(text)
 
 
 def listed(spans: Column) -> Column:
