@@ -50,13 +50,16 @@ def count_salts(
     """For each list of key columns, the hashes of its hot values and the parts to cut each into.
 
     One pass serves all keys. A part is at most half of an even shuffle partition, so there are
-    fewer hot values than twice the partitions. ``freq`` names a column of repeats, if any.
+    fewer hot values than twice the partitions. If the rows are counts already, one per key,
+    ``freq`` names their column and nothing is shuffled.
     """
-    parts = 2 * _shuffle_partitions(rows)
+    parts = 2 * shuffle_partitions(rows)
     hashes = F.array(*(F.xxhash64(*columns) for columns in keys))
-    repeats = F.col(freq) if freq else F.lit(1)
-    uses = rows.select(F.posexplode(hashes).alias("place", "key_hash"), repeats.alias("freq"))
-    counts = uses.groupBy("place", "key_hash").agg(F.sum("freq").alias("freq"))
+    places = F.posexplode(hashes).alias("place", "key_hash")
+    if freq:
+        counts = rows.select(places, F.col(freq).alias("freq"))
+    else:
+        counts = rows.select(places).groupBy("place", "key_hash").agg(F.count("*").alias("freq"))
     part_size = counts.agg(F.ceil(F.sum("freq") / (len(keys) * parts))).scalar()
     needs = counts.select("place", "key_hash", F.ceil(F.try_divide("freq", part_size)).alias("n"))
     salts = [{} for _ in keys]
@@ -65,7 +68,7 @@ def count_salts(
     return salts
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -94,7 +97,7 @@ def salted_join(
             for side in (rows, table)
         )
         parts = F.coalesce("_parts", parts)
-    row_parts = F.when(all_present(*keys), parts).otherwise(2 * _shuffle_partitions(rows))
+    row_parts = F.when(all_present(*keys), parts).otherwise(2 * shuffle_partitions(rows))
     dealt = rows.withColumn("_salt", F.pmod(draw, row_parts).cast("int"))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     dealt, copied = (side.drop("_key_hash", "_parts") for side in (dealt, copied))
