@@ -1,7 +1,8 @@
 """The sets of word n-grams of documents, and how much of each set occurs anywhere else.
 
 Counting shingles is the one step whose data is as large as the corpus, so it travels packed: a
-batch of documents sends each bucket one row, with six bytes for each shingle.
+batch of documents sends each bucket one row, with six bytes for each shingle. Buckets are of fixed
+size, so rows get shorter as the corpus grows, down to one shingle each at several terabytes.
 """
 
 import math
@@ -28,6 +29,7 @@ from fourfold.llm.arrays import (
 )
 from fourfold.llm.documents import id_and_text, row_key
 from fourfold.llm.words import find_words
+from fourfold.operators.lookup import shuffle_partitions
 
 # The text whose shingles one task counts at a time.
 BUCKET_TEXT_BYTES = 8 << 20
@@ -81,11 +83,10 @@ def profile_sets(docs: DataFrame, width: int) -> DataFrame:
 
     # Sorted rows make the same batches and slots when a lost task is run again.
     postings = texts.sortWithinPartitions("row_key").mapInArrow(
-        post, f"bucket long, batch long, keys binary, slots binary, {_ROSTER}"
-    )
-    replies = postings.groupBy("bucket").applyInArrow(
-        _reply, f"batch long, slots binary, {_ROSTER}"
+        post, f"bucket int, batch long, keys binary, slots binary, {_ROSTER}"
     )
+    by_bucket = postings.repartitionById(shuffle_partitions(docs), "bucket").groupBy("bucket")
+    replies = by_bucket.applyInArrow(_reply, f"batch long, slots binary, {_ROSTER}")
     profile = postings.schema["roster"].dataType.elementType
     return replies.groupBy("batch").applyInArrow(_tally, profile)
 
@@ -125,7 +126,7 @@ def _postings(rows: pa.RecordBatch, batch: int, width: int, buckets: int) -> pa.
     used = np.union1d(homes[run_bounds(homes)[:-1]], [carrier := hash((batch,)) % buckets])
     cuts = np.append(np.searchsorted(homes, used), len(homes))
     columns = {
-        "bucket": used,
+        "bucket": used.astype(np.int32),
         "batch": np.full(len(used), batch),
         "keys": binary_array(cuts, keys.astype(np.uint32)),
         "slots": binary_array(cuts, slots),
@@ -144,7 +145,9 @@ def _reply(bucket: pa.Table) -> pa.Table:
     is_shared[packed[_repeated(packed >> np.uint64(32))].astype(np.uint32)] = True
     is_shared &= slots != _SEVERAL
     answers = binary_array(offsets(is_shared)[bounds // 2], slots[is_shared])
-    return pa.table({"batch": bucket["batch"], "slots": answers, "roster": bucket["roster"]})
+    replies = pa.table({"batch": bucket["batch"], "slots": answers, "roster": bucket["roster"]})
+    sizes = pc.add(pc.binary_length(answers), pc.list_value_length(bucket["roster"]))
+    return replies.filter(pc.greater(sizes, 0))
 
 
 def _tally(replies: pa.Table) -> pa.Table:

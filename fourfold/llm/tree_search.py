@@ -18,7 +18,7 @@ from fourfold.execution import stored
 from fourfold.llm.arrays import sorted_groups
 from fourfold.llm.components import LINK_SUMMARY, connected_components
 from fourfold.llm.prefix_tree import PrefixTree
-from fourfold.operators.lookup import count_salts, salted_join
+from fourfold.operators.lookup import count_salts, salted_join, shuffle_partitions
 
 
 def reaches(shingles: str, share: Fraction, size: str = "size") -> Column:
@@ -95,6 +95,6 @@ def _search(
         visitors.withColumn("visits", F.lit(1))
     )
     # A visitor's row is small beside its work, so adaptive execution must not merge the tasks.
-    tasks = int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(paths)
     placed = everyone.repartitionById(tasks, (F.col("block") % tasks).cast("int"))
     return placed.sortWithinPartitions("block", "visits").mapInArrow(search, LINK_SUMMARY)
