@@ -1,12 +1,14 @@
 """Joining many rows to a keyed table whose size, like the skew of the rows, is not known."""
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
-from fourfold.execution import checkpointed, small_table
+from fourfold.execution import checkpointed
 from fourfold.functions.numbers import all_present, quoted
 
 BROADCAST_SETTING = "spark.fourfold.broadcastBytes"
@@ -87,23 +89,29 @@ def salted_join(
     """
     keys = list(keys)
     salts = count_salts(rows, [keys])[0] if salts is None else salts
-    draw = F.xxhash64(*map(quoted, rows.columns))
-    parts = F.lit(1)
-    if salts:
-        hot = small_table(rows.sparkSession, list(salts.items()), "_key_hash long, _parts int")
-        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-        rows, table = (
-            side.withColumn("_key_hash", key_hash).join(F.broadcast(hot), "_key_hash", "left")
-            for side in (rows, table)
-        )
-        parts = F.coalesce("_parts", parts)
+    hashable = (quoted(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    parts = _parts(salts)
     row_parts = F.when(all_present(*keys), parts).otherwise(2 * shuffle_partitions(rows))
-    dealt = rows.withColumn("_salt", F.pmod(draw, row_parts).cast("int"))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    dealt, copied = (side.drop("_key_hash", "_parts") for side in (dealt, copied))
+    dealt, copied = (
+        side.withColumn("_key_hash", key_hash).withColumn("_salt", salt).drop("_key_hash")
+        for side, salt in (
+            (rows, F.pmod(F.xxhash64(*hashable), row_parts).cast("int")),
+            (table, F.explode(F.sequence(F.lit(0), parts - 1))),
+        )
+    )
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _parts(salts: dict[int, int]) -> Column:
+    """The parts of ``_key_hash``. Rounded up to powers of two, a few hash set tests find them."""
+    by_parts = defaultdict(list)
+    for key_hash, count in salts.items():
+        by_parts[1 << (count - 1).bit_length()].append(f"{key_hash}L")
+    cases = [f"WHEN _key_hash IN ({', '.join(own)}) THEN {n}" for n, own in by_parts.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else F.lit(1)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -41,6 +41,13 @@ def test_a_salted_join_matches_keys_of_another_integer_type(skewed):
     assert rows_of(salted_join(rows, narrow, ["key"])) == rows_of(rows.join(table, "key"))
 
 
+def test_salting_adds_no_join_and_takes_rows_that_cannot_be_hashed(skewed):
+    rows, table = skewed
+    joined = salted_join(rows.withColumn("tags", F.create_map("id", "id")), table, ["key"])
+    assert final_plan(joined).count("Join") == 1
+    assert joined.count() == rows.join(table, "key").count()
+
+
 def test_wide_values_count_towards_a_tables_size(spark):
     table = spark.range(10).selectExpr("repeat('é', 500) AS text", "array_repeat(1D, 100) AS list")
     assert measure(table)[1] > 10 * (1000 + 800)
