@@ -81,15 +81,12 @@ def feature_name() -> Column:
 
 def feature_means(readings: DataFrame) -> DataFrame:
     """One row per feature: how often it was observed, and its mean (null if never)."""
-    every_feature = readings.sparkSession.range(0, len(FEATURES), numPartitions=1).selectExpr(
-        "int(id) AS feature_no", "double(NULL) AS value"
-    )
+    values = map(finite_or_null, FEATURES)
+    means = ", ".join(f"struct(count({value}) AS n, avg({value}) AS mean)" for value in values)
     return (
-        feature_values(readings)
-        .union(every_feature)
-        .groupBy("feature_no")
-        .agg(F.count("value").alias("n_observed"), F.avg("value").alias("mean"))
-        .select(feature_name(), "feature_no", "n_observed", "mean")
+        readings.selectExpr(f"array({means}) AS means")
+        .selectExpr("posexplode(means) AS (feature_no, own)")
+        .select(feature_name(), "feature_no", F.col("own.n").alias("n_observed"), "own.mean")
     )
 
 
