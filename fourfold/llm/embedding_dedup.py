@@ -14,6 +14,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fourfold.execution import small_table, stored
 from fourfold.llm.arrays import list_array, list_parts, ranges, run_bounds, steps
@@ -147,7 +148,7 @@ def _tiles(codes: DataFrame, tile_rows: int) -> DataFrame:
     )
 
 
-def _by_tile(rows: DataFrame, work: Callable, schema) -> DataFrame:
+def _by_tile(rows: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
     """Apply ``work`` to tables of many whole tiles, sorted by tile and side."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
