@@ -1,5 +1,7 @@
 """NumPy and Arrow helpers for code that runs inside tasks."""
 
+import functools
+import gc
 import itertools
 from collections.abc import Callable, Iterable, Iterator
 from operator import itemgetter
@@ -83,6 +85,24 @@ def text_steps(texts: pa.Array, most_bytes: int = STEP_BYTES) -> Iterator[slice]
     return steps(np.asarray(pc.binary_length(texts).fill_null(0)) + 128, most_bytes)
 
 
+def frees_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a function of batches hand unused memory back after each result and when it ends.
+
+    Arrow would keep it for reuse, and an executor's idle Python workers would add up.
+    """
+
+    @functools.wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        for result in task(batches):
+            yield result
+            pa.default_memory_pool().release_unused()
+        if pa.total_allocated_bytes() > STEP_BYTES:
+            gc.collect()
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def text_function(
     prepare: Callable[[], Callable[[pa.Array], pa.Array]],
     result_type: str,
@@ -93,6 +113,7 @@ def text_function(
     ``prepare`` is called once per task and returns the function of one slice.
     """
 
+    @frees_memory
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = None
         for texts in batches:

@@ -1,22 +1,32 @@
 """Encoding texts with the tokenizers library, which sees each distinct word about once."""
 
+import functools
 import itertools
 import json
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from fourfold.llm.arrays import byte_parts, list_array, list_parts, offsets
-from fourfold.llm.words import cut_chunks, safe_cuts
+from fourfold.llm.arrays import byte_parts, list_array, offsets
+from fourfold.llm.words import ChunkCache, cut_chunks, safe_cuts
 
-_CACHE_BYTES = 48 << 20
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 48
 
 
-def _splits_at_spaces(settings: dict) -> bool:
-    """Whether this is a plain byte-level BPE, whose tokens never cross a safe cut."""
+def _pattern_cuts(data: np.ndarray) -> np.ndarray:
+    """Places where the byte-level split pattern always splits: before a space or line feed that
+    ends a word, and between a small letter and a full stop or comma.
+    """
+    is_cut = safe_cuts(data) | safe_cuts(data, "\n")
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    is_cut[marks] = (data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))
+    return is_cut
+
+
+def _splits_by_pattern(settings: dict) -> bool:
+    """Whether this is a plain byte-level BPE, whose tokens never cross those places."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     extras = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")
     return (
@@ -27,7 +37,7 @@ def _splits_at_spaces(settings: dict) -> bool:
         and model.get("type") == "BPE"
         and not any(map(model.get, extras))
         and not any(
-            added["lstrip"] or added["rstrip"] or " " in added["content"]
+            added["lstrip"] or added["rstrip"] or set(added["content"]) & set(" \n.,")
             for added in settings["added_tokens"]
         )
     )
@@ -41,7 +51,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         settings = json.loads(definition)
-        self._by_words = _splits_at_spaces(settings)
+        self._by_words = _splits_by_pattern(settings)
         vocabulary = self._tokenizer.get_vocab()
         self.largest_id = max(vocabulary.values())
         # A byte-level token has one character for each byte; an added token is plain text.
@@ -49,36 +59,25 @@ class TextEncoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         for added in settings["added_tokens"]:
             self._token_bytes[added["id"]] = len(added["content"].encode())
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._cache = ChunkCache(self._encode_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bounds and the ids of all texts."""
         if not self._by_words:
             return self._call(texts.tolist())
-        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
-            # The words that were seen first are mostly the frequent ones.
-            self._words, self._ids = (own[: len(own) * 3 // 4] for own in (self._words, self._ids))
-        chunks = cut_chunks(texts)
-        known = np.asarray(pc.index_in(self._words, chunks.distinct).fill_null(-1))
-        places = np.full(len(chunks.distinct), -1)
-        places[known[known >= 0]] = np.flatnonzero(known >= 0)
-        new = chunks.distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
-        return chunks._replace(uses=places[chunks.uses]).join(*list_parts(self._ids))
+        return self._cache.encode(cut_chunks(texts, _pattern_cuts))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode words in long runs, where that is safe, and part the ids again by byte counts."""
         bounds, data = byte_parts(words)
-        is_break = ~safe_cuts(data)[bounds]
+        is_break = ~_pattern_cuts(data)[bounds]
         is_break[::_WORDS_PER_CALL] = True
         runs = (data[a:b].tobytes().decode() for a, b in itertools.pairwise(bounds[is_break]))
         _, ids = self._call(runs)
         return list_array(np.searchsorted(offsets(self._token_bytes[ids]), bounds), ids)
 
-    def _call(self, texts) -> tuple[np.ndarray, np.ndarray]:
+    def _call(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         """One text at a time keeps the library on one thread."""
-        encode = self._tokenizer.encode_batch_fast
-        ids = [np.array(encode([text], add_special_tokens=False)[0].ids, np.int32) for text in texts]
+        encode = functools.partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [np.array(encode([text])[0].ids, np.int32) for text in texts]
         return offsets(list(map(len, ids))), np.concatenate([np.empty(0, np.int32), *ids])

@@ -18,6 +18,7 @@ import math
 import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fourfold.execution import small_table
-from fourfold.llm.arrays import STEP_BYTES, list_array, offsets, steps, text_steps
+from fourfold.llm.arrays import STEP_BYTES, frees_memory, list_array, offsets, steps, text_steps
 from fourfold.llm.documents import whole_text
 from fourfold.llm.text_encoder import TextEncoder
 from fourfold.operators.lookup import lookup
@@ -41,7 +42,7 @@ _LENGTH_BYTES, _CHECKSUM_BYTES = 8, 4
 # A checksum is rotated and offset by this constant, so that data holding checksums stays checkable.
 _MASK_OFFSET = 0xA282EAD8
 _INDEX = "doc_id long, file string, offset long, n_bytes long, tokens_before long, n_tokens long"
-_ENCODE_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def _checksum(data: bytes) -> bytes:
@@ -84,16 +85,17 @@ def write_token_records(
     id_type = "<u2" if max(TextEncoder(definition).largest_id, end_id) < 1 << 16 else "<u4"
     records = f"{folders.full_uri(spark, folder)}/records"
 
+    @frees_memory
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (rows[step] for rows in batches for step in text_steps(rows["text"], _ENCODE_BYTES))
-        if (first := next(parts, None)) is None:
+        parts = (rows[step] for rows in batches for step in text_steps(rows["text"]))
+        if (rows := next(parts, None)) is None:
             return
         encoder, tokens_before = TextEncoder(definition), 0
         name = f"shard-{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.rec"
         system, path = FileSystem.from_uri(records)
         system.create_dir(path)
         with system.open_output_stream(f"{path}/{name}", buffer_size=1 << 20) as stream:
-            for rows in itertools.chain([first], parts):
+            while rows is not None:
                 bounds, ids = encoder.encode(rows["text"])
                 ids = np.insert(ids.astype(id_type), bounds[1:], end_id)
                 bounds += np.arange(len(bounds))
@@ -109,6 +111,7 @@ def write_token_records(
                 }
                 tokens_before += len(ids)
                 yield pa.record_batch(entries)
+                rows = next(parts, None)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
@@ -116,11 +119,23 @@ def write_token_records(
     order = ("doc_id", F.xxhash64("text"))
     shards = texts.repartitionByRange(max(busy_cores, -(-text_bytes // shard_text_bytes)), *order)
     entries = shards.sortWithinPartitions(*order).mapInArrow(write_shard, _INDEX)
-    totals = write_result(entries, f"{folder}/index").groupBy("file").agg(F.sum("n_tokens"))
+    with _small_batches(spark):
+        totals = write_result(entries, f"{folder}/index").groupBy("file").agg(F.sum("n_tokens"))
     manifest = {"id_type": id_type, "end_id": end_id, "shards": sorted(map(list, totals.collect()))}
     folders.write_json(spark, f"{folder}/manifest.json", manifest)
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """A writing task holds a sorted shard and a word cache, so its Arrow batches are kept small."""
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, STEP_BYTES * 3 // 4)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
+
 def read_token_records(
     spark: SparkSession, folder: str, shuffle_seed: int | None = None
 ) -> DataFrame:
@@ -134,11 +149,12 @@ def read_token_records(
     firsts = itertools.accumulate((tokens for _, tokens in manifest["shards"]), initial=0)
     starts = list(zip((name for name, _ in manifest["shards"]), firsts, strict=False))
 
+    @frees_memory
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         system, path = FileSystem.from_uri(records)
         opened = functools.lru_cache(64)(lambda name: system.open_input_file(f"{path}/{name}"))
         for entries in batches:
-            for step in steps(entries.field("n_bytes").to_numpy(), STEP_BYTES):
+            for step in steps(entries.field("n_bytes").to_numpy(), STEP_BYTES // 4):
                 wanted = zip(*(field.tolist() for field in entries[step].flatten()), strict=True)
                 payloads = [unframe(opened(name).read_at(size, at)) for name, at, size in wanted]
                 ids = np.frombuffer(b"".join(payloads), id_type)

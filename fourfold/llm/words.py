@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from fourfold.llm.arrays import binary_array, byte_parts, list_parts, mix, offsets, ranges
 
 CACHE_BYTES = 48 << 20
+_CACHE_SLOTS = 1 << 22
 
 # Entry n keeps the first n bytes of a little-endian 64-bit integer.
 _BYTE_MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -68,32 +69,27 @@ class Chunks(NamedTuple):
     uses: np.ndarray
     bounds: np.ndarray
 
-    def join(self, id_bounds: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Turn a list of ids for each distinct chunk into one for each text."""
-        lengths = np.diff(id_bounds)[self.uses]
-        return offsets(lengths)[self.bounds], ids[ranges(id_bounds[self.uses], lengths)]
-
     def total(self, counts: np.ndarray) -> np.ndarray:
         """Turn a count for each distinct chunk into one for each text."""
         return np.diff(offsets(counts[self.uses])[self.bounds])
 
 
-def safe_cuts(data: np.ndarray) -> np.ndarray:
-    """A flag for each offset: is it a space that follows anything but white space?
+def safe_cuts(data: np.ndarray, blank: str = " ") -> np.ndarray:
+    """A flag for each offset: is it a space, or other ``blank``, after anything but white space?
 
-    The usual tokenizers never join across such a place.
+    The usual tokenizers never join across such a space.
     """
-    spaces = np.flatnonzero((data[2:] == ord(" ")) & (data[1:-1] > ord(" "))) + 2
+    spaces = np.flatnonzero((data[2:] == ord(blank)) & (data[1:-1] > ord(" "))) + 2
     endings = data[spaces - 2].astype(np.int32) << 8 | data[spaces - 1]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces] = ~np.isin(endings, _WIDE_SPACE_ENDINGS)
     return is_cut
 
 
-def cut_chunks(texts: pa.Array) -> Chunks:
+def cut_chunks(texts: pa.Array, find_cuts: Callable = safe_cuts) -> Chunks:
     """Cut at all safe places, so that a tokenizer needs to see each distinct chunk only once."""
     text_bounds, data = byte_parts(texts)
-    is_cut = safe_cuts(data)
+    is_cut = find_cuts(data)
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     coded = binary_array(cuts, data).view(pa.string()).dictionary_encode()
@@ -103,25 +99,29 @@ def cut_chunks(texts: pa.Array) -> Chunks:
 class ChunkCache:
     """The ids of the chunks that a task has met, in Arrow arrays of bounded size.
 
-    ``encode_chunks`` gives a list of 32-bit ids for each of some distinct chunks.
+    ``encode_chunks`` gives a list of 32-bit ids for each of some distinct chunks. A table by hash
+    points to the last chunk with that hash, and at first to an empty one that matches nothing.
     """
 
     def __init__(self, encode_chunks: Callable[[pa.Array], pa.Array]):
         self._encode_chunks = encode_chunks
-        self._chunks, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._clear()
+
+    def _clear(self) -> None:
+        self._chunks, self._ids = pa.array([""]), pa.array([[]], pa.list_(pa.int32()))
+        self._places = np.zeros(_CACHE_SLOTS, np.int32)
 
     def encode(self, chunks: Chunks) -> tuple[np.ndarray, np.ndarray]:
         """The bounds and the ids of all texts."""
-        while self._chunks.nbytes + self._ids.nbytes > CACHE_BYTES:
-            # The chunks that were seen first are mostly the frequent ones.
-            kept = len(self._chunks) * 3 // 4
-            self._chunks, self._ids = self._chunks[:kept], self._ids[:kept]
-        known = np.asarray(pc.index_in(self._chunks, chunks.distinct).fill_null(-1))
-        places = np.full(len(chunks.distinct), -1)
-        places[known[known >= 0]] = np.flatnonzero(known >= 0)
-        if len(new := chunks.distinct.filter(places < 0)):
-            places[places < 0] = len(self._chunks) + np.arange(len(new))
+        if self._chunks.nbytes + self._ids.nbytes > CACHE_BYTES:
+            self._clear()
+        bounds, data = byte_parts(chunks.distinct)
+        slots = Words(data, bounds[:-1], np.diff(bounds), bounds).hashes() % _CACHE_SLOTS
+        places = self._places[slots]
+        is_new = np.asarray(pc.not_equal(self._chunks.take(places), chunks.distinct))
+        if len(new := chunks.distinct.filter(is_new)):
+            places[is_new] = self._places[slots[is_new]] = len(self._chunks) + np.arange(len(new))
             self._chunks = pa.concat_arrays([self._chunks, new])
             self._ids = pa.concat_arrays([self._ids, self._encode_chunks(new)])
-        id_bounds, ids = list_parts(self._ids.take(places[chunks.uses]))
+        id_bounds, ids = list_parts(self._ids.take(places).take(chunks.uses))
         return id_bounds[chunks.bounds], ids

@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from fourfold.llm import queries, text_encoder
+from fourfold.llm import queries, text_encoder, words
 from fourfold.llm.token_records import read_token_records, write_token_records
 from tests.llm.support import documents, in_order, odd_rows, prose
 from tests.support import rows_of
@@ -28,10 +28,10 @@ def ids_of(library: Tokenizer, text: str | None) -> list[int]:
 
 @pytest.mark.parametrize("name", [queries.BYTE_TOKENIZER, "word_bpe_49k.json"])
 def test_the_word_cache_changes_no_id(monkeypatch, name):
-    monkeypatch.setattr(text_encoder, "_CACHE_BYTES", 2000)
+    monkeypatch.setattr(words, "CACHE_BYTES", 2000)
     definition, draw = Path(queries.tokenizer_file(name)).read_text(), random.Random(6)
     library, encoder = Tokenizer.from_str(definition), text_encoder.TextEncoder(definition)
-    parts = [*"    ab1.'s\n\té😀\u00a0\u2003\u0085\u180e\x1c\x7f", "<|endoftext|>", "the"]
+    parts = [*"    ab1.,'s\n\té😀\u00a0\u2003\u0085\u180e\x1c\x7f", "<|endoftext|>", "the"]
     for _ in range(20):
         texts = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(200)]
         bounds, ids = encoder.encode(pa.array(texts))
