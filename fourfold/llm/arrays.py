@@ -1,8 +1,10 @@
 """NumPy and Arrow helpers for code that runs inside tasks."""
 
+import ctypes
 import functools
 import gc
 import itertools
+import platform
 from collections.abc import Callable, Iterable, Iterator
 from operator import itemgetter
 
@@ -88,7 +90,7 @@ def text_steps(texts: pa.Array, most_bytes: int = STEP_BYTES) -> Iterator[slice]
 def frees_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
     """Make a function of batches hand unused memory back after each result and when it ends.
 
-    Arrow would keep it for reuse, and an executor's idle Python workers would add up.
+    The allocators would keep it for reuse, and an executor's idle Python workers would add up.
     """
 
     @functools.wraps(task)
@@ -99,6 +101,8 @@ def frees_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], I
         if pa.total_allocated_bytes() > STEP_BYTES:
             gc.collect()
         pa.default_memory_pool().release_unused()
+        if platform.libc_ver()[0] == "glibc":
+            ctypes.CDLL(None).malloc_trim(0)
 
     return run
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fourfold.llm.arrays import (
     binary_array,
     byte_parts,
+    frees_memory,
     list_array,
     mix,
     offsets,
@@ -76,6 +77,7 @@ def profile_sets(docs: DataFrame, width: int) -> DataFrame:
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0]
     buckets = math.ceil((text_bytes or 1) / BUCKET_TEXT_BYTES)
 
+    @frees_memory
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (batch[step] for batch in batches for step in text_steps(batch["text"]))
         for number, rows in enumerate(slices, TaskContext.get().partitionId() << 32):

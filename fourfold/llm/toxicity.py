@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fourfold.execution import stored
 from fourfold.llm.arrays import (
     byte_parts,
+    frees_memory,
     list_array,
     list_parts,
     mix,
@@ -161,6 +162,7 @@ def _labelled_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 def _cues(examples: DataFrame) -> np.ndarray:
     """The features that mark toxic documents, two at least. A word counts once in each document."""
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for toxic, sizes, features in _labelled_tokens(batches):
             uses = np.repeat(np.arange(len(sizes)), sizes)[:, None] << _FEATURE_BITS | features
@@ -192,6 +194,7 @@ def _cues(examples: DataFrame) -> np.ndarray:
 def _tagged_sequences(examples: DataFrame, cues: np.ndarray, most: int) -> pa.Table:
     """Runs of tokens, half of them with a cue. Choosing by words alone leaves the fit unbiased."""
 
+    @frees_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for toxic, sizes, features in _labelled_tokens(batches):
             has_cue = np.isin(features, cues, kind="table").any(axis=1)

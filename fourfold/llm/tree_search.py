@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fourfold.execution import stored
-from fourfold.llm.arrays import sorted_groups
+from fourfold.llm.arrays import frees_memory, sorted_groups
 from fourfold.llm.components import LINK_SUMMARY, connected_components
 from fourfold.llm.prefix_tree import PrefixTree
 from fourfold.operators.lookup import count_salts, salted_join, shuffle_partitions
@@ -82,6 +82,7 @@ def _search(
 ) -> DataFrame:
     """Build each block's tree and stream its visitors, given as ``node`` and ``block``, past it."""
 
+    @frees_memory
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in sorted_groups(batches, "block"):
             roles, tree = sorted_groups(block, "visits"), None
