@@ -18,6 +18,27 @@ CONTEXT_CHARACTERS = 40
 SUPPORT_BONUS, DOUBT_PENALTY = 0.35, 0.2
 # Words that announce numbers which only look like personal data.
 DOUBTING_WORDS = frozenset("build invoice isbn order release serial sku tracking version".split())
+# The countries whose international bank account numbers have each length (ISO 13616).
+ACCOUNT_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 _SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "score": "f8"})
@@ -42,6 +63,16 @@ def is_bank_account(found: str) -> bool:
     return 15 <= len(compact) <= 34 and int(number) % 97 == 1
 
 
+def _account_pattern() -> str:
+    """A country's own length comes first, so that a match does not run on into the next word."""
+    known = "|".join(
+        f"(?:{'|'.join(countries.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in ACCOUNT_LENGTHS.items()
+    )
+    any_country = r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"\b(?:{known}|{any_country})\b"
+
+
 def is_ip_address(found: str) -> bool:
     parts = [part.lstrip("0") for part in found.split(".")]
     return all(len(part) <= 3 and int(part or "0") <= 255 for part in parts)
@@ -122,8 +153,8 @@ RECOGNIZERS = (
     *BASE_RECOGNIZERS,
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-        trigger=r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}",
+        _account_pattern(),
+        trigger=r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11}",
         score=0.75,
         context="account bank banque compte cuenta iban konto transfer",
         validate=is_bank_account,

@@ -4,7 +4,7 @@ import random
 import re
 
 from fourfold.llm import queries
-from fourfold.llm.personal_data import BASE_RECOGNIZERS, find_personal_data
+from fourfold.llm.personal_data import BASE_RECOGNIZERS, RECOGNIZERS, find_personal_data
 from tests.llm.support import documents, in_order, odd_rows
 from tests.support import rows_of
 
@@ -60,6 +60,19 @@ def test_checksums_confirm_and_context_scores(spark):
     assert [[(s.kind, s.score) for s in spans] for _, spans in found] == list(expected.values())
 
 
+def test_an_account_number_ends_at_its_countrys_length(spark):
+    expected = {
+        "BE68 5390 0754 7034 BIC GEBABEBB": "<PERSONAL> BIC GEBABEBB",
+        "BE68539007547034 EUR 2024": "<PERSONAL> EUR 2024",
+        "BE68 5390 0754 7034 NO93 8601 1117 947": "<PERSONAL> <PERSONAL>",
+        "DE89 37040044 0532013000": "<PERSONAL>",
+        "BE69 5390 0754 7034 BIC": "BE69 5390 0754 7034 BIC",
+    }
+    accounts = [recognizer for recognizer in RECOGNIZERS if recognizer.kind == "iban"]
+    found = find_personal_data(documents(spark, enumerate(expected)), accounts)
+    assert rows_of(found, "doc_id", "redacted") == list(enumerate(expected.values()))
+
+
 def test_long_texts_are_read_to_the_end_and_redacted(spark):
     start = f"{'a' * 400_000} {'1' * 400_000}.2.3.4 "
     found = find_personal_data(documents(spark, [(1, f"{start}😀 me@1.2.3.4!")])).first()
