@@ -6,6 +6,7 @@ before: the best total score for a unigram model, and for a BPE model the one pi
 would leave standing beside its predecessor.
 """
 
+import functools
 import itertools
 from collections.abc import Callable
 
@@ -18,6 +19,7 @@ from fourfold.llm.suffix_array import stable_order
 UNKNOWN = 0
 _UNKNOWN_PENALTY = 10
 _MEMO_SLOTS = 1 << 21
+_REMEMBERED_CHOICES = 1 << 14
 
 Rule = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -38,14 +40,19 @@ def relax(
     turn[by_depth] = np.arange(size)
     edges = turn[ends] << 32 | pieces
     edges.sort()
-    waves = np.searchsorted(edges, run_bounds(depths[by_depth]) << 32)
+    turns = run_bounds(depths[by_depth])
+    waves = np.searchsorted(edges, turns << 32)
+    # Beyond this depth one stretch is left, and none of its edges reaches back to its start.
+    alone = max(np.count_nonzero(np.diff(turns) > 1), lengths.max())
 
     last, states = np.full(size, -1), np.zeros(size)
-    for depth, (low, high) in enumerate(itertools.pairwise(waves)):
+    for depth, (low, high) in enumerate(itertools.pairwise(waves[: alone + 1])):
         at, piece = by_depth[edges[low:high] >> 32], edges[low:high] & 0xFFFFFFFF
         length = lengths[piece]
         won, left = rule(at, piece, np.where(length > depth, 0, states[at - length]))
         last[at[won]], states[at[won]] = piece[won], left
+    if alone < len(turns) - 1:
+        _relax_alone(int(by_depth[turns[alone]]), edges, waves[alone:], lengths, rule, last, states)
 
     path, at = np.full(size, -1), cuts[1:] - 1
     at = at[last[at] >= 0]
@@ -56,6 +63,35 @@ def relax(
     return path
 
 
+def _relax_alone(
+    first: int,
+    edges: np.ndarray,
+    waves: np.ndarray,
+    lengths: np.ndarray,
+    rule: Rule,
+    last: np.ndarray,
+    states: np.ndarray,
+) -> None:
+    """Fill in ``last`` for the rest of one stretch, which has a wave for each position.
+
+    A very long stretch, such as a ruler line or a gene sequence, mostly repeats itself. So the rule
+    is asked only about edges and states that it has not met together.
+    """
+
+    @functools.lru_cache(_REMEMBERED_CHOICES)
+    def choose(pieces: tuple[int, ...], before: tuple[float, ...]) -> tuple[int, float]:
+        offered = np.array(pieces, np.int64)
+        won, left = rule(np.zeros_like(offered), offered, np.array(before, np.float64))
+        return (pieces[won[0]], float(left[0])) if len(won) else (-1, 0.0)
+
+    length_of, all_pieces = lengths.tolist(), memoryview(edges.astype(np.uint32))
+    chosen, state_at = memoryview(last), memoryview(states)
+    for at, (low, high) in enumerate(itertools.pairwise(memoryview(waves)), first):
+        pieces = tuple(all_pieces[low:high])
+        before = tuple([state_at[at - length_of[piece]] for piece in pieces])
+        chosen[at], state_at[at] = choose(pieces, before)
+
+
 class BestScore:
     """The Viterbi rule. A position's state is its best score; ties go to the lower piece."""
 

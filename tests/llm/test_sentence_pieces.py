@@ -45,6 +45,13 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, model_path):
     assert rows_of(decode_documents(encoded, model_path)) == in_order((a, t or "") for a, t in rows)
 
 
+def test_very_long_words_get_the_librarys_ids(spark, model_path):
+    library, draw = SentencePieceProcessor(model_file=model_path), random.Random(7)
+    words = ["a" * 300_001, "=" * 270_003, "".join(draw.choices("ACGT", k=300_000)), "ha" * 150_000]
+    encoded = encode_documents(documents(spark, enumerate(words)), model_path)
+    assert rows_of(encoded, "doc_id", "piece_ids") == list(enumerate(map(library.encode, words)))
+
+
 @pytest.mark.parametrize("with_bytes", [True, False])
 def test_a_unigram_model_gets_the_best_scoring_path(spark, tmp_path, with_bytes):
     def field(number: int, content: bytes) -> bytes:
