@@ -16,6 +16,7 @@ _COMMANDS = {
     "urls": queries.url_verdicts,
     "near-duplicates": queries.near_duplicate_groups,
     "embedding-duplicates": queries.embedding_duplicates,
+    "embedding-recall": queries.embedding_recall,
     "benchmark-overlap": queries.benchmark_overlap,
     "token-counts": queries.word_piece_counts,
     "sentence-pieces": queries.sentence_piece_ids,

@@ -18,6 +18,7 @@ from fourfold.llm.arrays import list_parts, struct_array
 from fourfold.llm.decontamination import find_contamination
 from fourfold.llm.embedding_dedup import embedding_groups
 from fourfold.llm.jaccard_join import jaccard_groups
+from fourfold.llm.link_recall import link_recall
 from fourfold.llm.personal_data import BASE_RECOGNIZERS, find_personal_data
 from fourfold.llm.secret_scan import BASE_RULES, scan_secrets
 from fourfold.llm.sentence_pieces import encode_documents
@@ -151,6 +152,12 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_groups(read_table(spark, data_dir, "embeddings"))
 
 
+def embedding_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of true links that ``embedding_duplicates`` finds for every twentieth id."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return link_recall(embeddings, embedding_groups(embeddings))
+
+
 def word_piece_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
