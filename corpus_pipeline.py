@@ -6,16 +6,28 @@ columns, whatever these are called. Null and empty texts pass every filter and g
 ids are kept, of repeated rows with words one stays, and an empty table stays empty.
 """
 
+import argparse
+import functools
+import hashlib
+import itertools
+from collections.abc import Sequence
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fourfold.execution import scratch_folder
+from fourfold.execution import scratch_folder, small_table
 from fourfold.llm.decontamination import drop_contaminated
 from fourfold.llm.jaccard_join import drop_near_duplicates
 from fourfold.llm.queries import PIECE_MODEL, read_table, tokenizer_file, toxicity_model
 from fourfold.llm.secret_scan import redact_secrets
 from fourfold.llm.sentence_pieces import encode_documents
 from fourfold.llm.toxicity import drop_toxic
-from fourfold.sources.tables import write_result
+from fourfold.session import build_session
+from fourfold.sources.folders import claim_folder
+from fourfold.sources.tables import build_once
+from fourfold.sources.text_files import describe_input
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,10 +68,44 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to the folder's documents and return the last one's table.
 
     Each stage's result is written as Parquet under ``output``, by default a new folder in
-    ``spark.checkpoint.dir``, and read back for the next.
+    ``spark.checkpoint.dir``, and read back for the next. Given the same ``output`` again, a run
+    goes on after the last finished stage. It refuses a folder that was begun with other inputs.
     """
+    if output:
+        claim_folder(spark, output, _run_settings(spark, sf_dir))
     output = output or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_result(stage(spark, docs, sf_dir), f"{output}/{name}")
+        docs = build_once(spark, f"{output}/{name}", functools.partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def _run_settings(spark: SparkSession, sf_dir: str) -> dict:
+    return {
+        "stages": [name for name, _ in STAGES],
+        "input": describe_input(spark, [f"{sf_dir}/{name}.parquet" for name in INPUT_TABLES]),
+        "tokenizer": hashlib.sha256(Path(tokenizer_file(PIECE_MODEL)).read_bytes()).hexdigest(),
+    }
+
+
+def stage_counts(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """For each ``stage`` of the finished run in ``output``, the rows that it got and kept."""
+    names = [name for name, _ in STAGES]
+    results = (spark.read.parquet(f"{output}/{name}") for name in names)
+    counts = [table.count() for table in (read_table(spark, sf_dir, "documents"), *results)]
+    rows = [(name, *pair) for name, pair in zip(names, itertools.pairwise(counts), strict=True)]
+    return small_table(spark, rows, "stage string, n_given long, n_kept long")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--tables", required=True, help="the folder of input tables")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a stopped run")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("fourfold corpus pipeline")
+    run(spark, args.tables, args.output)
+    stage_counts(spark, args.tables, args.output).show()
+
+
+if __name__ == "__main__":
+    main()

@@ -1,3 +1,5 @@
+import functools
+
 import pytest
 
 import corpus_pipeline
@@ -42,6 +44,32 @@ def test_every_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path):
     assert rows_of(decoded) == in_order((at, text or "") for at, text in final)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    tables = write_tables(spark, tmp_path, [(at, "text") for at in range(5)], [], [])
+    output, calls = f"{tmp_path}/out", []
+
+    def use_stages(**conditions: str) -> None:
+        def keep(name, spark, docs, sf_dir):
+            calls.append(name)
+            return docs.where(conditions[name])
+
+        stages = [(name, functools.partial(keep, name)) for name in conditions]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+
+    use_stages(first="doc_id > 0", second="assert_true(doc_id < 4, 'stopped') IS NULL")
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, tables, output)
+    use_stages(first="doc_id > 0", second="doc_id > 2")
+    corpus_pipeline.main(["--tables", tables, "--output", output])
+    assert calls == ["first", "second", "second"] and "n_kept" in capsys.readouterr().out
+    counts = corpus_pipeline.stage_counts(spark, tables, output)
+    assert rows_of(counts) == [("first", 5, 4), ("second", 4, 2)]
+
+    documents(spark, [(9, "new")]).write.parquet(f"{tables}/documents.parquet", "append")
+    with pytest.raises(ValueError, match="Choose a new folder"):
+        corpus_pipeline.run(spark, tables, output)
+
+
 @pytest.mark.parametrize("docs", [[], [(None, None)]])
 def test_tables_without_text(spark, tmp_path, docs):
     tables = write_tables(spark, tmp_path, docs, [], [])
