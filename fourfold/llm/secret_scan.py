@@ -2,7 +2,8 @@
 
 Texts are addressed by their SHA-256. A ledger table records which versions of which rules have
 seen a blob and what they found. A run scans only the pairs of blob and rule version that the
-ledger lacks, appends them, and joins the findings back to every path that holds the blob.
+ledger lacks, appends them, and joins the findings back to every path that holds the blob. Texts
+that need no scan are sieved out where they are read, so a run shuffles little more than is new.
 Everything runs in the JVM, and the ledger holds offsets only, never a secret.
 """
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fourfold.execution import small_table, stored
 from fourfold.llm.documents import keyed_rows, row_key, whole_text
+from fourfold.llm.hash_sieve import sieved
 from fourfold.llm.spans import redacted
 from fourfold.operators.lookup import lookup, salted_join
 from fourfold.sources import folders
@@ -101,7 +103,8 @@ def scan_secrets(
     unseen = stored(_unseen(paths, read_ledger(versions.sparkSession, ledger), rules), "unseen")
     if not unseen.isEmpty():
         # Only one holder of each blob matches, so copies are neither scanned nor piled on a task.
-        _scan(addressed.join(unseen, ["blob", "holder"]), rules).write.parquet(ledger, "append")
+        due = sieved(addressed, unseen, "holder").join(unseen, ["blob", "holder"])
+        _scan(due, rules).write.parquet(ledger, "append")
 
     found = _spans_by_blob(read_ledger(versions.sparkSession, ledger), rules)
     joined = salted_join(paths, found, ["blob"], "left")
