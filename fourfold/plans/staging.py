@@ -53,8 +53,7 @@ def _deliver(spark: SparkSession, files: str, start: Callable[[str, int], Stream
     first = math.ceil(len(names) / _BATCHES)
     delivered = 0
     for delivery, batches in ((names[:first], 1), (names[first:], _BATCHES - 1)):
-        for name in delivery:
-            folders.move(spark, f"{files}/{name}", f"{inbox}/{name}")
+        folders.move_all(spark, delivery, files, inbox)
         if waiting := folders.content_size(spark, inbox)["files"] - delivered:
             start(inbox, math.ceil(waiting / batches)).awaitTermination()
             delivered += waiting

@@ -2,9 +2,13 @@
 
 import json
 import uuid
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+_RENAMES_AT_ONCE = 16
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -64,6 +68,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}.")
 
 
+def move_all(spark: SparkSession, names: Iterable[str], source: str, target: str) -> None:
+    """Move the named entries of one folder to another. A rename mostly waits, so they overlap."""
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(lambda name: move(spark, f"{source}/{name}", f"{target}/{name}"), names))
+
+
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Write a small new JSON file, which appears whole or not at all."""
     draft = draft_path(path)

@@ -49,11 +49,10 @@ def write_result(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
 
 def append_rows(rows: DataFrame, path: str) -> None:
-    """Add whole files to a table, one by one. What a stopped append leaves behind stays hidden."""
+    """Add whole files to a table. What a stopped append leaves behind stays hidden."""
     spark, draft = rows.sparkSession, folders.draft_path(path)
     rows.write.parquet(draft)
-    for name in folders.list_names(spark, draft):
-        folders.move(spark, f"{draft}/{name}", f"{path}/{name}")
+    folders.move_all(spark, folders.list_names(spark, draft), draft, path)
 
 
 def build_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
