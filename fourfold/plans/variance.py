@@ -7,6 +7,7 @@ from fourfold.jobs.anova import analyse_files
 from fourfold.operators import anova, moments
 from fourfold.operators.blocks import Axis, usable_ratings
 from fourfold.operators.features import feature_name, feature_values, filter_labels
+from fourfold.operators.unequal_variances import unequal_variance_tests
 from fourfold.plans.staging import as_text_files, replay_lines, replay_rows
 from fourfold.sources.sensor_layout import FEATURES
 from fourfold.sources.tables import load_table
@@ -52,6 +53,12 @@ def anova_pairwise_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return anova.pairwise_tests(observations, "grp", "value", by=["study_id"])
 
 
+def anova_unequal_variances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do a study's groups vary alike, and do their means differ even if they do not?"""
+    observations = load_table(spark, data_dir, "observations")
+    return unequal_variance_tests(observations, "grp", "value", by=["study_id"])
+
+
 def anova_features_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 31 sensor features, ranked by how well they separate the studied activities."""
     readings = filter_labels(load_table(spark, data_dir, "sensor_readings"))
