@@ -2,7 +2,14 @@ from unittest.mock import Mock
 
 import pytest
 
-from fourfold.execution import checkpoint_root, run_concurrently, scratch_folder, task_count
+from fourfold.execution import (
+    checkpoint_root,
+    in_portions,
+    run_concurrently,
+    scratch_folder,
+    task_count,
+)
+from fourfold.sources.tables import write_result
 
 
 def session_on(master, checkpoint_dir=None, cores=8):
@@ -39,3 +46,8 @@ def test_tasks_grow_with_the_rows_beyond_the_cores(rows, tasks):
 
 def test_concurrent_calls_return_in_order(spark):
     assert run_concurrently(spark, lambda n: spark.range(n).count(), [3, 1, 2], 1) == [3, 1, 2]
+
+
+def test_portions_grow_in_number_with_the_scan(spark, tmp_path):
+    scan = write_result(spark.range(20_000).selectExpr("xxhash64(id) AS id"), f"{tmp_path}/ids")
+    assert in_portions(scan, 1000, "id").rdd.getNumPartitions() >= 160

@@ -288,3 +288,12 @@ def test_each_language_is_trained_as_if_it_were_alone(spark, odd_tables):
         start = as_array(init_state(vocabulary, by=["lang"]))
         assert words == kept
         np.testing.assert_allclose(params, train_by_brute_force(cells, start, 15), atol=1e-10)
+
+
+def test_shuffle_files_are_released_before_every_pass(spark, problem, monkeypatch):
+    (cells, params), released = problem, []
+    monkeypatch.setattr(tiling, "LEAST_WORDS_TO_RELEASE", 20)
+    with tiled(spark, cells) as tiles:
+        monkeypatch.setattr(tiling, "release_shuffles", released.append)
+        train(tiles, state_of(spark, params), epochs=2)
+    assert released == [spark] * 3
