@@ -99,8 +99,8 @@ def refine(
         raise ValueError(f"{path} already holds {done} iterations, more than {iterations}.")
 
     assignments = {
-        axis: Assignment(log.latest(_SAVED[axis]) if done else start[axis], sizes[axis])
-        for axis in Axis
+        axis: Assignment(log.latest(_SAVED[axis]) if done else start[axis], sizes[axis], n_clusters)
+        for axis, n_clusters in zip(Axis, shape, strict=True)
     }
     # A move's step is completed by the next pass over the ratings, which yields its blocks.
     saved = log.facts(done) if done else {"trace": [], "n_moved": 0}
@@ -113,7 +113,7 @@ def refine(
                     blocks = Blocks.from_sums(profiles, shape)
                     trace.append(_step(matrix, blocks, n_moved))
                     moved, n_moved = _move(profiles, axis, blocks, commit)
-                assignments[axis] = Assignment(moved, sizes[axis])
+                assignments[axis] = assignments[axis]._replace(table=moved)
             commit.facts.update(trace=trace, n_moved=n_moved)
         log.discard_before(done)
 

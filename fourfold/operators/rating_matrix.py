@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 from fourfold.execution import checkpointed, task_count
 from fourfold.operators.blocks import Axis, cluster_profiles, distinct_entities
 from fourfold.operators.lookup import broadcast_budget, fixed_width_bytes
+from fourfold.operators.packed_clusters import attach_packed, with_places
 
 LEAST_ROWS_PER_TASK = 50_000
 MOST_ROWS_PER_TASK = 2_000_000
 # Pieces are this much smaller than a partition, so that it matters little if some meet in one.
 _PIECES_PER_PARTITION = 8
+# Clusters are sent anew for every move, so a plain table of them gets only a share of the budget.
+_BROADCASTS_PER_RUN = 64
 
 
 class Assignment(NamedTuple):
-    """One axis's table of ids and clusters, and a bound on its rows."""
+    """One axis's table of ids and clusters, and bounds on its rows and its clusters."""
 
     table: DataFrame
     most_rows: int
+    n_clusters: int = 2**31 - 1
 
 
 class RatingMatrix:
@@ -52,39 +56,64 @@ class RatingMatrix:
         for axis in self._pieces:
             salt = F.expr(f"int(pmod(xxhash64({axis.other.id}, score), pieces))")
             rows = self._with_pieces(rows, axis).withColumn(_salt(axis), salt).drop("pieces")
-        self._copies = {
-            axis: self._partitioned(rows, axis).sortWithinPartitions(axis.id).persist()
-            for axis in Axis
-        }
+
+        budget = broadcast_budget(self.spark)
+        self._places = {}
+        for name, n_ids in self.entities.groupBy("axis").count().collect():
+            # A packed cluster takes about a byte.
+            if n_ids <= budget < fixed_width_bytes(n_ids, 2) * _BROADCASTS_PER_RUN:
+                ids = self.entities.where(f"axis = '{name}'").selectExpr(f"id AS {Axis(name).id}")
+                self._places[Axis(name)] = with_places(ids, self.partitions).persist()
+        self._copies = {axis: self._copy(rows, axis).persist() for axis in Axis}
+        # Spark relies on a cache's partitioning only once the cache is filled.
+        for axis in self._places:
+            self._copies[axis].count()
 
     def __enter__(self) -> "RatingMatrix":
         return self
 
     def __exit__(self, *exception) -> None:
-        for copy in self._copies.values():
-            copy.unpersist()
+        for table in (*self._copies.values(), *self._places.values()):
+            table.unpersist()
 
     def profiles(self, axis: Axis, assignments: dict[Axis, Assignment]) -> DataFrame:
         """Each id's scores summed by block; a split id may have such rows for each of its pieces.
 
-        No rating moves. While the other axis is small enough, it is broadcast. Beyond that its
-        clusters go to the copy that is partitioned by it, and only partial sums are shuffled.
+        No rating moves. The other axis is broadcast, as a table while it is small and then packed
+        into a few bits per id. Beyond that its clusters go to the copy that is partitioned by it,
+        and only partial sums are shuffled.
         """
         other = assignments[axis.other]
-        side = axis if self._fits_broadcast(other) else axis.other
-        tagged = self._attach(self._copies[side], axis.other, other)
+        if axis.other in self._places:
+            clusters = other.table.select(axis.other.id, axis.other.cluster)
+            placed = self._places[axis.other].join(clusters.hint("merge"), axis.other.id, "left")
+            tagged = attach_packed(self._copies[axis], placed, axis.other.cluster, other.n_clusters)
+        else:
+            side = axis if self._fits_broadcast(other) else axis.other
+            tagged = self._attach(self._copies[side], axis.other, other)
         profiles = cluster_profiles(tagged, [*self._keys(axis), axis.other.cluster], copies="n")
         return self._attach(profiles.drop("total_sq"), axis, assignments[axis])
 
+    def _copy(self, rows: DataFrame, axis: Axis) -> DataFrame:
+        """The ratings by ``axis``, with their ``place`` on the other axis if that is packed."""
+        if axis.other in self._places:
+            by_other = self._partitioned(rows, axis.other)
+            rows = self._join_in_place(by_other, axis.other, self._places[axis.other])
+        return self._partitioned(rows, axis).sortWithinPartitions(axis.id)
+
     def _attach(self, rows: DataFrame, axis: Axis, assignment: Assignment) -> DataFrame:
         clusters = assignment.table.select(axis.id, axis.cluster)
-        if self._fits_broadcast(assignment):
+        if axis not in self._places and self._fits_broadcast(assignment):
             return rows.join(F.broadcast(clusters), axis.id)
+        return self._join_in_place(rows, axis, clusters)
+
+    def _join_in_place(self, rows: DataFrame, axis: Axis, table: DataFrame) -> DataFrame:
+        """Bring a table with a row per id to rows that are partitioned by ``axis``."""
         if axis in self._pieces:
-            clusters = self._with_pieces(clusters, axis).selectExpr(
-                axis.id, axis.cluster, f"explode(sequence(0, pieces - 1)) AS {_salt(axis)}"
+            table = self._with_pieces(table, axis).selectExpr(
+                *table.columns, f"explode(sequence(0, pieces - 1)) AS {_salt(axis)}"
             )
-        return rows.join(self._partitioned(clusters, axis).hint("merge"), self._keys(axis))
+        return rows.join(self._partitioned(table, axis).hint("merge"), self._keys(axis))
 
     def _fits_broadcast(self, assignment: Assignment) -> bool:
         return fixed_width_bytes(assignment.most_rows, 2) <= broadcast_budget(self.spark)
