@@ -10,9 +10,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fourfold.execution import small_table, spread
+from fourfold.execution import in_portions, small_table
 from fourfold.functions.text import tokens
-from fourfold.operators.cooccurrence import WINDOW, context_pairs
+from fourfold.operators.cooccurrence import TEXT_BYTES_PER_TASK, WINDOW, context_pairs
 from fourfold.operators.merging import add_into, merge_into
 from fourfold.operators.moments import SUMMARY_SCHEMA, describe, merge_summaries, summarize
 from fourfold.sources.commits import Commit, CommitLog, Table
@@ -60,7 +60,8 @@ def merge_corpus_files(
     """
 
     def load(lines: DataFrame, commit: Commit) -> None:
-        words = spread(lines.select("line")).select(tokens("line").alias("token_ids"))
+        portions = in_portions(lines.select("line"), TEXT_BYTES_PER_TASK)
+        words = portions.select(tokens("line").alias("token_ids"))
         pairs = context_pairs(words, window).selectExpr(
             "least(word_id, context_id) AS word_a",
             "greatest(word_id, context_id) AS word_b",

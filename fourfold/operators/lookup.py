@@ -136,8 +136,13 @@ def lookup(
     return salted_join(rows if reread else checkpointed(rows), table, keys, how)
 
 
-def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a stored table whose key is among ``keys``, where it may be repeated."""
+def keep_matching(rows: DataFrame, keys: DataFrame, even: bool = False) -> DataFrame:
+    """The rows of a stored table whose key is among ``keys``, where it may be repeated.
+
+    ``even`` promises that no key has many rows on either side, which spares the search for such.
+    """
     if fits_broadcast(keys):
         return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    if even:
+        return rows.join(keys.hint("merge"), keys.columns, "left_semi")
     return lookup(rows, keys.distinct(), keys.columns, reread=True)

@@ -41,5 +41,6 @@ def merge_into(
         return commit.upsert(table, combine(new_rows, table.keys))
     with cached(new_rows):
         touched = new_rows.select(*(scope or table.keys))
-        stored = commit.log.current(table, lambda history: keep_matching(history, touched))
+        # A whole key has at most one row in each version.
+        stored = commit.log.current(table, lambda rows: keep_matching(rows, touched, not scope))
         return commit.upsert(table, combine(new_rows.unionByName(stored), table.keys))

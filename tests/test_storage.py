@@ -90,3 +90,17 @@ def test_a_folder_belongs_to_one_set_of_settings(spark, tmp_path):
     claim_folder(spark, str(tmp_path), {"shape": (2, 3)})
     with pytest.raises(ValueError, match="Choose a new folder"):
         claim_folder(spark, str(tmp_path), {"shape": (3, 2)})
+
+
+def test_a_large_load_meets_the_stored_rows_without_salting(
+    spark, tmp_path, monkeypatch, broadcast_budget
+):
+    log = CommitLog(spark, str(tmp_path))
+    with log.commit(0) as commit:
+        add_into(commit, COUNTS, counts(spark, a=1, b=1))
+    broadcast_budget(0)
+    monkeypatch.setattr(commits.Commit, "upsert", lambda _, table, rows: rows)
+    with log.commit(1) as commit:
+        merged = add_into(commit, COUNTS, counts(spark, a=1, c=5))
+    assert rows_of(merged) == [("a", 2), ("c", 5)]
+    assert "_salt" not in merged._jdf.queryExecution().executedPlan().toString()
