@@ -13,10 +13,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fourfold.execution import checkpointed, small_table
+from fourfold.execution import checkpointed, small_table, stored, task_count
 from fourfold.functions.draws import uniform_integer
 from fourfold.functions.numbers import all_present, double_array_literal, is_finite
-from fourfold.operators.lookup import count_salts, fits_broadcast, salted_join
+from fourfold.operators.lookup import count_salts, fits_broadcast, salted, salted_join
 from fourfold.operators.moments import weighted_ss
 
 Shape = tuple[int, int]
@@ -30,6 +30,10 @@ DEFAULT_SHAPE: Shape = (20, 20)
 # Spark adds numbers from deciding a cluster.
 TIE_MARGIN = 1e-9
 
+# The ratings that one task of a single move turns into profiles.
+LEAST_RATINGS_PER_TASK = 50_000
+MOST_RATINGS_PER_TASK = 500_000
+
 
 class Axis(Enum):
     """A side of the rating matrix, and the names of its columns."""
@@ -205,10 +209,16 @@ def best_clusters(
 
 def reassign(tagged: DataFrame, axis: Axis, shape: Shape = DEFAULT_SHAPE) -> DataFrame:
     """Move every user, or every item, of tagged ratings; report the error before and after."""
-    profiles = checkpointed(cluster_profiles(tagged, [axis.id, *BLOCK_KEYS]))
+    rows = stored(tagged, "tagged-ratings")
+    size = rows.count()
+    tasks = task_count(rows.sparkSession, size, LEAST_RATINGS_PER_TASK, MOST_RATINGS_PER_TASK)
+    # Ratings in order of arrival hardly combine, so each id's are brought together first.
+    dealt = salted(rows, [axis.id], count_salts(rows, [[axis.id]])[0])
+    dealt = dealt.repartition(tasks, axis.id, "_salt")
+    profiles = checkpointed(cluster_profiles(dealt, [axis.id, "_salt", *BLOCK_KEYS]).drop("_salt"))
     blocks = Blocks.from_sums(profiles, shape)
     # An id has few profile rows, and they are narrower than the partial sums would be.
-    by_id = profiles.repartition(axis.id)
+    by_id = profiles.repartition(tasks, axis.id)
     fits = best_clusters(by_id, axis, blocks, [f"max({axis.cluster}) AS old_cluster"])
     return fits.selectExpr(
         axis.id,

@@ -89,18 +89,24 @@ def salted_join(
     """
     keys = list(keys)
     salts = count_salts(rows, [keys])[0] if salts is None else salts
+    copies = F.explode(F.sequence(F.lit(0), _parts(salts) - 1))
+    copied = _with_salt(table, _key_hash(rows, keys), copies)
+    return salted(rows, keys, salts).join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def salted(rows: DataFrame, keys: Sequence[str], salts: dict[int, int]) -> DataFrame:
+    """Add ``_salt``, which cuts the rows of hot and null keys into parts and is otherwise 0."""
     hashable = (quoted(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind))
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    parts = _parts(salts)
-    row_parts = F.when(all_present(*keys), parts).otherwise(2 * shuffle_partitions(rows))
-    dealt, copied = (
-        side.withColumn("_key_hash", key_hash).withColumn("_salt", salt).drop("_key_hash")
-        for side, salt in (
-            (rows, F.pmod(F.xxhash64(*hashable), row_parts).cast("int")),
-            (table, F.explode(F.sequence(F.lit(0), parts - 1))),
-        )
-    )
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    parts = F.when(all_present(*keys), _parts(salts)).otherwise(2 * shuffle_partitions(rows))
+    return _with_salt(rows, _key_hash(rows, keys), F.pmod(F.xxhash64(*hashable), parts).cast("int"))
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+
+
+def _with_salt(side: DataFrame, key_hash: Column, salt: Column) -> DataFrame:
+    return side.withColumn("_key_hash", key_hash).withColumn("_salt", salt).drop("_key_hash")
 
 
 def _parts(salts: dict[int, int]) -> Column:

@@ -237,3 +237,13 @@ def test_recommendations_match_brute_force_for_heavy_raters(spark, broadcast_bud
     broadcast_budget(budget)
     ratings = ratings_of(spark, [(*pair, 3) for pair in np.argwhere(rated)] * 2)
     assert rows_of(recommend(ratings, clusters, blocks, top)) == expected
+
+
+def test_a_single_move_takes_more_tasks_for_more_ratings(spark, skewed_rows, monkeypatch):
+    clusters = clusters_of(spark, *[[at % 3 for at in range(60)]] * 2)
+    tagged = attach_clusters(ratings_of(spark, skewed_rows), clusters)
+    expected = rows_of(reassign(tagged, Axis.USER, (3, 3)))
+    monkeypatch.setattr("fourfold.operators.blocks.MOST_RATINGS_PER_TASK", 200)
+    moves = reassign(tagged, Axis.USER, (3, 3))
+    assert moves.rdd.getNumPartitions() == 12
+    assert rows_of(moves) == [pytest.approx(row) for row in expected]
