@@ -40,6 +40,8 @@ _STEM_BYTES = (4, 5, 6, 7)
 _IS_WORD_BYTE = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 _WIDE_SEPARATOR = r"[^\pL\pM\pN\x00-\x7F]"
 _SEQUENCE_TOKENS = 16
+# The text of one vectorised step. Its tokens' features and marginals take many times as much.
+_STEP_BYTES = 1 << 20
 # A cue multiplies the odds of a toxic document by this much, with this log-likelihood ratio.
 _CUE_ODDS, _CUE_EVIDENCE = 20.0, 8.0
 _L2 = 1.0
@@ -86,7 +88,7 @@ class ToxicityModel(NamedTuple):
             weights[self.chain.features] = self.chain.weights
             return functools.partial(self._tag, weights)
 
-        return text_function(prepare, _TAGGING)(text)
+        return text_function(prepare, _TAGGING, _STEP_BYTES)(text)
 
     def _tag(self, weights: np.ndarray, texts: pa.Array) -> pa.Array:
         folded, words, features = _tokens(texts)
@@ -154,32 +156,35 @@ def fit_toxicity(
 def _labelled_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """For bounded slices of examples: their labels, their token counts and the tokens' features."""
     for batch in batches:
-        for step in text_steps(batch["text"]):
+        for step in text_steps(batch["text"], _STEP_BYTES):
             _, words, features = _tokens(batch["text"][step])
             yield batch["toxic"][step].to_numpy(), np.diff(words.bounds), features
 
 
-def _cues(examples: DataFrame) -> np.ndarray:
-    """The features that mark toxic documents, two at least. A word counts once in each document."""
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For slices of examples, each feature's uses in toxic and clean ones, and its toxic ones."""
+    for toxic, sizes, features in _labelled_tokens(batches):
+        owners = np.repeat(np.arange(len(sizes)), sizes) << _FEATURE_BITS
+        firsts = np.unique(owners | features[:, 0], return_index=True)[1]
+        uses = owners[firsts, None] | features[firsts]
+        is_toxic = toxic[uses[:, 0] >> _FEATURE_BITS] == 1
+        seen = np.sort(features[firsts], axis=None)
+        seen = seen[run_bounds(seen)[:-1]].astype(np.int64)
+        counts = np.zeros((3, len(seen)), np.int64)
+        for row, own in enumerate((uses[is_toxic], uses[~is_toxic], np.unique(uses[is_toxic]))):
+            used, times = np.unique(own % (1 << _FEATURE_BITS), return_counts=True)
+            counts[row, np.searchsorted(seen, used)] = times
+        yield pa.record_batch([seen, *counts], ["feature", "toxic", "clean", "toxic_documents"])
 
-    @frees_memory
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for toxic, sizes, features in _labelled_tokens(batches):
-            uses = np.repeat(np.arange(len(sizes)), sizes)[:, None] << _FEATURE_BITS | features
-            uses = uses[np.unique(uses[:, 0], return_index=True)[1]]
-            is_toxic = toxic[uses[:, 0] >> _FEATURE_BITS] == 1
-            counts = [
-                np.bincount(own.ravel() % (1 << _FEATURE_BITS), minlength=1 << _FEATURE_BITS)
-                for own in (uses[is_toxic], uses[~is_toxic], np.unique(uses[is_toxic]))
-            ]
-            seen = np.flatnonzero(counts[0] + counts[1])
-            names = ["feature", "toxic", "clean", "toxic_documents"]
-            yield pa.record_batch([seen, *(own[seen] for own in counts)], names)
 
+def _cues(examples: DataFrame) -> np.ndarray:
+    """The features that mark toxic documents, two at least. A word counts once in each document."""
     # A feature that means nothing is in toxic documents about in proportion to their text.
     sizes = dict(examples.groupBy("toxic").agg(F.sum(F.octet_length("text"))).collect())
     chance = (sizes.get(1, 0) + 1) / (sum(sizes.values()) + 2)
-    parts = examples.mapInArrow(count, "feature long, toxic long, clean long, toxic_documents long")
+    parts = examples.mapInArrow(
+        frees_memory(_count_features), "feature long, toxic long, clean long, toxic_documents long"
+    )
     counts = parts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
     toxic, clean = F.col("toxic"), F.col("clean")
     evidence = sum(

@@ -1,12 +1,14 @@
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fourfold.execution import small_table
-from fourfold.llm import queries
+from fourfold.llm import queries, toxicity
 from fourfold.llm.chain_crf import fit_chain, forward_backward
 from fourfold.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import documents, in_order, odd_rows, prose, with_clashes
@@ -87,3 +89,15 @@ def test_held_out_precision_and_recall(spark, data_root):
     both = F.sum(F.col("predicted") * F.col("toxic"))
     caught, flagged, toxic = judged.agg(both, F.sum("predicted"), F.sum("toxic")).first()
     assert caught >= 0.9 * toxic and caught >= 0.95 * flagged
+
+
+def test_counting_features_takes_memory_only_for_those_that_occur():
+    batch = pa.record_batch({"text": ["ab ab", "ab", "ab", ""], "toxic": [1, 1, 0, 0]})
+    list(toxicity._count_features([batch.slice(3)]))
+    tracemalloc.start()
+    (counts,) = toxicity._count_features([batch])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    expected = {"toxic": 2, "clean": 1, "toxic_documents": 2}
+    assert counts.drop_columns("feature").to_pylist() == [expected] * 5
+    assert peak < 1 << 20
