@@ -70,10 +70,24 @@ def _prefixes(paths: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _offers(asking: DataFrame, listed: DataFrame, keys: list[str], least: Fraction) -> DataFrame:
-    """For each asking step, the blocks with a listed step of its keys and a fitting size."""
+    """For each asking set, the blocks with a listed step of one of its keys and a fitting size.
+
+    Keys that lead to the same blocks share a ``route``, and a set takes each route once. Near
+    copies share many keys, which would otherwise each be paired with all blocks of the group.
+    """
     sizes = F.min("size").alias("least_size"), F.max("size").alias("most_size")
-    directory = listed.groupBy(*keys, "block").agg(*sizes)
-    offers = salted_join(asking.select(*keys, "node", "size"), directory, keys)
+    entries = stored(listed.groupBy(*keys, "block").agg(*sizes), "token-blocks")
+    routes = entries.groupBy(*keys).agg(
+        F.bit_xor(F.xxhash64("block")).alias("route"), F.count("*").alias("freq")
+    )
+    salts, routes = count_salts(routes, [keys], "freq")[0], routes.drop("freq")
+    directory = (
+        salted_join(entries, routes, keys, salts=salts)
+        .groupBy("route", "block")
+        .agg(F.min("least_size").alias("least_size"), F.max("most_size").alias("most_size"))
+    )
+    trips = salted_join(asking.select(*keys, "node", "size"), routes, keys).drop(*keys).distinct()
+    offers = salted_join(stored(trips, "set-routes"), directory, ["route"])
     return offers.where(reaches("most_size", least) & reaches("size", least, "least_size"))
 
 

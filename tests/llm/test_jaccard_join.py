@@ -93,3 +93,11 @@ def test_components_of_long_shuffled_paths(spark, all_partitions):
     edges = [(max(a, b), min(a, b)) for path in paths for a, b in zip(path, path[1:], strict=False)]
     found = connected_components(spark.createDataFrame(edges, "node long, root long"))
     assert rows_of(found) == sorted((n, min(path)) for path in paths for n in path if n > min(path))
+
+
+def test_a_set_is_offered_a_block_once_however_many_tokens_lead_there(spark):
+    steps = spark.range(100).selectExpr(
+        "id AS node", "id DIV 25 AS block", "90 AS size", "explode(sequence(1, 30)) AS token"
+    )
+    offers = tree_search._offers(steps, steps, ["token"], Fraction(3, 4))
+    assert rows_of(offers, "node", "block") == [(n, b) for n in range(100) for b in range(4)]
