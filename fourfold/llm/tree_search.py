@@ -20,6 +20,8 @@ from fourfold.llm.components import LINK_SUMMARY, connected_components
 from fourfold.llm.prefix_tree import PrefixTree
 from fourfold.operators.lookup import count_salts, salted_join, shuffle_partitions
 
+_PAGE_BLOCKS = 64
+
 
 def reaches(shingles: str, share: Fraction, size: str = "size") -> Column:
     """Whether a number of shingles is at least a share of a size, without rounding."""
@@ -72,23 +74,24 @@ def _prefixes(paths: DataFrame, least: Fraction) -> DataFrame:
 def _offers(asking: DataFrame, listed: DataFrame, keys: list[str], least: Fraction) -> DataFrame:
     """For each asking set, the blocks with a listed step of one of its keys and a fitting size.
 
-    Keys that lead to the same blocks share a ``route``, and a set takes each route once. Near
-    copies share many keys, which would otherwise each be paired with all blocks of the group.
+    A key lists its blocks as bits, a page of them per row, and a set merges its keys' pages before
+    they are opened. Near copies share many keys, which would otherwise each meet all their blocks.
     """
-    sizes = F.min("size").alias("least_size"), F.max("size").alias("most_size")
-    entries = stored(listed.groupBy(*keys, "block").agg(*sizes), "token-blocks")
-    routes = entries.groupBy(*keys).agg(
-        F.bit_xor(F.xxhash64("block")).alias("route"), F.count("*").alias("freq")
+    least_size = F.min("least_size").alias("least_size")
+    directory = listed.groupBy(*keys, F.expr(f"block DIV {_PAGE_BLOCKS} AS page")).agg(
+        F.expr(f"bit_or(shiftleft(1L, int(block % {_PAGE_BLOCKS}))) AS blocks"),
+        F.min("size").alias("least_size"),
+        F.max("size").alias("most_size"),
     )
-    salts, routes = count_salts(routes, [keys], "freq")[0], routes.drop("freq")
-    directory = (
-        salted_join(entries, routes, keys, salts=salts)
-        .groupBy("route", "block")
-        .agg(F.min("least_size").alias("least_size"), F.max("most_size").alias("most_size"))
+    return (
+        salted_join(asking.select(*keys, "node", "size"), directory, keys)
+        .where(reaches("most_size", least) & reaches("size", least, "least_size"))
+        .groupBy("node", "size", "page")
+        .agg(F.bit_or("blocks").alias("blocks"), least_size)
+        .selectExpr("*", f"explode(sequence(0, {_PAGE_BLOCKS - 1})) AS bit")
+        .where("bit_get(blocks, bit) = 1")
+        .selectExpr("node", "size", "least_size", f"page * {_PAGE_BLOCKS} + bit AS block")
     )
-    trips = salted_join(asking.select(*keys, "node", "size"), routes, keys).drop(*keys).distinct()
-    offers = salted_join(stored(trips, "set-routes"), directory, ["route"])
-    return offers.where(reaches("most_size", least) & reaches("size", least, "least_size"))
 
 
 def _search(
