@@ -5,7 +5,7 @@ Each is fitted on rows with a ``label`` and a complete array ``features``. Its `
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,10 +21,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fourfold.execution import cached
+from fourfold.operators.newton import newton_weights, packed_examples, sum_over_blocks
 from fourfold.sources.sensor_layout import ACTIVITIES, FEATURES
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LEAST_EXAMPLES_FOR_NEWTON = 100_000
 _WIDTH = len(FEATURES)
 
 
@@ -74,55 +77,61 @@ Classifier = LinearClassifier | ForestClassifier
 def fit_logistic(
     examples: DataFrame, max_iterations: int = 100, tolerance: float = 1e-6
 ) -> LinearClassifier:
-    """Multinomial logistic regression by L-BFGS, with no intercept and no penalty.
+    """Multinomial logistic regression, with no intercept and no penalty.
 
     The optimiser works on decorrelated features. That is the same model in another basis, and it
     reaches in about ten passes the loss that raw sensor features reach in a hundred. The returned
     weights are in the features' own units.
+
+    Many examples are fitted by Newton's method, which takes a fraction of the passes of L-BFGS. Few
+    can often be told apart without error, so that there is no optimum to hurry to, and get L-BFGS.
     """
-    counts, products = _counts_and_products(examples)
-    labels = np.flatnonzero(counts)
-    weights = np.zeros((len(labels), _WIDTH))
-    if len(labels) > 1:
-        basis = _decorrelating_basis(products / counts.sum())
-
-        def rebased(features: pa.Array) -> pa.Array:
-            matrix = features.flatten().to_numpy().reshape(-1, _WIDTH) @ basis
-            return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * _WIDTH, matrix.ravel())
-
-        place = f"array_position(array({', '.join(map(str, labels))}), label) - 1"
-        training = _for_estimator(
-            examples, F.expr(place), len(labels), F.arrow_udf(rebased, "array<double>")("features")
-        )
-        estimator = LogisticRegression(
-            featuresCol="vector",
-            family="multinomial",
-            fitIntercept=False,
-            regParam=0.0,
-            maxIter=max_iterations,
-            tol=tolerance,
-        )
-        weights = estimator.fit(training).coefficientMatrix.toArray() @ basis.T
+    with cached(packed_examples(examples)) as blocks:
+        counts, products = _counts_and_products(blocks)
+        labels = np.flatnonzero(counts)
+        weights = np.zeros((len(labels), _WIDTH))
+        if len(labels) > 1:
+            basis = _decorrelating_basis(products / counts.sum())
+            if counts.sum() >= LEAST_EXAMPLES_FOR_NEWTON:
+                weights = newton_weights(blocks, counts, basis, max_iterations, tolerance)
+            else:
+                weights = _lbfgs_weights(examples, labels, basis, max_iterations, tolerance)
+            weights = weights @ basis.T
     return LinearClassifier(labels, counts[labels], np.zeros(len(labels)), weights)
 
 
-def _counts_and_products(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _lbfgs_weights(
+    rows: DataFrame, labels: np.ndarray, basis: np.ndarray, max_iterations: int, tolerance: float
+) -> np.ndarray:
+    """The weights on ``features @ basis``, a row for each of the ``labels``."""
+
+    def rebased(features: pa.Array) -> pa.Array:
+        matrix = features.flatten().to_numpy().reshape(-1, _WIDTH) @ basis
+        return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * _WIDTH, matrix.ravel())
+
+    place = f"array_position(array({', '.join(map(str, labels))}), label) - 1"
+    training = _for_estimator(
+        rows, F.expr(place), len(labels), F.arrow_udf(rebased, "array<double>")("features")
+    )
+    estimator = LogisticRegression(
+        featuresCol="vector",
+        family="multinomial",
+        fitIntercept=False,
+        regParam=0.0,
+        maxIter=max_iterations,
+        tol=tolerance,
+    )
+    return estimator.fit(training).coefficientMatrix.toArray()
+
+
+def _counts_and_products(blocks: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The examples per label, and the summed product of every two features."""
     n_labels = len(ACTIVITIES)
-    size = n_labels + _WIDTH**2
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(size)
-        for batch in batches:
-            matrix = batch["features"].flatten().to_numpy().reshape(-1, _WIDTH)
-            sums[:n_labels] += np.bincount(batch["label"].to_numpy(), minlength=n_labels)
-            sums[n_labels:] += (matrix.T @ matrix).ravel()
-        yield pa.record_batch({"place": np.arange(size), "total": sums})
-
-    parts = examples.select("label", "features").mapInArrow(add_up, "place bigint, total double")
-    totals = np.zeros(size)
-    for place, total in parts.groupBy("place").sum("total").collect():
-        totals[place] = total
+
+    def terms(labels: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(labels, minlength=n_labels), matrix.T @ matrix)
+
+    totals = sum_over_blocks(blocks, terms, n_labels + _WIDTH**2)
     return totals[:n_labels].astype(np.int64), totals[n_labels:].reshape(_WIDTH, _WIDTH)
 
 
