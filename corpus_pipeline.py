@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of Pa
 ``documents``, ``labels`` and ``benchmark``. All but the last return rows of ``docs`` with all their
 columns, whatever these are called. Null and empty texts pass every filter and get no pieces, null
 ids are kept, of repeated rows with words one stays, and an empty table stays empty.
+
+The stages that pass texts to Python lower the session's limit on the size of Arrow batches.
 """
 
 import argparse
@@ -16,6 +18,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from fourfold.execution import scratch_folder, small_table
+from fourfold.llm.arrays import use_small_batches
 from fourfold.llm.decontamination import drop_contaminated
 from fourfold.llm.jaccard_join import drop_near_duplicates
 from fourfold.llm.queries import PIECE_MODEL, read_table, tokenizer_file, toxicity_model
@@ -32,11 +35,13 @@ INPUT_TABLES = ("documents", "labels", "benchmark")
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from the folder's labels scores at 0.5 or more."""
+    use_small_batches(spark)
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group linked by five-word shingles at a Jaccard of 0.75."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -52,6 +57,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``doc_id``, ``piece_ids`` and ``n_pieces``."""
+    use_small_batches(spark)
     return encode_documents(docs, tokenizer_file(PIECE_MODEL))
 
 

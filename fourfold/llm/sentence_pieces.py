@@ -34,7 +34,7 @@ from fourfold.llm.suffix_array import SuffixArray
 from fourfold.llm.words import ChunkCache, cut_chunks
 
 # The words of one suffix array and lattice, which take some 200 times their size.
-_LATTICE_BYTES = 1 << 18
+_LATTICE_BYTES = 1 << 16
 _UNKNOWN_TEXT = " ⁇ "
 
 
@@ -154,7 +154,7 @@ def encode_documents(docs: DataFrame, model_path: str, verify: bool = False) ->
         return functools.partial(encode, processor.normalize, ChunkCache(segmenter.encode))
 
     fields = "piece_ids array<int>, n_pieces long" + ", round_trip boolean" * verify
-    encoded = text_function(prepare, fields)("text")
+    encoded = text_function(prepare, fields, STEP_BYTES // 4)("text")
     return id_and_text(docs).select("doc_id", F.inline(F.array(encoded)))
 
 

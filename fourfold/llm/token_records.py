@@ -29,7 +29,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fourfold.execution import small_table
-from fourfold.llm.arrays import STEP_BYTES, frees_memory, list_array, offsets, steps, text_steps
+from fourfold.llm.arrays import (
+    BATCH_SETTING,
+    STEP_BYTES,
+    frees_memory,
+    list_array,
+    offsets,
+    steps,
+    text_steps,
+    use_small_batches,
+)
 from fourfold.llm.documents import whole_text
 from fourfold.llm.text_encoder import TextEncoder
 from fourfold.operators.lookup import lookup
@@ -42,7 +51,6 @@ _LENGTH_BYTES, _CHECKSUM_BYTES = 8, 4
 # A checksum is rotated and offset by this constant, so that data holding checksums stays checkable.
 _MASK_OFFSET = 0xA282EAD8
 _INDEX = "doc_id long, file string, offset long, n_bytes long, tokens_before long, n_tokens long"
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def _checksum(data: bytes) -> bytes:
@@ -128,12 +136,12 @@ def write_token_records(
 @contextmanager
 def _small_batches(spark: SparkSession) -> Iterator[None]:
     """A writing task holds a sorted shard and a word cache, so its Arrow batches are kept small."""
-    before = spark.conf.get(_BATCH_SETTING)
-    spark.conf.set(_BATCH_SETTING, STEP_BYTES * 3 // 4)
+    before = spark.conf.get(BATCH_SETTING)
+    use_small_batches(spark)
     try:
         yield
     finally:
-        spark.conf.set(_BATCH_SETTING, before)
+        spark.conf.set(BATCH_SETTING, before)
 
 
 def read_token_records(

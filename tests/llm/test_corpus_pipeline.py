@@ -1,10 +1,13 @@
 import functools
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fourfold.execution import small_table
 from fourfold.llm import queries
+from fourfold.llm.arrays import STEP_BYTES
 from fourfold.llm.sentence_pieces import decode_documents
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose
 from tests.support import rows_of
@@ -74,3 +77,14 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, mo
 def test_tables_without_text(spark, tmp_path, docs):
     tables = write_tables(spark, tmp_path, docs, [], [])
     assert rows_of(corpus_pipeline.run(spark, tables)) == [(None, [], 0)] * len(docs)
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.repeat(texts.nbytes, len(texts))
+
+    session = spark.newSession()
+    docs = session.range(0, 2000, 1, 1).selectExpr("id AS doc_id", "repeat(id || ' ', 2000) text")
+    corpus_pipeline.encode(session, docs, "")
+    sizes = docs.select(F.arrow_udf(batch_bytes, "long")("text"))
+    assert max(size for (size,) in sizes.collect()) <= STEP_BYTES
