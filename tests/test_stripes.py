@@ -57,3 +57,10 @@ def test_the_order_of_the_tiles_does_not_show_in_their_total():
 
     parts = np.random.default_rng(1).normal(size=(30, 300, 4))
     assert (total(parts) == total(parts[::-1])).all()
+
+
+def test_a_lagged_epoch_shuffles_no_squared_gradients(tiles, shards):
+    state = tiles.unshard(tiles.step(shards, 0.05, lagged=True))
+    squares = sum(cost_and_gradient({at: x}, PARAMS)[1] ** 2 for at, x in CELLS.items())
+    assert "Exchange" not in final_plan(state)
+    np.testing.assert_allclose(as_array(state, "grad_sq"), 1 + squares, rtol=1e-12)
