@@ -64,3 +64,14 @@ def test_a_lagged_epoch_shuffles_no_squared_gradients(tiles, shards):
     squares = sum(cost_and_gradient({at: x}, PARAMS)[1] ** 2 for at, x in CELLS.items())
     assert "Exchange" not in final_plan(state)
     np.testing.assert_allclose(as_array(state, "grad_sq"), 1 + squares, rtol=1e-12)
+
+
+def test_resuming_on_the_same_grid_reads_the_saved_shards_as_they_are(
+    spark, tiles, tmp_path, monkeypatch
+):
+    start = state_of(spark, PARAMS)
+    unbroken = train(tiles, start, epochs=2)
+    train(tiles, start, epochs=1, progress_path=str(tmp_path))
+    monkeypatch.setattr(tiles, "shard", Mock(side_effect=AssertionError))
+    resumed = train(tiles, start, epochs=2, progress_path=str(tmp_path))
+    assert rows_of(resumed.state) == rows_of(unbroken.state)
