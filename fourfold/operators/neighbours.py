@@ -1,62 +1,86 @@
 """The exact nearest neighbours of every word, by cosine, one pair of blocks at a time."""
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fourfold.execution import stored, task_count
+from fourfold.execution import one_task_each, stored, task_count
 
 WORDS_PER_BLOCK = 20_000
-# A task multiplies this many queries with a block at a time.
+_LEAST_WORDS_PER_BLOCK = 2_000
+# A task multiplies this many queries with this many candidates at a time.
 _QUERIES_PER_STEP = 256
+_CANDIDATES_PER_STEP = 1024
 
 
 def nearest_words(vectors: DataFrame, top: int = 10) -> DataFrame:
     """For each ``word`` with a non-zero ``vector``: ``place``, ``neighbour`` and ``similarity``.
 
-    Words are hashed into blocks. A task compares one block of queries with one block of candidates
-    and emits only each query's best, so pairs of words exist only inside a matrix product.
+    Words are hashed into blocks. A task holds one block of queries, reads the stored vectors past
+    it and keeps only each query's best. So no vector is copied for each block, and pairs of words
+    exist only inside a matrix product.
     """
-    usable = stored(vectors.where(F.exists("vector", lambda x: x != 0)), "word-vectors")
-    blocks = max(1, math.ceil(usable.count() / WORDS_PER_BLOCK))
-    copies = usable.select(
-        "word",
-        "vector",
-        F.pmod(F.xxhash64("word"), F.lit(blocks)).alias("own"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"),
-    )
-    sides = f"stack(2, true, own * {blocks} + other, false, other * {blocks}L + own)"
-    placed = copies.selectExpr("word", "vector", f"{sides} AS (is_query, tile)")
-
-    def units(rows: pa.Table) -> np.ndarray:
-        matrix = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    nonzero = vectors.select("word", "vector").where(F.exists("vector", lambda x: x != 0))
+    usable = stored(nonzero, "word-vectors")
+    size = usable.count()
+    blocks = task_count(vectors.sparkSession, size, _LEAST_WORDS_PER_BLOCK, WORDS_PER_BLOCK)
+    queries, candidates = (usable.withColumn("is_query", F.lit(side)) for side in (True, False))
+    feeds = [
+        [queries.where(f"pmod(xxhash64(word), {blocks}) = {block}"), candidates]
+        for block in range(blocks)
+    ]
+    # One more than asked for, since a word finds itself.
+    count = top + 1
+
+    def units(rows: pa.RecordBatch) -> np.ndarray:
+        matrix = rows["vector"].flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
         return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
-    def best_of_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.Table.from_batches(batches)
-        is_query = tile["is_query"].to_numpy()
-        if is_query.all():
-            return
-        candidates = tile.filter(~is_query)
-        # One more than asked for, since a word may find itself.
-        directions, count = units(candidates).T, min(top + 1, len(candidates))
-        for queries in tile.filter(is_query).combine_chunks().to_batches(_QUERIES_PER_STEP):
-            cosines = units(pa.table(queries)) @ directions
-            best = np.argpartition(cosines, -count, axis=1)[:, -count:]
-            found = {
-                "word": queries["word"].take(np.arange(best.size) // count),
-                "neighbour": candidates["word"].take(best.ravel()),
-                "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
-            }
-            yield from pa.table(found).to_batches()
-
-    tasks = task_count(vectors.sparkSession, blocks**2, least_rows=1, most_rows=16)
-    tiles = placed.repartition(tasks, "tile").groupBy("tile")
-    found = tiles.applyInArrow(best_of_tile, "word string, neighbour string, similarity double")
+    def best_of(block: pa.RecordBatch, others: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
+        own = units(block)
+        best, names = np.full((len(own), count), -np.inf), np.empty((len(own), count), object)
+        for batch in others:
+            directions, words = units(batch).T, batch["word"].to_numpy(zero_copy_only=False)
+            for start in range(0, len(own), _QUERIES_PER_STEP):
+                step = slice(start, start + _QUERIES_PER_STEP)
+                cosines = own[step] @ directions
+                better = np.flatnonzero(~(cosines.max(axis=1) <= best[step].min(axis=1)))
+                at = start + better
+                merged = np.hstack([best[at], cosines[better]])
+                kept = np.argpartition(merged, -count, axis=1)[:, -count:]
+                earlier = np.take_along_axis(names[at], kept.clip(max=top), axis=1)
+                names[at] = np.where(kept < count, earlier, words[(kept - count).clip(0)])
+                best[at] = np.take_along_axis(merged, kept, axis=1)
+        found = {
+            "word": block["word"].take(np.arange(best.size) // count),
+            "neighbour": pa.array(names.ravel(), block["word"].type),
+            "similarity": best.ravel(),
+        }
+        return pa.record_batch(found).filter(best.ravel() != -np.inf)
+
+    def best_of_feed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (
+            (is_query, part.slice(start, _CANDIDATES_PER_STEP))
+            for batch in batches
+            for is_query in (True, False)
+            for part in [batch.filter(pc.equal(batch["is_query"], is_query))]
+            for start in range(0, len(part), _CANDIDATES_PER_STEP)
+        )
+        block = None
+        for is_query, run in groupby(parts, itemgetter(0)):
+            if is_query:
+                block = pa.concat_batches(part for _, part in run)
+            elif block:
+                yield best_of(block, (part for _, part in run))
+
+    schema = "word string, neighbour string, similarity double"
+    found = one_task_each(feeds).mapInArrow(best_of_feed, schema)
     ranking = Window.partitionBy("word").orderBy(F.desc("similarity"), "neighbour")
     ranked = found.where("word != neighbour").withColumn("place", F.row_number().over(ranking))
     return ranked.where(F.col("place") <= top).select("word", "place", "neighbour", "similarity")

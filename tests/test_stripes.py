@@ -75,3 +75,16 @@ def test_resuming_on_the_same_grid_reads_the_saved_shards_as_they_are(
     monkeypatch.setattr(tiles, "shard", Mock(side_effect=AssertionError))
     resumed = train(tiles, start, epochs=2, progress_path=str(tmp_path))
     assert rows_of(resumed.state) == rows_of(unbroken.state)
+
+
+def test_nearest_words_shuffle_no_vectors(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "WORDS_PER_BLOCK", 20)
+    monkeypatch.setattr(neighbours, "_CANDIDATES_PER_STEP", 7)
+    matrix = np.random.default_rng(3).normal(size=(60, 5))
+    rows = [(f"{at:02}", own) for at, own in enumerate(matrix.tolist())]
+    vectors = small_table(spark, rows, "word string, vector array<double>")
+    found = neighbours.nearest_words(vectors, top=2)
+    assert "Exchange" not in final_plan(found).split("InArrow")[1]
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    expected = np.argsort(-units @ units.T)[:, 1:3].ravel().tolist()
+    assert [int(neighbour) for _, _, neighbour, _ in rows_of(found)] == expected
