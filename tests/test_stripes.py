@@ -88,3 +88,13 @@ def test_nearest_words_shuffle_no_vectors(spark, monkeypatch):
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     expected = np.argsort(-units @ units.T)[:, 1:3].ravel().tolist()
     assert [int(neighbour) for _, _, neighbour, _ in rows_of(found)] == expected
+
+
+def test_gradients_of_a_large_vocabulary_are_summed_in_narrow_stripes(spark):
+    cells = {(159_999, 0): 2.0, (1, 0): 3.0}
+    start = state_of(spark, PARAMS[:, :3]).replace(2, 159_999, "word_id")
+    with tiled(spark, cells) as tiles:
+        gradients = word_gradients(tiles, start)
+    assert 160_000 / tiles.grid.side <= 64_000
+    expected = [("context", 0, 2), ("main", 1, 1), ("main", 159_999, 1)]
+    assert rows_of(gradients, "role", "word_id", "n_cells") == expected
