@@ -98,3 +98,22 @@ def test_gradients_of_a_large_vocabulary_are_summed_in_narrow_stripes(spark):
     assert 160_000 / tiles.grid.side <= 64_000
     expected = [("context", 0, 2), ("main", 1, 1), ("main", 159_999, 1)]
     assert rows_of(gradients, "role", "word_id", "n_cells") == expected
+
+
+def test_a_stripe_reads_the_other_roles_parameters_one_tile_at_a_time(tiles, shards):
+    side, each = tiles.grid
+    parts = {
+        "own": shards.where(f"shard < {each}"),
+        "patch": tiles._patches.where("stripe = 0"),
+        "partner": shards.where("role = 'context'").orderBy("shard"),
+    }
+    read = []
+
+    def batches():
+        for part, rows in parts.items():
+            for batch in rows.selectExpr(f"'{part}' AS part", "*").toArrow().to_batches(1):
+                read.append(part)
+                yield batch
+
+    ahead = [read.count("partner") for _ in tile_math.Stripe(batches(), tiles.grid).tiles()]
+    assert ahead == [each + 1, 2 * each + 1, side * each]
