@@ -117,3 +117,10 @@ def test_a_stripe_reads_the_other_roles_parameters_one_tile_at_a_time(tiles, sha
 
     ahead = [read.count("partner") for _ in tile_math.Stripe(batches(), tiles.grid).tiles()]
     assert ahead == [each + 1, 2 * each + 1, side * each]
+
+
+def test_cell_losses_take_one_python_worker_per_task(spark, tiles):
+    losses = cell_losses(tiles, state_of(spark, PARAMS))
+    assert final_plan(losses).count("InArrow") == 1
+    costs = {(row.i, row.j): row.cost for row in losses.collect()}
+    assert costs == pytest.approx({c: cost_and_gradient({c: CELLS[c]}, PARAMS)[0] for c in CELLS})
