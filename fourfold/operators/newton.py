@@ -1,11 +1,12 @@
 """Multinomial logistic regression by Newton's method, for many examples of few features.
 
-Every pass sums over all examples in Spark. Only the sums are collected, and their size is set by
+Every pass sums over the examples in Spark. Only the sums are collected, and their size is set by
 the numbers of labels and features. This module is sent to executors by value.
 """
 
 import math
 import sys
+from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import combinations
 
@@ -14,10 +15,17 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from fourfold.execution import cached
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Below this product of two labels' probabilities, an example hardly bends the loss between them.
 _FAINT_DOUBT = 1e-3
+# The first steps only find the rough place of the optimum, which so many examples show as well.
+WARM_UP_EXAMPLES = 50_000
+_WARM_UP_TOLERANCE = 2e-3
+# A warm-up pays off once it reads at most one in so many examples.
+_LEAST_STRIDE = 10
 
 
 def packed_examples(examples: DataFrame) -> DataFrame:
@@ -32,6 +40,13 @@ def packed_examples(examples: DataFrame) -> DataFrame:
     return typed.mapInArrow(pack, "labels binary, features binary")
 
 
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for codes, numbers in zip(*batch.columns, strict=True):
+            labels = np.frombuffer(codes.as_buffer(), np.int32)
+            yield labels, np.frombuffer(numbers.as_buffer()).reshape(len(labels), -1)
+
+
 def sum_over_blocks(
     blocks: DataFrame, terms: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int
 ) -> np.ndarray:
@@ -39,10 +54,8 @@ def sum_over_blocks(
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(size)
-        for batch in batches:
-            for codes, numbers in zip(*batch.columns, strict=True):
-                labels = np.frombuffer(codes.as_buffer(), np.int32)
-                sums += terms(labels, np.frombuffer(numbers.as_buffer()).reshape(len(labels), -1))
+        for labels, matrix in _opened(batches):
+            sums += terms(labels, matrix)
         places = np.flatnonzero(sums).astype(np.int32)
         yield pa.record_batch({"place": places, "total": sums[places]})
 
@@ -60,10 +73,47 @@ def newton_weights(
 
     The basis must decorrelate the features. An iteration is one pass, and a step that raises the
     loss is halved. The fit ends once a step promises at most ``tolerance`` off the mean loss.
+
+    With very many examples, a warm-up on some of them chooses the starting point. The fit itself,
+    and the decision to end it, always rest on all. Both share ``max_iterations``.
     """
-    labels, width = np.flatnonzero(counts), len(basis)
-    weights = np.zeros((len(labels), width))
-    size = 1 + weights.size + math.comb(len(labels), 2) * math.comb(width + 1, 2)
+    labels, n_examples = np.flatnonzero(counts), int(counts.sum())
+    start, used = np.zeros((len(labels), len(basis))), 0
+    if (stride := n_examples // WARM_UP_EXAMPLES) >= _LEAST_STRIDE:
+        with cached(_thinned(blocks, stride).repartition(2)) as few:
+            limits = max_iterations // 5, max(tolerance, _WARM_UP_TOLERANCE) * WARM_UP_EXAMPLES
+            start, used = _descend(few, labels, basis, start, *limits)
+    return _descend(blocks, labels, basis, start, max_iterations - used, tolerance * n_examples)[0]
+
+
+def _thinned(blocks: DataFrame, stride: int) -> DataFrame:
+    """A block per partition, with the first and then every ``stride``-th example of each label."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, seen = {"labels": bytearray(), "features": bytearray()}, Counter()
+        for labels, matrix in _opened(batches):
+            for label in np.unique(labels):
+                rows = np.flatnonzero(labels == label)
+                chosen = rows[-seen[label] % stride :: stride]
+                seen[label] += len(rows)
+                kept["labels"] += labels[chosen].tobytes()
+                kept["features"] += matrix[chosen].tobytes()
+        if seen:
+            yield pa.record_batch({name: [bytes(data)] for name, data in kept.items()})
+
+    return blocks.mapInArrow(thin, blocks.schema)
+
+
+def _descend(
+    blocks: DataFrame,
+    labels: np.ndarray,
+    basis: np.ndarray,
+    weights: np.ndarray,
+    max_iterations: int,
+    least_gain: float,
+) -> tuple[np.ndarray, int]:
+    """Step while that promises more than ``least_gain``; return the weights and the iterations."""
+    size = 1 + weights.size + math.comb(len(labels), 2) * math.comb(len(basis) + 1, 2)
 
     def assess(at: np.ndarray) -> tuple[float, np.ndarray, float]:
         def terms(own: np.ndarray, matrix: np.ndarray) -> np.ndarray:
@@ -71,18 +121,18 @@ def newton_weights(
 
         loss, gradient, halves = np.split(sum_over_blocks(blocks, terms, size), [1, 1 + at.size])
         step = _newton_step(gradient.reshape(at.shape), halves)
-        return loss[0], step, -gradient @ step.ravel() / 2 / counts.sum()
+        return loss[0], step, -gradient @ step.ravel() / 2
 
     loss, step, promise = assess(weights)
-    for _ in range(max_iterations):
-        if promise <= tolerance:
-            break
+    for iteration in range(max_iterations):
+        if promise <= least_gain:
+            return weights, iteration
         new_loss, new_step, new_promise = assess(weights + step)
         if new_loss <= loss:
             weights, loss, step, promise = weights + step, new_loss, new_step, new_promise
         else:
             step, promise = step / 2, promise / 2
-    return weights
+    return weights, max_iterations
 
 
 def _loss_and_derivatives(weights: np.ndarray, own: np.ndarray, matrix: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from fourfold.execution import small_table
-from fourfold.operators import classifiers
+from fourfold.operators import classifiers, newton
 from fourfold.sources.sensor_layout import ACTIVITIES
 from tests.test_classification import sessions
 
@@ -38,3 +38,30 @@ def test_newton_ends_with_finite_weights_where_no_example_is_in_doubt(spark, mon
     model = classifiers.fit_logistic(examples.repartition(4, "label"))
     assert np.isfinite(model.weights).all()
     assert (model.labels[(matrix @ model.weights.T).argmax(1)] == labels).all()
+
+
+def test_a_warm_up_saves_passes_over_all_examples_and_reaches_the_same_loss(spark, monkeypatch):
+    chance = np.random.default_rng(5)
+    labels = chance.integers(0, 3, 30_000)
+    matrix = 0.5 * chance.normal(size=(3, 31))[labels] + chance.normal(size=(len(labels), 31))
+    pairs = list(zip(labels.tolist(), matrix.tolist(), strict=True))
+    examples = small_table(spark, pairs, "label int, features array<double>").coalesce(2)
+    sum_over_blocks = newton.sum_over_blocks
+
+    def loss_and_full_passes():
+        read = []
+
+        def noted(blocks, *arguments):
+            read.append(blocks)
+            return sum_over_blocks(blocks, *arguments)
+
+        monkeypatch.setattr(newton, "sum_over_blocks", noted)
+        scores = matrix @ classifiers.fit_logistic(examples).weights.T
+        losses = np.logaddexp.reduce(scores, 1) - scores[np.arange(len(labels)), labels]
+        return losses.mean(), sum(blocks is read[-1] for blocks in read)
+
+    monkeypatch.setattr(classifiers, "LEAST_EXAMPLES_FOR_NEWTON", 0)
+    cold_loss, cold_passes = loss_and_full_passes()
+    monkeypatch.setattr(newton, "WARM_UP_EXAMPLES", 3000)
+    warm_loss, warm_passes = loss_and_full_passes()
+    assert warm_loss == pytest.approx(cold_loss, abs=2e-6) and warm_passes <= cold_passes - 2
