@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 # A Parquet row group of the usual size, which only one task can read.
 _ROW_GROUP_BYTES = 128 << 20
+# With more than one, a core that finishes early can relieve the others.
+_TASKS_PER_CORE = 2
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -85,6 +87,15 @@ def task_count(spark: SparkSession, rows: int, least_rows: int, most_rows: int)
     return max(2, worthwhile, math.ceil(rows / most_rows))
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Have a few tasks per core work through the partitions, one partition at a time.
+
+    Every task reports the metrics of its whole plan, 10 to 20 kB. For a stage that is run many
+    times, these reports then follow the size of the cluster and not that of the data.
+    """
+    return rows.coalesce(_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread(scan: DataFrame, *key: str, bytes_per_core: int = _ROW_GROUP_BYTES) -> DataFrame:
     """Deal a small scan out to all cores, by its unique ``key`` if any; leave a large one as it is.
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fourfold.execution import cached, scratch_folder
+from fourfold.execution import cached, in_few_tasks, scratch_folder
 from fourfold.operators.blocks import (
     DEFAULT_SHAPE,
     Axis,
@@ -110,14 +110,14 @@ def refine(
         with log.commit(done) as commit:
             for axis in Axis:
                 with cached(matrix.profiles(axis, assignments)) as profiles:
-                    blocks = Blocks.from_sums(profiles, shape)
+                    blocks = Blocks.from_sums(in_few_tasks(profiles), shape)
                     trace.append(_step(matrix, blocks, n_moved))
                     moved, n_moved = _move(profiles, axis, blocks, commit)
                 assignments[axis] = assignments[axis]._replace(table=moved)
             commit.facts.update(trace=trace, n_moved=n_moved)
         log.discard_before(done)
 
-    blocks = Blocks.from_sums(matrix.profiles(Axis.USER, assignments), shape)
+    blocks = Blocks.from_sums(in_few_tasks(matrix.profiles(Axis.USER, assignments)), shape)
     trace += [_step(matrix, blocks, n_moved)] * (1 + 2 * (iterations - done))
     return Coclustering({axis: assignments[axis].table for axis in Axis}, blocks, trace)
 
@@ -145,7 +145,7 @@ def _move(profiles: DataFrame, axis: Axis, blocks: Blocks, commit: Commit) -> tu
         "n",
         "total / n AS mean",
     )
-    return commit.write(_SAVED[axis], clusters), moves.get["n_moved"]
+    return commit.write(_SAVED[axis], in_few_tasks(clusters)), moves.get["n_moved"]
 
 
 def _step(matrix: RatingMatrix, blocks: Blocks, n_moved: int) -> Step:

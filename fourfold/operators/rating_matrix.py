@@ -63,7 +63,8 @@ class RatingMatrix:
             # A packed cluster takes about a byte.
             if n_ids <= budget < fixed_width_bytes(n_ids, 2) * _BROADCASTS_PER_RUN:
                 ids = self.entities.where(f"axis = '{name}'").selectExpr(f"id AS {Axis(name).id}")
-                self._places[Axis(name)] = with_places(ids, self.partitions).persist()
+                tasks = task_count(self.spark, n_ids, LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
+                self._places[Axis(name)] = with_places(ids, tasks).persist()
         self._copies = {axis: self._copy(rows, axis).persist() for axis in Axis}
         # Spark relies on a cache's partitioning only once the cache is filled.
         for axis in self._places:

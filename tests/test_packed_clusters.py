@@ -38,3 +38,18 @@ def test_moves_broadcast_no_ids_of_a_table_that_fits_the_budget_only_once(
     assert labels_of(model.clusters) == alternate_by_brute_force(rows, labels, (3, 4), 2)
     assert re.findall(r"BroadcastHashJoin \[(\w+)#", plan) == ["page"]
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_only_one_stage_of_a_move_has_a_task_per_partition(spark, broadcast_budget, monkeypatch):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    monkeypatch.setattr("fourfold.operators.rating_matrix.MOST_ROWS_PER_TASK", 100)
+    broadcast_budget(10_000)
+    rows = np.random.default_rng(3).integers(0, 60, (300 * max(8, context.defaultParallelism), 3))
+    labels = [[user % 3 for user in range(60)], [item % 4 for item in range(60)]]
+    with RatingMatrix(ratings_of(spark, rows)) as matrix:
+        earlier = set(tracker.getJobIdsForGroup())
+        model = refine(matrix, clusters_of(spark, *labels), (3, 4), iterations=1)
+    assert labels_of(model.clusters) == alternate_by_brute_force(rows, labels, (3, 4), 1)
+    jobs = set(tracker.getJobIdsForGroup()) - earlier
+    stages = {tracker.getStageInfo(at) for job in jobs for at in tracker.getJobInfo(job).stageIds}
+    assert sum(stage.numCompletedTasks >= matrix.partitions for stage in stages if stage) == 2
